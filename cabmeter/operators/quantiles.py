@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmeter.operators.trip_sql import WITH_VALID
+from cabmeter.operators.trip_sql import WITH_RAW, WITH_VALID
 from cabmeter.rules import QUANTILE_COLUMNS, TAIL_PROBABILITIES
 from cabmeter.schema import NUMERIC_COLUMNS, TIMESTAMP_COLUMNS, type_name
 
@@ -106,26 +106,53 @@ def order_statistics(
         if not progressed:
             break
 
-    # Rank the distinct values of each bracket and pick the wanted one.
-    x_any = None
-    tagged = []
+    return _pick_in_brackets(df, columns, targets)
+
+
+def _pick_in_brackets(
+    df: DataFrame, columns: dict[str, Column], targets: list[_Target]
+) -> dict[tuple[str, int], float]:
+    """Rank the distinct values inside each bracket and pick each target's value.
+
+    Targets sharing a bracket (a column, lo, hi) share one ranking.  Values
+    are unpivoted to (column, x) and tagged with their brackets by a join to
+    the bracket table, which holds one row per distinct bracket (bounded by
+    columns x wanted ranks) and is broadcast.
+    """
+    spark = df.sparkSession
+    inf = float("inf")
+    groups: dict[tuple[str, float, float], int] = {}
+    target_rows = []
     for i, t in enumerate(targets):
-        cond = _in_bracket(columns[t.column], t.lo, t.hi)
-        x_any = cond if x_any is None else (x_any | cond)
-        tagged.append(F.when(cond, F.struct(F.lit(i).alias("tid"), columns[t.column].alias("x"))))
-    hits = (
-        df.where(x_any)
-        .select(F.explode(F.filter(F.array(*tagged), lambda s: s.isNotNull())).alias("h"))
-        .select("h.tid", "h.x")
+        key = (t.column, -inf if t.lo is None else t.lo, inf if t.hi is None else t.hi)
+        gid = groups.setdefault(key, len(groups))
+        target_rows.append((i, gid, t.rank - t.below))
+    bracket_df = spark.createDataFrame(
+        [(gid, c, lo, hi) for (c, lo, hi), gid in groups.items()],
+        "gid int, column string, lo double, hi double",
     )
-    per_value = hits.groupBy("tid", "x").agg(F.count(F.lit(1)).alias("n"))
-    running = Window.partitionBy("tid").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    need = F.element_at(
-        F.array(*[F.lit(t.rank - t.below) for t in targets]), F.col("tid") + 1
+    target_df = spark.createDataFrame(target_rows, "tid int, gid int, need long")
+    used = sorted({c for c, _, _ in groups})
+    values = (
+        df.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column"), columns[c].alias("x")) for c in used])
+            ).alias("v")
+        )
+        .select("v.column", "v.x")
+        .where(F.col("x").isNotNull())
     )
+    b = F.broadcast(bracket_df)
+    hits = values.join(
+        b,
+        (values["column"] == b["column"]) & (values["x"] >= b["lo"]) & (values["x"] <= b["hi"]),
+    ).select("gid", "x")
+    per_value = hits.groupBy("gid", "x").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy("gid").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_value.withColumn("cum", F.sum("n").over(running))
     picked = (
-        per_value.withColumn("cum", F.sum("n").over(running))
-        .where(F.col("cum") >= need)
+        ranked.join(F.broadcast(target_df), "gid")
+        .where(F.col("cum") >= F.col("need"))
         .groupBy("tid")
         .agg(F.min("x").alias("x"))
         .collect()
@@ -448,3 +475,57 @@ EXACT_QUANTILE_PROFILE_SQL = WITH_VALID + "\nUNION ALL\n".join(
         for p in TAIL_PROBABILITIES
     ]
 )
+
+
+def _value_sql(c: str) -> str:
+    if c in TIMESTAMP_COLUMNS:
+        return f"CAST(epoch({c}) AS DOUBLE)"
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+QUARTILE_SUMMARY_SQL = WITH_RAW + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{c}' AS column_name, CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, "
+        "stddev_samp(x) AS stddev, min(x) AS min, quantile_cont(x, 0.25) AS q25, "
+        "quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max "
+        f"FROM (SELECT {_value_sql(c)} AS x FROM raw_trips)"
+        for c in PROFILE_COLUMNS
+    ]
+)
+
+_RAW_TYPES = {
+    "VendorID": "int", "tpep_pickup_datetime": "timestamp_ntz", "tpep_dropoff_datetime": "timestamp_ntz",
+    "passenger_count": "bigint", "trip_distance": "double", "RatecodeID": "bigint",
+    "store_and_fwd_flag": "string", "PULocationID": "int", "DOLocationID": "int", "payment_type": "bigint",
+    "fare_amount": "double", "extra": "double", "mta_tax": "double", "tip_amount": "double",
+    "tolls_amount": "double", "improvement_surcharge": "double", "total_amount": "double",
+    "congestion_surcharge": "double", "Airport_fee": "double",
+}
+
+
+def _profile_sql(c: str, i: int) -> str:
+    missing = f"{c} IS NULL" + (f" OR isnan({c})" if _RAW_TYPES[c] == "double" else "")
+    names = ["mean", "stddev", "min_value", "q1", "median", "q3", "max_value"]
+    if _RAW_TYPES[c] == "string":
+        exprs = ["NULL"] * 7
+        x = "NULL"
+    else:
+        exprs = [
+            "avg(x)", "stddev_samp(x)", "min(x)", "quantile_cont(x, 0.25)",
+            "quantile_cont(x, 0.5)", "quantile_cont(x, 0.75)", "max(x)",
+        ]
+        x = _value_sql(c)
+    stats = ", ".join(f"CAST({e} AS DOUBLE) AS {n}" for e, n in zip(exprs, names))
+    return (
+        f"SELECT CAST({i} AS INTEGER) AS column_position, '{c}' AS column_name, '{_RAW_TYPES[c]}' AS data_type, "
+        f"CAST(count(*) AS BIGINT) AS row_count, CAST(count({c}) AS BIGINT) AS non_null_count, "
+        f"CAST(count(*) FILTER (WHERE {missing}) AS BIGINT) AS missing_count, {stats} "
+        f"FROM (SELECT *, {x} AS x FROM month_rows)"
+    )
+
+
+MONTH_FILE_PROFILE_SQL = (
+    WITH_RAW
+    + ", month_rows AS (SELECT * FROM raw_trips WHERE source_file = 'yellow_tripdata_2024-01.parquet')\n"
+    + "\nUNION ALL\n".join(_profile_sql(c, i) for i, c in enumerate(_RAW_TYPES, start=1))
+)

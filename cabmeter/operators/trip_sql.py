@@ -15,19 +15,45 @@ RAW_COLUMN_LIST = (
     "congestion_surcharge, Airport_fee, source_file"
 )
 
+DOUBLE_COLUMNS = (
+    "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge",
+)
+
+
+def _opaque(column: str) -> str:
+    # Parquet footers leave NaN out of column statistics, and DuckDB folds NaN
+    # tests over a column from those statistics; reading the value through a
+    # one-element list keeps every value and hides the statistics.
+    return f"[{column}][1]"
+
+
+_CURRENT = ", ".join(
+    f"{_opaque(c)} AS {c}" if c in DOUBLE_COLUMNS or c == "Airport_fee" else c
+    for c in [c.strip() for c in RAW_COLUMN_LIST.split(",")]
+)
+_OLDER = ", ".join(
+    [
+        "CAST(VendorID AS INTEGER) AS VendorID",
+        "timezone('UTC', tpep_pickup_datetime) AS tpep_pickup_datetime",
+        "timezone('UTC', tpep_dropoff_datetime) AS tpep_dropoff_datetime",
+        f"CAST(CASE WHEN isnan({_opaque('passenger_count')}) THEN NULL ELSE passenger_count END AS BIGINT) AS passenger_count",
+        f"{_opaque('trip_distance')} AS trip_distance",
+        f"CAST(CASE WHEN isnan({_opaque('RatecodeID')}) THEN NULL ELSE RatecodeID END AS BIGINT) AS RatecodeID",
+        "store_and_fwd_flag",
+        "CAST(PULocationID AS INTEGER) AS PULocationID",
+        "CAST(DOLocationID AS INTEGER) AS DOLocationID",
+        "payment_type",
+    ]
+    + [f"{_opaque(c)} AS {c}" for c in DOUBLE_COLUMNS[1:]]
+    + [f"{_opaque('airport_fee')} AS Airport_fee", "source_file"]
+)
+
 # Raw trips: the current export as is, older rows converted to the declared types.
 RAW_TRIPS_CTE = f"""raw_trips AS (
-  SELECT {RAW_COLUMN_LIST} FROM trip_records
+  SELECT {_CURRENT} FROM trip_records
   UNION ALL
-  SELECT CAST(VendorID AS INTEGER), timezone('UTC', tpep_pickup_datetime),
-         timezone('UTC', tpep_dropoff_datetime),
-         CAST(CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END AS BIGINT),
-         trip_distance,
-         CAST(CASE WHEN isnan(RatecodeID) THEN NULL ELSE RatecodeID END AS BIGINT),
-         store_and_fwd_flag, CAST(PULocationID AS INTEGER), CAST(DOLocationID AS INTEGER),
-         payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
-         improvement_surcharge, total_amount, congestion_surcharge, airport_fee, source_file
-  FROM older_trip_records
+  SELECT {_OLDER} FROM older_trip_records
 )"""
 
 DURATION_SQL = (
