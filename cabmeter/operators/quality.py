@@ -262,31 +262,35 @@ QUALITY_REPORT_LABELS = [
 ]
 
 
-def landed_size_mb(raw: DataFrame, listing: DataFrame, source_names: DataFrame | None = None) -> DataFrame:
-    """Size in MB (2 places) of the distinct files the raw rows came from.
-
-    Each file name that occurs as a ``source_file`` counts once, with the size
-    of its earliest-modified path in the listing (re-landed copies are not
-    counted twice).  ``source_names`` may pass an already computed one-column
-    frame of distinct names.
-    """
-    names = source_names if source_names is not None else raw.select("source_file").distinct()
+def _first_path_sizes(listing: DataFrame) -> DataFrame:
+    """One row per file name: the size of its earliest-modified listed path."""
     files = listing.select(
         F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"),
         "size_bytes",
         "modified_at",
         "file_path",
     )
-    first = (
+    return (
         files.groupBy("file_name")
         .agg(F.min_by(F.struct("size_bytes"), F.struct("modified_at", "file_path")).alias("f"))
         .select("file_name", F.col("f.size_bytes").alias("size_bytes"))
     )
-    # Both sides hold one row per file name, far below any data volume.
-    used = first.join(names.withColumnRenamed("source_file", "file_name"), "file_name", "left_semi")
-    return used.agg(
-        F.round(F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("double") / F.lit(1024.0 * 1024.0), 2).alias("size_mb")
-    )
+
+
+def _to_mb(size_bytes: Column) -> Column:
+    return F.round(F.coalesce(size_bytes, F.lit(0)).cast("double") / F.lit(1024.0 * 1024.0), 2)
+
+
+def landed_size_mb(raw: DataFrame, listing: DataFrame) -> DataFrame:
+    """Size in MB (2 places) of the distinct files the raw rows came from.
+
+    Each file name that occurs as a ``source_file`` counts once, with the size
+    of its earliest-modified path in the listing (re-landed copies are not
+    counted twice).
+    """
+    names = raw.select(F.col("source_file").alias("file_name")).distinct()
+    used = _first_path_sizes(listing).join(names, "file_name", "left_semi")
+    return used.agg(_to_mb(F.sum("size_bytes")).alias("size_mb"))
 
 
 def quality_report(
@@ -297,13 +301,15 @@ def quality_report(
 ) -> DataFrame:
     """The 14-metric raw quality report: position, metric, value (double).
 
-    All trip counts come from one aggregate over the raw rows.  The same
-    aggregate gathers the set of source file names, which is bounded by the
-    number of files, not rows; that set meets the listing to size the data.
+    One scan of the raw rows: a single aggregate computes every count and
+    gathers the set of source file names (bounded by the number of files, not
+    rows).  The names are exploded, sized against the listing (one row per
+    name) and folded back into the single report row.
     """
     p, d = _pickup_out(rules), _dropoff_out(rules)
     either = F.coalesce(p, F.lit(False)) | F.coalesce(d, F.lit(False))
     n_cols = len([c for c in raw.columns if c in RAW_DATA_COLUMNS])
+    metric_cols = ["m1", "m4"] + [f"m{i}" for i in range(5, 15)]
     counts = raw.agg(
         F.count(F.lit(1)).alias("m1"),
         F.count_if(either).alias("m4"),
@@ -311,10 +317,12 @@ def quality_report(
         *[F.count_if(cond).alias(f"m{12 + i}") for i, (_, cond) in enumerate(_duration_rules(audit))],
         F.collect_set("source_file").alias("names"),
     )
-    names = counts.select(F.explode("names").alias("source_file"))
-    size = landed_size_mb(raw, listing, names)
-    # One-row frames: the join pairs the single count row with the single size row.
-    row = counts.join(size, how="inner", on=F.lit(True))
+    per_name = counts.select(*metric_cols, F.explode_outer("names").alias("file_name"))
+    sized = per_name.join(_first_path_sizes(listing), "file_name", "left")
+    row = sized.agg(
+        *[F.first(c).alias(c) for c in metric_cols],
+        _to_mb(F.sum("size_bytes")).alias("size_mb"),
+    )
     values = {1: F.col("m1"), 2: F.lit(n_cols), 3: F.col("size_mb")}
     for i in range(4, 15):
         values[i] = F.col(f"m{i}")
