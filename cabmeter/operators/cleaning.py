@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.functions.labels import is_weekend_day
+from cabmeter.functions.labels import day_type, is_weekend_day, payment_label
 from cabmeter.functions.time import duration_minutes, in_range
 from cabmeter.operators.trip_sql import (
     DURATION_SQL,
@@ -183,3 +183,13 @@ CLEANING_FUNNEL_SQL = (
     + "SELECT 2, 'positive', n1, n2 FROM c UNION ALL SELECT 3, 'outliers', n2, n3 FROM c UNION ALL "
     + "SELECT 4, 'overall', n0, n3 FROM c) ORDER BY stage_order"
 )
+
+
+def with_payment_label(df: DataFrame) -> DataFrame:
+    """Append payment_label: Credit Card, Cash, No Charge, Dispute, else Other."""
+    return df.withColumn("payment_label", payment_label())
+
+
+def with_day_type(df: DataFrame) -> DataFrame:
+    """Append day_type: Weekend for a Saturday or Sunday pickup, else Weekday."""
+    return df.withColumn("day_type", day_type())

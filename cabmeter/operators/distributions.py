@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabmeter.functions.sampling import in_sample
 from cabmeter.operators.trip_sql import WITH_CLEANED
 
 HISTOGRAM_SCHEMA = T.StructType(
@@ -95,19 +96,24 @@ def sample_columns(
     columns: tuple[str, ...] = ("fare_amount", "trip_distance"),
     fraction: float = 0.01,
     seed: int = 42,
+    key=None,
 ) -> DataFrame:
     """Bernoulli sample without replacement, projected to ``columns``.
 
     Each row is kept independently with probability ``fraction``; the same
-    seed and input partitioning give the same rows.  Sampling is per
-    partition, so no shuffle is involved.
+    seed and input partitioning give the same rows.  With ``key`` (a column
+    or list of columns) rows are chosen by a hash bucket of the key instead,
+    which gives the same rows under any partitioning.  Sampling is per
+    partition either way, so no shuffle is involved.
     """
+    if key is not None:
+        return clean.where(in_sample(key, seed, fraction)).select(*columns)
     return clean.select(*columns).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def distance_fare_points(clean: DataFrame, fraction: float = 0.005, seed: int = 42) -> DataFrame:
+def distance_fare_points(clean: DataFrame, fraction: float = 0.005, seed: int = 42, key=None) -> DataFrame:
     """Sampled (trip_distance, fare_amount) pairs, the data behind a scatter plot."""
-    return sample_columns(clean, ("trip_distance", "fare_amount"), fraction, seed)
+    return sample_columns(clean, ("trip_distance", "fare_amount"), fraction, seed, key)
 
 
 def _histogram_sql(column: str, bins: int = 50) -> str:

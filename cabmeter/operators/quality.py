@@ -121,6 +121,18 @@ def residual_nulls(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     return null_counts(valid, columns, with_percent=False)
 
 
+def long_values(df: DataFrame, exprs: list[Column]) -> DataFrame:
+    """Unpivot expressions to rows (k, x): k is the expression's index, x its value.
+
+    Aggregating the long form by the small integer key keeps the generated
+    code small (one set of aggregate functions instead of one per column),
+    which compiles and runs faster than a very wide single-row aggregate.
+    """
+    return df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("k"), e.alias("x")) for i, e in enumerate(exprs)])).alias("v")
+    ).select("v.k", "v.x")
+
+
 def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample stddev, min and max of numeric columns, as double.
 
@@ -128,31 +140,29 @@ def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
     mean, stddev and max, while min ignores it unless every value is NaN.
     """
     columns = columns or [c for c in NUMERIC_COLUMNS if c in df.columns]
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
-    row = df.agg(*aggs)
-    items = [
-        (
-            c,
-            {
-                "count": F.col(f"n{i}"),
-                "mean": F.col(f"mean{i}"),
-                "stddev": F.col(f"sd{i}"),
-                "min": F.col(f"min{i}"),
-                "max": F.col(f"max{i}"),
-            },
+    values = long_values(df, [F.col(c).cast("double") for c in columns])
+    stats = values.groupBy("k").agg(
+        F.count("x").alias("count"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    # Every column gets a row, also when the table is empty.
+    keys = df.sparkSession.range(len(columns)).select(F.col("id").cast("int").alias("k"))
+    return (
+        keys.join(stats, "k", "left")
+        .select(
+            F.element_at(names, F.col("k") + 1).alias("column_name"),
+            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+            "mean",
+            "stddev",
+            "min",
+            "max",
         )
-        for i, c in enumerate(columns)
-    ]
-    return _unpivot_one_row(row, items)
+        .orderBy("k")
+    )
 
 
 def time_range(raw: DataFrame) -> DataFrame:

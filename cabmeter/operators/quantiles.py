@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabmeter.operators.parallel import spread
+from cabmeter.operators.quality import long_values
 from cabmeter.operators.trip_sql import WITH_RAW, WITH_VALID
 from cabmeter.rules import QUANTILE_COLUMNS, TAIL_PROBABILITIES
 from cabmeter.schema import NUMERIC_COLUMNS, TIMESTAMP_COLUMNS, type_name
@@ -133,10 +135,11 @@ def _pick_in_brackets(
     )
     target_df = spark.createDataFrame(target_rows, "tid int, gid int, need long")
     used = sorted({c for c, _, _ in groups})
+    narrow = spread(df.select(*[columns[c].alias(f"c{i}") for i, c in enumerate(used)]))
     values = (
-        df.select(
+        narrow.select(
             F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column"), columns[c].alias("x")) for c in used])
+                F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"c{i}").alias("x")) for i, c in enumerate(used)])
             ).alias("v")
         )
         .select("v.column", "v.x")
@@ -197,31 +200,30 @@ def exact_column_summary(
     not numeric or temporal are absent.
     """
     exprs = _profile_expressions(df, columns)
-    aggs = []
-    for i, (c, x) in enumerate(exprs.items()):
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
-    if not aggs:
+    if not exprs:
         return {}
-    row = df.agg(*aggs).first()
-    stats = {}
-    ranks: dict[str, list[int]] = {}
-    for i, c in enumerate(exprs):
-        n = row[f"n{i}"]
-        stats[c] = {
-            "count": n,
-            "mean": row[f"mean{i}"],
-            "stddev": row[f"sd{i}"],
-            "min": row[f"min{i}"],
-            "max": row[f"max{i}"],
+    names = list(exprs)
+    summary = (
+        long_values(df, list(exprs.values()))
+        .groupBy("k")
+        .agg(
+            F.count("x").alias("n"),
+            F.avg("x").alias("mean"),
+            F.stddev_samp("x").alias("sd"),
+            F.min("x").alias("min"),
+            F.max("x").alias("max"),
+        )
+        .collect()
+    )
+    stats = {c: {"count": 0, "mean": None, "stddev": None, "min": None, "max": None} for c in names}
+    for r in summary:
+        stats[names[r["k"]]] = {
+            "count": r["n"], "mean": r["mean"], "stddev": r["sd"], "min": r["min"], "max": r["max"],
         }
-        if n:
-            ranks[c] = [r for p in probabilities for r in _interpolation_ranks(n, p)[:2]]
+    ranks: dict[str, list[int]] = {}
+    for c, s in stats.items():
+        if s["count"]:
+            ranks[c] = [r for p in probabilities for r in _interpolation_ranks(s["count"], p)[:2]]
     values = order_statistics(
         df, exprs, ranks, {c: s["count"] for c, s in stats.items()}, max_bracket_rows
     )
@@ -436,6 +438,9 @@ def approx_quartile_summary(df: DataFrame, columns: list[str] | None = None, rel
     """count, min and max exact; quartiles within rel_error * n ranks; one aggregate."""
     columns = columns or [c for c in PROFILE_COLUMNS if c in df.columns]
     exprs = _profile_expressions(df, columns)
+    narrow = spread(df.select(*[x.alias(f"c{i}") for i, x in enumerate(exprs.values())]))
+    exprs = {c: F.col(f"c{i}") for i, c in enumerate(exprs)}
+    df = narrow
     accuracy = max(1, int(round(1 / rel_error)))
     aggs = []
     for i, x in enumerate(exprs.values()):

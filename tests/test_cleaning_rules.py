@@ -127,3 +127,8 @@ def test_describe_nan_semantics(spark):
     assert r["count"] == 3
     assert math.isnan(r["mean"]) and math.isnan(r["stddev"]) and math.isnan(r["max"])
     assert r["min"] == 1.0
+
+
+def test_describe_of_empty_table_lists_every_column(spark):
+    rows = quality.describe_columns(frame(spark, [])).collect()
+    assert len(rows) == 16 and all(r["count"] == 0 and r["mean"] is None for r in rows)

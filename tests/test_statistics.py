@@ -102,3 +102,16 @@ def test_samples_are_sized_and_repeatable(spark, sf01):
     assert abs(a.count() - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.exceptAll(clean.select("fare_amount", "trip_distance")).count() == 0
+
+
+def test_keyed_sample_matches_bucket_rule(spark):
+    import hashlib
+
+    df = spark.range(3000).withColumnRenamed("id", "trip_id").withColumn("fare_amount", F.lit(1.0)).withColumn(
+        "trip_distance", F.lit(2.0)
+    )
+    got = distributions.sample_columns(df, ("trip_id",), fraction=0.05, seed=42, key="trip_id")
+    want = [
+        i for i in range(3000) if int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 10000 < 500
+    ]
+    assert sorted(r[0] for r in got.collect()) == want
