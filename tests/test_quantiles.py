@@ -70,3 +70,46 @@ def test_approx_quantiles_within_rank_error(spark):
         assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
     row = approx_quartile_summary(df, ["trip_distance"]).collect()[0]
     assert row["count"] == n and row["min"] == s[0] and row["max"] == s[-1]
+
+
+def _rank_ok(df, column, value, p, n, tol):
+    x = F.col(column).cast("double")
+    if value is None:
+        return n == 0
+    if math.isnan(value):
+        below = df.where(~F.isnan(x)).count()
+        return p * n >= below - tol
+    lo = df.where(x < value).count()
+    hi = df.where(x <= value).count()
+    return lo - tol <= p * n <= hi + tol
+
+
+def test_approx_profiles_on_trips_within_rank_error(spark, sf01):
+    from cabmeter.operators.cleaning import valid_trips
+    from cabmeter.plans.tables import raw_trips
+
+    raw = raw_trips(spark, sf01)
+    valid = valid_trips(raw).cache()
+    n = valid.count()
+    for r in quantile_profile(valid).collect():
+        assert _rank_ok(valid, r["column_name"], r["value"], r["probability"], n, 0.01 * n + 1), r
+    exact = {(r["column_name"], r["probability"]): r["value"] for r in exact_quantile_profile(valid).collect()}
+    for (c, p), v in exact.items():
+        x = F.col(c).cast("double")
+        if math.isnan(v):
+            assert valid.where(~F.isnan(x)).count() < math.ceil(p * n)
+        else:
+            assert valid.where(x <= v).count() >= p * n > valid.where(x < v).count()
+    valid.unpersist()
+    summary = approx_quartile_summary(raw).collect()
+    for r in summary:
+        c = r["column_name"]
+        if c.startswith("tpep_"):
+            continue
+        col = F.col(c).cast("double")
+        present = raw.where(col.isNotNull() & ~F.isnan(col)).select(col.alias(c))
+        m = r["count"]
+        for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            lo = present.where(F.col(c) < q).count()
+            hi = present.where(F.col(c) <= q).count()
+            assert lo - 0.01 * m - 1 <= p * m <= hi + 0.01 * m + 1, (c, p, q)
