@@ -165,6 +165,7 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 RAW_TRIPS_SQL = WITH_RAW + "SELECT * FROM raw_trips"
 CLEANED_TRIPS_SQL = WITH_CLEANED + "SELECT * FROM cleaned_trips"
 READ_MONTH_SQL = WITH_RAW + "SELECT * FROM raw_trips WHERE source_file = 'yellow_tripdata_2024-01.parquet'"
+CLEANED_JANUARY_SQL = WITH_CLEANED + "SELECT * FROM cleaned_trips WHERE pickup_month = 1"
 MODEL_FRAME_SQL = WITH_CLEANED + (
     "SELECT trip_distance, trip_duration_minutes, passenger_count, pickup_hour, pickup_day, "
     "pickup_month, is_weekend, payment_type, PULocationID, DOLocationID, fare_amount FROM cleaned_trips"

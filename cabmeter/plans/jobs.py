@@ -43,6 +43,9 @@ def run_clean_trips(
     filters; it is stored next to the cleaned table when ``funnel_uri`` is set.
     """
     spark = raw.sparkSession
+    # No repartition by the partition columns: a month can hold a twelfth of
+    # all trips, and one task per month would not scale.  Each write task
+    # writes its own files into the months its rows belong to.
     write_clean(clean_trips(raw, rules), cleaned_uri, partition_by)
     funnel = cleaning_funnel(raw, rules)
     if funnel_uri:

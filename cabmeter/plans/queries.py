@@ -23,7 +23,7 @@ from cabmeter.operators import (
 from cabmeter.plans import jobs
 from cabmeter.plans.tables import cleaned_trips, raw_trips, taxi_zones, trip_listing
 from cabmeter.plans.workspace import run_folder
-from cabmeter.schema import RAW_COLUMNS, RAW_DATA_COLUMNS
+from cabmeter.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_DATA_COLUMNS
 from cabmeter.sources.listing import file_inventory as _file_inventory
 from cabmeter.sources.listing import month_coverage as _month_coverage
 from cabmeter.sources.reports import read_report_text
@@ -342,3 +342,18 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     model.save_model(model.fit_fare_pipeline(clean), f"{out}/model")
     return model.predict_fares(model.load_model(f"{out}/model"), clean)
 
+
+
+# Stored layouts ------------------------------------------------------------------
+
+
+def cleaned_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store cleaned trips partitioned by pickup month and read January back.
+
+    The month filter prunes the stored partitions, so only January's files are
+    listed and read.
+    """
+    out = run_folder(spark, "cleaned_by_month")
+    jobs.run_clean_trips(raw_trips(spark, folder), f"{out}/cleaned", partition_by=("pickup_month",))
+    stored = spark.read.parquet(f"{out}/cleaned")
+    return stored.where(stored["pickup_month"] == 1).select(*CLEAN_COLUMNS)

@@ -77,3 +77,11 @@ def test_no_python_evaluation(spark, sf01):
     ]:
         plan = formatted(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_month_partitions_are_pruned(spark, sf01):
+    from cabmeter.plans import queries
+
+    df = queries.cleaned_month_partitions(spark, sf01)
+    plan = formatted(df)
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan and "(pickup_month" in plan
