@@ -78,22 +78,30 @@ class StoredTripReports:
     monthly: DataFrame
 
 
-def run_stored_trip_reports(spark: SparkSession, cleaned_uri: str) -> StoredTripReports:
+def run_stored_trip_reports(
+    spark: SparkSession, cleaned_uri: str, reports_uri: str | None = None
+) -> StoredTripReports:
     """From the stored cleaned table: busiest hours per month and the summaries.
 
     The table is registered as the SQL view ``taxi_trips`` for ad hoc queries.
-    Fails clearly when cleaning has not run.
+    When ``reports_uri`` is given, the hourly, top-zone, payment and monthly
+    summaries are stored there as small tables.  Fails clearly when cleaning
+    has not run.
     """
     trips = read_clean(spark, cleaned_uri)
     trips.createOrReplaceTempView(TRIPS_VIEW)
     month_hours = stats.month_hour_stats(trips)
-    return StoredTripReports(
+    reports = StoredTripReports(
         busiest_hours=hourly.busiest_hours(month_hours),
         hourly=stats.hourly_stats(trips),
         top_zones=stats.top_pickup_zones(trips),
         payments=stats.payment_stats(trips),
         monthly=stats.monthly_stats(trips),
     )
+    if reports_uri:
+        for name in ("hourly", "top_zones", "payments", "monthly"):
+            write_report_table(getattr(reports, name), f"{reports_uri}/{name}")
+    return reports
 
 
 def query_trips(clean: DataFrame, sql: str, view: str = TRIPS_VIEW) -> DataFrame:
@@ -157,17 +165,25 @@ class StoredModelResult:
     model_uri: str
 
 
+class ReloadMismatch(RuntimeError):
+    """Raised when a reloaded model does not reproduce the fitted model's predictions."""
+
+
 def run_stored_fare_model(
     clean: DataFrame,
     model_uri: str,
     split_uri: str,
     seed: int = 42,
     weights=(0.8, 0.2),
+    metrics_uri: str | None = None,
+    tolerance: float = 1e-9,
 ) -> StoredModelResult:
     """Fit assembly plus regression as one pipeline, save it, reload it, score test rows.
 
     The split is written once so that training and scoring read the same
-    rows whatever happens to executors in between.
+    rows whatever happens to executors in between.  The reloaded model's
+    predictions are compared with the fitted model's in one aggregate, and
+    the test metrics are stored when ``metrics_uri`` is given.
     """
     spark = clean.sparkSession
     model.split_trips(model.model_frame(clean), weights, seed).write.mode("overwrite").parquet(split_uri)
@@ -178,7 +194,19 @@ def run_stored_fare_model(
     model.save_model(fitted, model_uri)
     loaded = model.load_model(model_uri)
     predictions = model.predict_fares(loaded, test)
-    return StoredModelResult(predictions, model.regression_metrics(predictions), model_uri)
+    both = fitted.transform(test).select(
+        *[F.col(c) for c in FEATURE_COLUMNS], F.col(LABEL_COLUMN), F.col(model.PREDICTION).alias("fitted")
+    )
+    reloaded = loaded.transform(both).select(
+        F.count_if(F.abs(F.col(model.PREDICTION) - F.col("fitted")) > tolerance).alias("differ")
+    )
+    if reloaded.first()["differ"]:
+        raise ReloadMismatch(f"model reloaded from {model_uri} predicts differently")
+    metrics = model.regression_metrics(predictions)
+    if metrics_uri:
+        write_report_table(metrics, metrics_uri)
+        metrics = spark.read.parquet(metrics_uri)
+    return StoredModelResult(predictions, metrics, model_uri)
 
 
 __all__ = [

@@ -65,7 +65,7 @@ def quality_report_text(spark: SparkSession, folder: str) -> DataFrame:
 def busiest_hour_report(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "busiest_hours")
     jobs.run_clean_trips(raw_trips(spark, folder), f"{out}/cleaned")
-    return jobs.run_stored_trip_reports(spark, f"{out}/cleaned").busiest_hours
+    return jobs.run_stored_trip_reports(spark, f"{out}/cleaned", f"{out}/reports").busiest_hours
 
 
 def fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
 def stored_fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "stored_fare_model")
     result = jobs.run_stored_fare_model(
-        cleaned_trips(spark, folder), f"{out}/model", f"{out}/split"
+        cleaned_trips(spark, folder), f"{out}/model", f"{out}/split", metrics_uri=f"{out}/metrics"
     )
     return result.predictions
 
