@@ -255,11 +255,13 @@ QUARTILE_SCHEMA = T.StructType(
 PROFILE_COLUMNS = NUMERIC_COLUMNS + TIMESTAMP_COLUMNS
 
 
-def quartile_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def quartile_summary(
+    df: DataFrame, columns: list[str] | None = None, max_bracket_rows: int = 1_000_000
+) -> DataFrame:
     """Per column: count, mean, stddev, min, exact interpolated quartiles, max."""
     spark = df.sparkSession
     columns = columns or [c for c in PROFILE_COLUMNS if c in df.columns]
-    stats = exact_column_summary(df, columns)
+    stats = exact_column_summary(df, columns, max_bracket_rows=max_bracket_rows)
     rows = [
         (c, s["count"], s["mean"], s["stddev"], s["min"], s[0.25], s[0.5], s[0.75], s["max"])
         for c, s in stats.items()

@@ -113,3 +113,19 @@ def test_approx_profiles_on_trips_within_rank_error(spark, sf01):
             lo = present.where(F.col(c) < q).count()
             hi = present.where(F.col(c) <= q).count()
             assert lo - 0.01 * m - 1 <= p * m <= hi + 0.01 * m + 1, (c, p, q)
+
+
+def test_narrowed_brackets_give_the_same_answers(spark, sf01):
+    from cabmeter.operators.cleaning import valid_trips
+    from cabmeter.operators.quantiles import quartile_summary
+    from cabmeter.plans.tables import raw_trips
+
+    raw = raw_trips(spark, sf01)
+    cols = ["trip_distance", "fare_amount", "tpep_pickup_datetime", "VendorID"]
+    wide = sorted(quartile_summary(raw, cols).collect())
+    narrow = sorted(quartile_summary(raw, cols, max_bracket_rows=500).collect())
+    assert wide == narrow
+    valid = valid_trips(raw)
+    a = sorted(exact_quantile_profile(valid).collect(), key=str)
+    b = sorted(exact_quantile_profile(valid, max_bracket_rows=200).collect(), key=str)
+    assert str(a) == str(b)

@@ -93,3 +93,21 @@ def test_quality_report_text_round_trip(spark, scratch):
     write_report_text(quality.quality_report_lines(report), f"{scratch}/r", "Title")
     text = read_report_text(spark, f"{scratch}/r")
     assert text[:3] == ["Title", "=" * 50, ""] and len(text) == 17
+
+
+def test_listing_a_real_folder(spark, scratch):
+    import os
+
+    from cabmeter.sources.listing import list_files
+
+    root = f"{scratch}/landing/2024"
+    os.makedirs(root)
+    for name, size in (("yellow_tripdata_2024-01.parquet", 10), ("notes.txt", 3), ("_SUCCESS", 0)):
+        with open(f"{root}/{name}", "wb") as fh:
+            fh.write(b"x" * size)
+    listing = list_files(spark, f"{scratch}/landing")
+    rows = {r["file_path"].rsplit("/", 1)[-1]: r["size_bytes"] for r in listing.collect()}
+    # Spark's file listing skips hidden names such as _SUCCESS.
+    assert rows == {"yellow_tripdata_2024-01.parquet": 10, "notes.txt": 3}
+    inv = file_inventory(listing).collect()
+    assert [r["file_name"] for r in inv] == ["yellow_tripdata_2024-01.parquet", None]
