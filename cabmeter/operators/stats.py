@@ -172,6 +172,37 @@ def borough_demand(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+
+def zone_pair_demand(clean: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
+    """The k busiest (pickup zone, drop-off zone) pairs of each pickup borough.
+
+    Trips are reduced to one row per zone pair (partial aggregation absorbs
+    hot zones) before the pair summary meets the zone lookup; the window that
+    ranks pairs runs over that summary (at most zones x zones rows), not
+    over trips.  Ties are broken by pickup then drop-off zone.
+    """
+    fare = exact_mean("fare_amount", "fare", 100)
+    pairs = (
+        clean.groupBy("PULocationID", "DOLocationID")
+        .agg(F.count(F.lit(1)).alias("trip_count"), *fare.aggs)
+        .withColumn("avg_fare", fare.rounded())
+        .drop(*fare.helper_columns)
+    )
+    lookup = zones.select(
+        F.col("LocationID").cast("bigint").alias("LocationID"),
+        F.trim(F.col("Borough")).alias("pickup_borough"),
+    )
+    named = pairs.join(lookup, pairs["PULocationID"].cast("bigint") == lookup["LocationID"], "left")
+    order = Window.partitionBy("pickup_borough").orderBy(
+        F.desc("trip_count"), F.asc("PULocationID"), F.asc("DOLocationID")
+    )
+    return (
+        named.withColumn("pair_rank", F.row_number().over(order).cast("int"))
+        .where(F.col("pair_rank") <= k)
+        .select("pickup_borough", "pair_rank", "PULocationID", "DOLocationID", "trip_count", "avg_fare")
+        .orderBy(F.asc_nulls_last("pickup_borough"), "pair_rank")
+    )
+
 # SQL statements of the same results, over the plain tables (DuckDB dialect).
 
 _FARE = exact_mean_sql("fare_amount")
@@ -257,3 +288,12 @@ BOROUGH_DEMAND_SQL = WITH_CLEANED + (
     "CAST(trip_count AS DOUBLE) / sum(trip_count) OVER () AS trip_share FROM g "
     "ORDER BY trip_count DESC, pickup_borough NULLS LAST"
 )
+ZONE_PAIR_DEMAND_SQL = WITH_CLEANED + (
+    ", z AS (SELECT CAST(LocationID AS BIGINT) AS LocationID, trim(Borough) AS borough FROM taxi_zones), "
+    f"p AS (SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trip_count, {_FARE} AS avg_fare "
+    "FROM cleaned_trips GROUP BY 1, 2), "
+    "r AS (SELECT z.borough AS pickup_borough, CAST(row_number() OVER (PARTITION BY z.borough "
+    "ORDER BY trip_count DESC, PULocationID, DOLocationID) AS INTEGER) AS pair_rank, PULocationID, DOLocationID, "
+    "trip_count, avg_fare FROM p LEFT JOIN z ON CAST(p.PULocationID AS BIGINT) = z.LocationID) "
+    "SELECT * FROM r WHERE pair_rank <= 5 ORDER BY pickup_borough NULLS LAST, pair_rank"
+)

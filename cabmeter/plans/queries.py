@@ -251,6 +251,10 @@ def borough_demand(spark: SparkSession, folder: str) -> DataFrame:
     return stats.borough_demand(cleaned_trips(spark, folder), taxi_zones(spark, folder))
 
 
+def zone_pair_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.zone_pair_demand(cleaned_trips(spark, folder), taxi_zones(spark, folder), k=5)
+
+
 def day_hour_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.day_hour_stats(cleaned_trips(spark, folder))
 
