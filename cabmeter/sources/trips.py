@@ -30,6 +30,10 @@ class CleanedTableMissing(FileNotFoundError):
     """Raised when a job needs the cleaned table and cleaning has not run."""
 
 
+# Monthly yellow-cab export names: yellow_tripdata_YYYY-MM.parquet.
+TRIP_FILE_PATTERN = r"^yellow_tripdata_[0-9]{4}-[0-9]{2}\.parquet$"
+
+
 def trip_file_name(year: int, month: int) -> str:
     """Name of a monthly yellow-cab export, e.g. yellow_tripdata_2024-01.parquet."""
     return f"yellow_tripdata_{year:04d}-{month:02d}.parquet"
@@ -97,10 +101,36 @@ def read_trip_files(spark: SparkSession, paths, schema: T.StructType = RAW_SCHEM
 
 
 def read_trips(spark: SparkSession, uri: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    """Read every trip file under a folder on any Hadoop filesystem."""
+    """Read a folder of trip files that share one schema, on any Hadoop filesystem."""
     return read_trip_files(spark, [uri], schema)
 
 
+def read_trip_folder(
+    spark: SparkSession, uri: str, schema: T.StructType = RAW_SCHEMA, pattern: str = TRIP_FILE_PATTERN
+) -> DataFrame:
+    """Read every monthly trip file found anywhere under ``uri``.
+
+    The folder is listed once (file metadata only); files whose name matches
+    ``pattern`` are read with :func:`read_trip_files`, so files written by
+    different exporters are each conformed to the declared schema.  A name
+    landed twice under different folders is read once (earliest copy).
+    """
+    from cabmeter.sources.listing import list_files
+
+    listing = list_files(spark, uri)
+    names = F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1)
+    # One row per file: the listing is metadata, bounded by the number of files.
+    files = (
+        listing.where(names.rlike(pattern))
+        .withColumn("file_name", names)
+        .groupBy("file_name")
+        .agg(F.min_by("file_path", F.struct("modified_at", "file_path")).alias("file_path"))
+        .orderBy("file_name")
+        .collect()
+    )
+    return read_trip_files(spark, [r["file_path"] for r in files], schema)
+
+
 def read_month(raw: DataFrame, year: int = 2024, month: int = 1) -> DataFrame:
     """Rows of raw trips that came from one monthly file, chosen by file name.
 

@@ -34,13 +34,12 @@ from pyspark.sql.utils import AnalysisException
 from cabmeter.operators.cleaning import clean_trips, cleaning_funnel
 from cabmeter.rules import DEFAULT_RULES, CleaningRules
 from cabmeter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from cabmeter.sources.trips import read_trip_files
+from cabmeter.sources.trips import TRIP_FILE_PATTERN, read_trip_files
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Monthly yellow-cab export file names.
-TRIP_FILE_NAME = re.compile(r"^yellow_tripdata_[0-9]{4}-[0-9]{2}\.parquet$")
+TRIP_FILE_NAME = re.compile(TRIP_FILE_PATTERN)
 
 
 @dataclass(frozen=True)

@@ -111,3 +111,32 @@ def test_listing_a_real_folder(spark, scratch):
     assert rows == {"yellow_tripdata_2024-01.parquet": 10, "notes.txt": 3}
     inv = file_inventory(listing).collect()
     assert [r["file_name"] for r in inv] == ["yellow_tripdata_2024-01.parquet", None]
+
+
+def test_read_trip_folder_reads_each_name_once(spark, scratch):
+    import glob
+    import os
+    import shutil
+
+    from cabmeter.sources.trips import read_trip_folder
+
+    staging = f"{scratch}/staging"
+    frame(spark, [trip(), trip()]).coalesce(1).write.parquet(staging)
+    part = glob.glob(f"{staging}/part-*.parquet")[0]
+    for folder in ("2024", "retry"):
+        os.makedirs(f"{scratch}/landing/{folder}")
+        shutil.copyfile(part, f"{scratch}/landing/{folder}/yellow_tripdata_2024-01.parquet")
+    with open(f"{scratch}/landing/2024/notes.txt", "w") as fh:
+        fh.write("not a trip file")
+    df = read_trip_folder(spark, f"{scratch}/landing")
+    assert df.count() == 2 and df.schema == RAW_SCHEMA
+
+
+def test_command_line_cleans_and_reports(spark, sf001, scratch):
+    from cabmeter.__main__ import main
+    from cabmeter.sources.trips import read_clean
+
+    assert main(["clean", "--tables", sf001, "--out", f"{scratch}/run"]) == 0
+    assert read_clean(spark, f"{scratch}/run/cleaned").count() > 0
+    assert main(["reports", "--cleaned", f"{scratch}/run/cleaned", "--out", f"{scratch}/run"]) == 0
+    assert spark.read.parquet(f"{scratch}/run/summaries/hourly").count() > 0
