@@ -203,6 +203,48 @@ def zone_pair_demand(clean: DataFrame, zones: DataFrame, k: int = 5) -> DataFram
         .orderBy(F.asc_nulls_last("pickup_borough"), "pair_rank")
     )
 
+
+def airport_trip_stats(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips to and from airport zones against the rest: count, mean fare, mean duration.
+
+    A zone is an airport zone when its service zone, trimmed and compared
+    without case, is 'airport'.  Trips are first reduced to one row per
+    (pickup zone, drop-off zone) pair with exact sums, and only that summary
+    meets the zone lookup, once for each end.  Groups: airport_pickup x
+    airport_dropoff (a zone missing from the lookup is not an airport).
+    """
+    fare = exact_mean("fare_amount", "fare", 100)
+    minutes = exact_mean("trip_duration_minutes", "minutes", 60)
+    pairs = clean.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("n"), *fare.aggs, *minutes.aggs
+    )
+    # Distinct ids, so a zone listed twice cannot count its trips twice.
+    airports = (
+        zones.where(F.lower(F.trim(F.col("service_zone"))) == "airport")
+        .select(F.col("LocationID").cast("bigint").alias("LocationID"))
+        .distinct()
+    )
+    pu = airports.select(F.col("LocationID").alias("pu_id"), F.lit(True).alias("airport_pickup"))
+    do = airports.select(F.col("LocationID").alias("do_id"), F.lit(True).alias("airport_dropoff"))
+    flagged = (
+        pairs.join(pu, pairs["PULocationID"].cast("bigint") == pu["pu_id"], "left")
+        .join(do, pairs["DOLocationID"].cast("bigint") == do["do_id"], "left")
+        .withColumn("airport_pickup", F.coalesce("airport_pickup", F.lit(False)))
+        .withColumn("airport_dropoff", F.coalesce("airport_dropoff", F.lit(False)))
+    )
+    helpers = fare.helper_columns + minutes.helper_columns
+    grouped = flagged.groupBy("airport_pickup", "airport_dropoff").agg(
+        F.sum("n").alias("trip_count"),
+        *[F.sum(c).alias(c) for c in helpers if not c.endswith("_nan")],
+        *[F.max(c).alias(c) for c in helpers if c.endswith("_nan")],
+    )
+    return (
+        grouped.withColumn("avg_fare", fare.rounded())
+        .withColumn("avg_duration_min", minutes.rounded())
+        .select("airport_pickup", "airport_dropoff", "trip_count", "avg_fare", "avg_duration_min")
+        .orderBy("airport_pickup", "airport_dropoff")
+    )
+
 # SQL statements of the same results, over the plain tables (DuckDB dialect).
 
 _FARE = exact_mean_sql("fare_amount")
@@ -297,3 +339,11 @@ ZONE_PAIR_DEMAND_SQL = WITH_CLEANED + (
     "trip_count, avg_fare FROM p LEFT JOIN z ON CAST(p.PULocationID AS BIGINT) = z.LocationID) "
     "SELECT * FROM r WHERE pair_rank <= 5 ORDER BY pickup_borough NULLS LAST, pair_rank"
 )
+AIRPORT_TRIP_STATS_SQL = WITH_CLEANED + (
+    ", a AS (SELECT DISTINCT CAST(LocationID AS BIGINT) AS id FROM taxi_zones "
+    "WHERE lower(trim(service_zone)) = 'airport') "
+    "SELECT coalesce(p.id IS NOT NULL, false) AS airport_pickup, coalesce(d.id IS NOT NULL, false) AS airport_dropoff, "
+    f"CAST(count(*) AS BIGINT) AS trip_count, {_FARE} AS avg_fare, {_DUR} AS avg_duration_min "
+    "FROM cleaned_trips c LEFT JOIN a p ON CAST(c.PULocationID AS BIGINT) = p.id "
+    "LEFT JOIN a d ON CAST(c.DOLocationID AS BIGINT) = d.id GROUP BY 1, 2 ORDER BY 1, 2"
+)

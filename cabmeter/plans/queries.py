@@ -255,6 +255,10 @@ def zone_pair_demand(spark: SparkSession, folder: str) -> DataFrame:
     return stats.zone_pair_demand(cleaned_trips(spark, folder), taxi_zones(spark, folder), k=5)
 
 
+def airport_trip_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.airport_trip_stats(cleaned_trips(spark, folder), taxi_zones(spark, folder))
+
+
 def day_hour_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.day_hour_stats(cleaned_trips(spark, folder))
 
