@@ -245,6 +245,75 @@ def airport_trip_stats(clean: DataFrame, zones: DataFrame) -> DataFrame:
         .orderBy("airport_pickup", "airport_dropoff")
     )
 
+
+# Keys of the combined dashboard summary and the groupings it holds.
+SUMMARY_KEYS = ("pickup_month", "pickup_hour", "PULocationID", "payment_type")
+SUMMARY_SETS = {
+    "month_hour": ("pickup_month", "pickup_hour"),
+    "hourly": ("pickup_hour",),
+    "monthly": ("pickup_month",),
+    "zones": ("PULocationID",),
+    "payments": ("payment_type",),
+}
+
+
+def _grouping_id(keys: tuple[str, ...]) -> int:
+    """Spark's grouping_id of a grouping: bit set for each summary key left out."""
+    n = len(SUMMARY_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(SUMMARY_KEYS) if k not in keys)
+
+
+def trip_summaries(clean: DataFrame) -> DataFrame:
+    """All dashboard summaries of cleaned trips in one aggregate (grouping sets).
+
+    One scan and one shuffle produce the month x hour, hourly, monthly,
+    per-zone and per-payment groups with exact sums; the result has at most a
+    few hundred rows, tagged by ``grouping``.  Use :func:`summary` to read one
+    report out of it.
+    """
+    fare = exact_mean("fare_amount", "fare", 100)
+    dist = exact_mean("trip_distance", "dist", 100)
+    dur = exact_mean("trip_duration_minutes", "dur", 60)
+    return clean.groupingSets([list(v) for v in SUMMARY_SETS.values()], *SUMMARY_KEYS).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        *fare.aggs,
+        *dist.aggs,
+        *dur.aggs,
+        F.min("fare_amount").alias("__min_fare"),
+        F.max("fare_amount").alias("__max_fare"),
+        F.grouping_id().alias("grouping"),
+    )
+
+
+def summary(summaries: DataFrame, name: str) -> DataFrame:
+    """One report out of :func:`trip_summaries`: month_hour, hourly, monthly, zones or payments."""
+    keys = SUMMARY_SETS[name]
+    fare = exact_mean("fare_amount", "fare", 100)
+    dist = exact_mean("trip_distance", "dist", 100)
+    dur = exact_mean("trip_duration_minutes", "dur", 60)
+    part = summaries.where(F.col("grouping") == _grouping_id(keys))
+    if name == "month_hour":
+        return part.select(*keys, "trip_count", fare.unrounded().alias("avg_fare"))
+    if name == "hourly":
+        return part.select(*keys, "trip_count", fare.rounded().alias("avg_fare")).orderBy(*keys)
+    if name == "monthly":
+        return part.select(
+            *keys,
+            "trip_count",
+            fare.rounded().alias("avg_fare"),
+            dist.rounded().alias("avg_distance"),
+            dur.rounded().alias("avg_duration_min"),
+        ).orderBy(*keys)
+    if name == "zones":
+        return part.select(*keys, "trip_count", fare.rounded().alias("avg_fare"))
+    return part.select(
+        *keys,
+        "trip_count",
+        fare.rounded().alias("avg_fare"),
+        F.round("__min_fare", 2).alias("min_fare"),
+        F.round("__max_fare", 2).alias("max_fare"),
+    ).orderBy(*keys)
+
 # SQL statements of the same results, over the plain tables (DuckDB dialect).
 
 _FARE = exact_mean_sql("fare_amount")

@@ -84,24 +84,25 @@ def run_stored_trip_reports(
     """From the stored cleaned table: busiest hours per month and the summaries.
 
     The table is registered as the SQL view ``taxi_trips`` for ad hoc queries.
-    When ``reports_uri`` is given, the hourly, top-zone, payment and monthly
-    summaries are stored there as small tables.  Fails clearly when cleaning
-    has not run.
+    All summaries come from one grouping-sets aggregate (one scan of the
+    trips).  When ``reports_uri`` is given that small summary table is stored
+    there and every report, the busiest hours included, is read from it.
+    Fails clearly when cleaning has not run.
     """
     trips = read_clean(spark, cleaned_uri)
     trips.createOrReplaceTempView(TRIPS_VIEW)
-    month_hours = stats.month_hour_stats(trips)
-    reports = StoredTripReports(
-        busiest_hours=hourly.busiest_hours(month_hours),
-        hourly=stats.hourly_stats(trips),
-        top_zones=stats.top_pickup_zones(trips),
-        payments=stats.payment_stats(trips),
-        monthly=stats.monthly_stats(trips),
-    )
+    summaries = stats.trip_summaries(trips)
     if reports_uri:
-        for name in ("hourly", "top_zones", "payments", "monthly"):
-            write_report_table(getattr(reports, name), f"{reports_uri}/{name}")
-    return reports
+        write_report_table(summaries, f"{reports_uri}/trip_summaries")
+        summaries = spark.read.parquet(f"{reports_uri}/trip_summaries")
+    zones = stats.summary(summaries, "zones")
+    return StoredTripReports(
+        busiest_hours=hourly.busiest_hours(stats.summary(summaries, "month_hour")),
+        hourly=stats.summary(summaries, "hourly"),
+        top_zones=zones.orderBy(F.desc("trip_count"), F.asc("PULocationID")).limit(10),
+        payments=stats.summary(summaries, "payments"),
+        monthly=stats.summary(summaries, "monthly"),
+    )
 
 
 def query_trips(clean: DataFrame, sql: str, view: str = TRIPS_VIEW) -> DataFrame:

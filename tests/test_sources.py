@@ -139,4 +139,4 @@ def test_command_line_cleans_and_reports(spark, sf001, scratch):
     assert main(["clean", "--tables", sf001, "--out", f"{scratch}/run"]) == 0
     assert read_clean(spark, f"{scratch}/run/cleaned").count() > 0
     assert main(["reports", "--cleaned", f"{scratch}/run/cleaned", "--out", f"{scratch}/run"]) == 0
-    assert spark.read.parquet(f"{scratch}/run/summaries/hourly").count() > 0
+    assert spark.read.parquet(f"{scratch}/run/summaries/trip_summaries").count() > 0

@@ -115,3 +115,23 @@ def test_keyed_sample_matches_bucket_rule(spark):
         i for i in range(3000) if int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 10000 < 500
     ]
     assert sorted(r[0] for r in got.collect()) == want
+
+
+def test_combined_summaries_equal_single_reports(spark, sf01):
+    from cabmeter.plans.tables import cleaned_trips
+
+    clean = cleaned_trips(spark, sf01)
+    combined = stats.trip_summaries(clean).cache()
+    pairs = [
+        ("hourly", stats.hourly_stats(clean)),
+        ("monthly", stats.monthly_stats(clean)),
+        ("payments", stats.payment_stats(clean)),
+        ("month_hour", stats.month_hour_stats(clean)),
+    ]
+    for name, single in pairs:
+        got = stats.summary(combined, name)
+        assert got.columns == single.columns
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, single.collect())), name
+    zones = stats.summary(combined, "zones").orderBy(F.desc("trip_count"), "PULocationID").limit(10)
+    assert zones.collect() == stats.top_pickup_zones(clean).collect()
+    combined.unpersist()
