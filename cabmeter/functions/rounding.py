@@ -20,9 +20,13 @@ def _col(c) -> Column:
 
 
 def cents(c, scale: int = 100) -> Column:
-    """A 2-place value as an exact integer count of hundredths; NaN and null give null."""
+    """A 2-place value as an exact integer count of hundredths; NaN and null give null.
+
+    Counts are bigint: per-group sums stay primitive additions (a bigint sum
+    holds 9.2e16 dollars in cents; ANSI mode raises instead of wrapping).
+    """
     col = _col(c)
-    return F.when(~F.isnan(col), F.round(col * F.lit(scale))).cast("decimal(38,0)")
+    return F.when(~F.isnan(col), F.round(col * F.lit(scale))).cast("bigint")
 
 
 def rounded_ratio(num: str, den: str, places: int = 2) -> Column:
@@ -33,7 +37,8 @@ def rounded_ratio(num: str, den: str, places: int = 2) -> Column:
     Null when ``den`` is zero or null.
     """
     unit = 10**places
-    whole = F.expr(f"(abs({num}) * {2 * unit} + ({den})) div (({den}) * 2)")
+    # Widened once per group, so the scaled sum cannot overflow.
+    whole = F.expr(f"(cast(abs({num}) as decimal(38,0)) * {2 * unit} + ({den})) div (({den}) * 2)")
     signed = F.when(F.expr(f"{num}") < 0, -whole).otherwise(whole)
     return F.when(F.expr(f"{den}") > 0, signed.cast("double") / F.lit(float(unit)))
 
