@@ -41,6 +41,8 @@ class _Target:
     inside: int = 0  # values in [lo, hi]
     lo: float | None = None  # None: unbounded
     hi: float | None = None
+    settled: bool = False  # no further narrowing
+    value: float | None = None  # known once the bracket holds a single value
 
 
 def _in_bracket(x: Column, lo: float | None, hi: float | None) -> Column:
@@ -74,22 +76,42 @@ def order_statistics(
                 targets.append(_Target(name, r, 0, counts[name]))
     if not targets:
         return {}
+    if any(t.inside > max_bracket_rows for t in targets):
+        # Narrowing scans the values several times: project them once and
+        # spread a narrow input over the available cores.
+        names = sorted(columns)
+        df = spread(df.select(*[columns[c].alias(f"v{i}") for i, c in enumerate(names)]))
+        columns = {c: F.col(f"v{i}") for i, c in enumerate(names)}
 
     for _ in range(max_rounds):
-        wide = [t for t in targets if t.inside > max_bracket_rows]
+        wide = [t for t in targets if not t.settled and t.inside > max_bracket_rows]
         if not wide:
             break
-        # Narrow: approximate ranks r - margin and r + margin inside each bracket.
-        aggs = []
-        for i, t in enumerate(wide):
-            x = columns[t.column]
+        # Narrow: approximate ranks r - margin and r + margin inside each
+        # bracket; targets sharing a column and bracket share one sketch.
+        sketches: dict[tuple, list[float]] = {}
+        wanted = []
+        for t in wide:
             margin = 2 * t.inside / accuracy + 1
             p_lo = min(max((t.rank - t.below - margin) / t.inside, 0.0), 1.0)
             p_hi = min(max((t.rank - t.below + margin) / t.inside, 0.0), 1.0)
-            inside = F.when(_in_bracket(x, t.lo, t.hi), x)
-            aggs.append(F.percentile_approx(inside, [p_lo, p_hi], accuracy).alias(f"b{i}"))
-        bounds = df.agg(*aggs).first()
-        proposals = [(t, bounds[f"b{i}"]) for i, t in enumerate(wide)]
+            key = (t.column, t.lo, t.hi)
+            probs = sketches.setdefault(key, [])
+            probs.extend([p_lo, p_hi])
+            wanted.append((t, key, p_lo, p_hi))
+        keys = list(sketches)
+        aggs = []
+        for i, key in enumerate(keys):
+            column, lo, hi = key
+            x = columns[column]
+            sketches[key] = sorted(set(sketches[key]))
+            inside = F.when(_in_bracket(x, lo, hi), x)
+            aggs.append(F.percentile_approx(inside, sketches[key], accuracy).alias(f"b{i}"))
+        row = df.agg(*aggs).first()
+        approx = {
+            key: dict(zip(sketches[key], row[f"b{i}"])) for i, key in enumerate(keys)
+        }
+        proposals = [(t, (approx[key][p_lo], approx[key][p_hi])) for t, key, p_lo, p_hi in wanted]
         # Confirm with exact counts in one more scan.
         aggs = []
         for i, (t, b) in enumerate(proposals):
@@ -98,17 +120,23 @@ def order_statistics(
             aggs.append(F.count_if(old & (x < F.lit(b[0]))).alias(f"below{i}"))
             aggs.append(F.count_if(old & (x >= F.lit(b[0])) & (x <= F.lit(b[1]))).alias(f"in{i}"))
         exact = df.agg(*aggs).first()
-        progressed = False
         for i, (t, b) in enumerate(proposals):
             below = t.below + exact[f"below{i}"]
             inside = exact[f"in{i}"]
             if below < t.rank <= below + inside and inside < t.inside:
                 t.lo, t.hi, t.below, t.inside = float(b[0]), float(b[1]), below, inside
-                progressed = True
-        if not progressed:
-            break
-
-    return _pick_in_brackets(df, columns, targets)
+                if t.lo == t.hi:
+                    # A bracket of one repeated value: that value has the rank.
+                    t.value, t.settled = t.lo, True
+            else:
+                # No narrower bracket was confirmed; rank inside the current one.
+                t.settled = True
+
+    resolved = {(t.column, t.rank): t.value for t in targets if t.value is not None}
+    open_targets = [t for t in targets if t.value is None]
+    if open_targets:
+        resolved.update(_pick_in_brackets(df, columns, open_targets))
+    return resolved
 
 
 def _pick_in_brackets(
