@@ -34,16 +34,19 @@ from cabmeter.sources.trips import read_month as _read_month
 
 
 def ingest_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Both exports as one raw table in the declared schema, older rows converted."""
     return raw_trips(spark, folder)
 
 
 def clean_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean raw trips, store them (with the stage funnel) and return the stored table."""
     out = run_folder(spark, "clean_trips")
     result = jobs.run_clean_trips(raw_trips(spark, folder), f"{out}/cleaned", f"{out}/funnel")
     return result.cleaned
 
 
 def raw_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit raw trips and file sizes; store the 14-metric report as a table and as text."""
     out = run_folder(spark, "raw_quality_report")
     return jobs.run_raw_quality_report(
         raw_trips(spark, folder), trip_listing(spark, folder), f"{out}/table", f"{out}/text"
@@ -51,6 +54,7 @@ def raw_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored text report's metric lines, numbered in report order."""
     out = run_folder(spark, "quality_report_text")
     jobs.run_raw_quality_report(
         raw_trips(spark, folder), trip_listing(spark, folder), f"{out}/table", f"{out}/text"
@@ -63,17 +67,20 @@ def quality_report_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_hour_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and store trips, then report each month's busiest hours from storage."""
     out = run_folder(spark, "busiest_hours")
     jobs.run_clean_trips(raw_trips(spark, folder), f"{out}/cleaned")
     return jobs.run_stored_trip_reports(spark, f"{out}/cleaned", f"{out}/reports").busiest_hours
 
 
 def fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the fare model on about 80 % of cleaned trips and evaluate it on the rest."""
     out = run_folder(spark, "fare_model")
     return jobs.run_fare_model(cleaned_trips(spark, folder), report_uri=out)
 
 
 def stored_fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, store and reload the fare pipeline; score the held-out trips with it."""
     out = run_folder(spark, "stored_fare_model")
     result = jobs.run_stored_fare_model(
         cleaned_trips(spark, folder), f"{out}/model", f"{out}/split", metrics_uri=f"{out}/metrics"
@@ -82,23 +89,28 @@ def stored_fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Parquet files of the landing listing with sizes in bytes and MB, plus totals."""
     return _file_inventory(trip_listing(spark, folder))
 
 
 def month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of 2024's twelve monthly files the landing listing holds, and how often."""
     return _month_coverage(spark, trip_listing(spark, folder), 2024)
 
 
 def read_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips of the January 2024 file, misdated rows included."""
     return _read_month(raw_trips(spark, folder), 2024, 1)
 
 
 def month_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Column-by-column profile of the January 2024 file."""
     month = _read_month(raw_trips(spark, folder), 2024, 1)
     return quantiles.column_profile(month, RAW_DATA_COLUMNS)
 
 
 def query_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """An ad hoc SQL query over cleaned trips registered as taxi_trips."""
     sql = (
         "SELECT pickup_month, count(*) AS trip_count, avg(fare_amount) AS avg_fare "
         "FROM taxi_trips GROUP BY pickup_month ORDER BY pickup_month"
@@ -110,78 +122,97 @@ def query_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and data-column counts of raw trips."""
     return quality.table_shape(raw_trips(spark, folder))
 
 
 def column_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, type and non-null count of each raw column."""
     return quality.column_catalog(raw_trips(spark, folder), RAW_COLUMNS)
 
 
 def cleaned_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, type and non-null count of each cleaned column."""
     return quality.column_catalog(cleaned_trips(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per raw column and their share of rows."""
     return quality.null_counts(raw_trips(spark, folder), RAW_COLUMNS)
 
 
 def missing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values (null, or NaN in doubles) per raw column."""
     return quality.missing_counts(raw_trips(spark, folder), RAW_COLUMNS)
 
 
 def residual_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per column left after the time and positivity rules."""
     return quality.residual_nulls(raw_trips(spark, folder))
 
 
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation and extremes of each numeric raw column."""
     return quality.describe_columns(raw_trips(spark, folder))
 
 
 def quartile_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric and time columns with exact interpolated quartiles."""
     return quantiles.quartile_summary(raw_trips(spark, folder))
 
 
 def approx_quartile_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of numeric and time columns within 1 % rank error."""
     return quantiles.approx_quartile_summary(raw_trips(spark, folder))
 
 
 def time_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest pickup and drop-off times."""
     return quality.time_range(raw_trips(spark, folder))
 
 
 def abnormal_time_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips with pickup or drop-off outside the study period."""
     return quality.abnormal_time_counts(raw_trips(spark, folder))
 
 
 def abnormal_time_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to twenty such trips, for inspection."""
     return quality.abnormal_time_rows(raw_trips(spark, folder), n=20)
 
 
 def invalid_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven overlapping counts of suspicious passenger, distance and money values."""
     return quality.invalid_value_counts(raw_trips(spark, folder))
 
 
 def duration_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of the unfiltered trip duration in minutes."""
     return quality.duration_summary(raw_trips(spark, folder))
 
 
 def invalid_duration_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-positive durations and durations above three and six hours."""
     return quality.invalid_duration_counts(raw_trips(spark, folder))
 
 
 def quantile_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate tail quantiles of valid trips, for choosing outlier caps."""
     return quantiles.quantile_profile(cleaning.valid_trips(raw_trips(spark, folder)))
 
 
 def exact_quantile_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact tail quantiles of valid trips."""
     return quantiles.exact_quantile_profile(cleaning.valid_trips(raw_trips(spark, folder)))
 
 
 def threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips above each candidate cap."""
     return quality.threshold_counts(cleaning.valid_trips(raw_trips(spark, folder)))
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in, out and removed per cleaning stage."""
     return cleaning.cleaning_funnel(raw_trips(spark, folder))
 
 
@@ -189,26 +220,32 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: raw trips and mean fare by pickup hour."""
     return stats.raw_hourly_stats(raw_trips(spark, folder))
 
 
 def raw_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: raw trips, mean fare and distance by pickup month."""
     return stats.raw_monthly_stats(raw_trips(spark, folder))
 
 
 def payment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: raw trips and mean fare per payment method."""
     return stats.payment_breakdown(raw_trips(spark, folder))
 
 
 def raw_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: the ten busiest pickup zones of raw trips."""
     return stats.raw_top_pickup_zones(raw_trips(spark, folder), k=10)
 
 
 def day_type_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard view: weekend against weekday raw trips."""
     return stats.day_type_stats(raw_trips(spark, folder))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five raw trips."""
     return distributions.preview(raw_trips(spark, folder), n=5)
 
 
@@ -216,54 +253,67 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips and mean fare by pickup hour."""
     return stats.hourly_stats(cleaned_trips(spark, folder))
 
 
 def payment_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips and fare statistics per payment code."""
     return stats.payment_stats(cleaned_trips(spark, folder))
 
 
 def monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips, mean fare, distance and duration by pickup month."""
     return stats.monthly_stats(cleaned_trips(spark, folder))
 
 
 def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest pickup zones of cleaned trips."""
     return stats.top_pickup_zones(cleaned_trips(spark, folder), k=10)
 
 
 def month_hour_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips and unrounded mean fare per month and hour."""
     return stats.month_hour_stats(cleaned_trips(spark, folder)).orderBy("pickup_month", "pickup_hour")
 
 
 def trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips per pickup hour."""
     return stats.trips_by_hour(cleaned_trips(spark, folder))
 
 
 def avg_fare_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded mean fare per pickup hour."""
     return stats.avg_fare_by_hour(cleaned_trips(spark, folder))
 
 
 def avg_fare_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded mean fare per pickup month."""
     return stats.avg_fare_by_month(cleaned_trips(spark, folder))
 
 
 def borough_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips, mean fare and share per pickup borough."""
     return stats.borough_demand(cleaned_trips(spark, folder), taxi_zones(spark, folder))
 
 
 def zone_pair_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest pickup/drop-off zone pairs of each pickup borough."""
     return stats.zone_pair_demand(cleaned_trips(spark, folder), taxi_zones(spark, folder), k=5)
 
 
 def airport_trip_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport pickups and drop-offs against other trips."""
     return stats.airport_trip_stats(cleaned_trips(spark, folder), taxi_zones(spark, folder))
 
 
 def day_hour_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips, mean fare and distance per day of week and hour."""
     return stats.day_hour_stats(cleaned_trips(spark, folder))
 
 
 def weekend_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekend against weekday cleaned trips."""
     return stats.weekend_stats(cleaned_trips(spark, folder))
 
 
@@ -275,26 +325,32 @@ def _month_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-hour statistics with each hour's rank by volume."""
     return hourly.rank_hours(_month_hours(spark, folder)).orderBy("pickup_month", "pickup_hour")
 
 
 def previous_hour_fare(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-hour statistics with the previous present hour's mean fare."""
     return hourly.previous_hour_fare(_month_hours(spark, folder))
 
 
 def next_hour_fare(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-hour statistics with the next present hour's mean fare."""
     return hourly.next_hour_fare(_month_hours(spark, folder))
 
 
 def fare_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-by-hour statistics with the change from the previous present hour."""
     return hourly.fare_change(_month_hours(spark, folder))
 
 
 def month_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """January's hours with rank, neighbouring fares and fare change."""
     return hourly.month_profile(_month_hours(spark, folder), month=1)
 
 
 def busiest_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's busiest hours (ties kept), computed without storing trips."""
     return hourly.busiest_hours(_month_hours(spark, folder))
 
 
@@ -302,18 +358,22 @@ def busiest_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty equal-width bins of cleaned fares, empty bins kept."""
     return distributions.fare_histogram(cleaned_trips(spark, folder), bins=50)
 
 
 def distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty equal-width bins of cleaned distances, empty bins kept."""
     return distributions.distance_histogram(cleaned_trips(spark, folder), bins=50)
 
 
 def sample_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """A one per cent sample of cleaned fares and distances."""
     return distributions.sample_columns(cleaned_trips(spark, folder), fraction=0.01, seed=42)
 
 
 def distance_fare_points(spark: SparkSession, folder: str) -> DataFrame:
+    """A half per cent sample of cleaned (distance, fare) pairs."""
     return distributions.distance_fare_points(cleaned_trips(spark, folder), fraction=0.005, seed=42)
 
 
@@ -321,23 +381,28 @@ def distance_fare_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten model features and the fare of each cleaned trip."""
     return model.model_frame(cleaned_trips(spark, folder))
 
 
 def split_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The model frame with a random 80/20 training flag."""
     return model.split_trips(model.model_frame(cleaned_trips(spark, folder)), (0.8, 0.2), 42)
 
 
 def fit_fare_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Intercept and coefficients of the fare model fitted on all cleaned trips."""
     return model.coefficients(model.fit_fare_model(cleaned_trips(spark, folder)))
 
 
 def predict_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned trip with the fare model's prediction."""
     clean = cleaned_trips(spark, folder)
     return model.predict_fares(model.fit_fare_model(clean), clean)
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """MAE, RMSE and R squared of the fare model on cleaned trips."""
     clean = cleaned_trips(spark, folder)
     if clean.isEmpty():
         return spark.createDataFrame([(None, None, None)], "mae double, rmse double, r2 double")
@@ -345,6 +410,7 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips scored by the fare pipeline after storing and reloading it."""
     out = run_folder(spark, "saved_model")
     clean = cleaned_trips(spark, folder)
     model.save_model(model.fit_fare_pipeline(clean), f"{out}/model")
