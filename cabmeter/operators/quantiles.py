@@ -22,7 +22,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -496,10 +496,6 @@ def approx_quartile_summary(df: DataFrame, columns: list[str] | None = None, rel
     return row.select(F.inline(F.array(*structs)))
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 # SQL statements of the same results, over the plain tables (DuckDB dialect).
 EXACT_QUANTILE_PROFILE_SQL = WITH_VALID + "\nUNION ALL\n".join(
     [
