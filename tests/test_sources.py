@@ -140,3 +140,13 @@ def test_command_line_cleans_and_reports(spark, sf001, scratch):
     assert read_clean(spark, f"{scratch}/run/cleaned").count() > 0
     assert main(["reports", "--cleaned", f"{scratch}/run/cleaned", "--out", f"{scratch}/run"]) == 0
     assert spark.read.parquet(f"{scratch}/run/summaries/trip_summaries").count() > 0
+
+
+def test_quality_report_of_empty_trips(spark):
+    t = dt.datetime(2024, 3, 1)
+    listing = spark.createDataFrame([("/a/yellow_tripdata_2024-01.parquet", 1048576, t)], LISTING)
+    report = {r["metric"]: r["value"] for r in quality.quality_report(frame(spark, []), listing).collect()}
+    assert len(report) == 14
+    assert report["Total rows"] == 0.0 and report["Total columns"] == 19.0
+    assert report["Raw dataset size MB"] == 0.0
+    assert sum(report.values()) == 19.0
