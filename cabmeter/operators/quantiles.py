@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.operators.parallel import spread
-from cabmeter.operators.quality import long_values
 from cabmeter.operators.trip_sql import WITH_RAW, WITH_VALID
 from cabmeter.rules import QUANTILE_COLUMNS, TAIL_PROBABILITIES
 from cabmeter.schema import NUMERIC_COLUMNS, TIMESTAMP_COLUMNS, type_name
@@ -215,26 +214,38 @@ def _profile_expressions(df: DataFrame, columns: list[str]) -> dict[str, Column]
     return out
 
 
-def exact_column_summary(
-    df: DataFrame,
-    columns: list[str],
-    probabilities: tuple[float, ...] = (0.25, 0.5, 0.75),
-    max_bracket_rows: int = 1_000_000,
-) -> dict[str, dict]:
-    """count, mean, sample stddev, min, exact interpolated quantiles and max.
+def _column_stats(df: DataFrame, columns: list[str]) -> dict[str, dict]:
+    """One pass over ``columns``: rows, non-null and missing counts, and for
+    numeric and time columns count, mean, sample stddev, min and max.
 
-    Timestamps are profiled as epoch seconds of their wall-clock time; nulls
-    and NaN are ignored.  Returns {column: {stat: value}}; columns that are
-    not numeric or temporal are absent.
+    Missing means null, or NaN in floating-point columns; the numeric
+    statistics ignore both.  Columns are unpivoted to (k, x, flags) and
+    aggregated by the small integer key k.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
     exprs = _profile_expressions(df, columns)
-    if not exprs:
-        return {}
-    names = list(exprs)
-    summary = (
-        long_values(df, list(exprs.values()))
+    items = []
+    for i, c in enumerate(columns):
+        col = F.col(c)
+        missing = col.isNull()
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            missing = missing | F.isnan(col)
+        items.append(
+            F.struct(
+                F.lit(i).alias("k"),
+                exprs.get(c, F.lit(None).cast("double")).alias("x"),
+                col.isNotNull().alias("present"),
+                missing.alias("missing"),
+            )
+        )
+    rows = (
+        df.select(F.explode(F.array(*items)).alias("v"))
+        .select("v.*")
         .groupBy("k")
         .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if("present").alias("non_null"),
+            F.count_if("missing").alias("missing_count"),
             F.count("x").alias("n"),
             F.avg("x").alias("mean"),
             F.stddev_samp("x").alias("sd"),
@@ -243,26 +254,60 @@ def exact_column_summary(
         )
         .collect()
     )
-    stats = {c: {"count": 0, "mean": None, "stddev": None, "min": None, "max": None} for c in names}
-    for r in summary:
-        stats[names[r["k"]]] = {
-            "count": r["n"], "mean": r["mean"], "stddev": r["sd"], "min": r["min"], "max": r["max"],
-        }
-    ranks: dict[str, list[int]] = {}
-    for c, s in stats.items():
-        if s["count"]:
-            ranks[c] = [r for p in probabilities for r in _interpolation_ranks(s["count"], p)[:2]]
-    values = order_statistics(
-        df, exprs, ranks, {c: s["count"] for c, s in stats.items()}, max_bracket_rows
-    )
+    stats = {
+        c: {"rows": 0, "non_null": 0, "missing": 0, "count": 0, "mean": None, "stddev": None,
+            "min": None, "max": None, "numeric": c in exprs}
+        for c in columns
+    }
+    for r in rows:
+        stats[columns[r["k"]]].update(
+            rows=r["rows"], non_null=r["non_null"], missing=r["missing_count"], count=r["n"],
+            mean=r["mean"], stddev=r["sd"], min=r["min"], max=r["max"],
+        )
+    return stats
+
+
+def _add_quantiles(
+    df: DataFrame,
+    stats: dict[str, dict],
+    probabilities: tuple[float, ...],
+    max_bracket_rows: int,
+) -> None:
+    """Add exact linearly interpolated quantiles (keys = probabilities) to ``stats``."""
+    exprs = _profile_expressions(df, [c for c, s in stats.items() if s["numeric"]])
+    ranks = {
+        c: [r for p in probabilities for r in _interpolation_ranks(stats[c]["count"], p)[:2]]
+        for c in exprs
+        if stats[c]["count"]
+    }
+    values = order_statistics(df, exprs, ranks, {c: stats[c]["count"] for c in exprs}, max_bracket_rows)
     for c, s in stats.items():
         for p in probabilities:
-            if not s["count"]:
+            if not s["numeric"] or not s["count"]:
                 s[p] = None
                 continue
             r_lo, r_hi, w = _interpolation_ranks(s["count"], p)
             a, b = values[(c, r_lo)], values[(c, r_hi)]
             s[p] = a + w * (b - a) if w else a
+
+
+def exact_column_summary(
+    df: DataFrame,
+    columns: list[str],
+    probabilities: tuple[float, ...] = (0.25, 0.5, 0.75),
+    max_bracket_rows: int = 1_000_000,
+) -> dict[str, dict]:
+    """count, mean, sample stddev, min, exact interpolated quantiles and max.
+
+    Timestamps are profiled as epoch seconds of their wall-clock time; nulls
+    and NaN are ignored.  Returns {column: {stat: value}}; columns that are
+    not numeric or temporal are absent.
+    """
+    numeric = list(_profile_expressions(df, columns))
+    if not numeric:
+        return {}
+    stats = _column_stats(df, numeric)
+    _add_quantiles(df, stats, probabilities, max_bracket_rows)
     return stats
 
 
@@ -316,38 +361,29 @@ MONTH_PROFILE_SCHEMA = T.StructType(
 )
 
 
-def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
+def column_profile(df: DataFrame, columns: list[str], max_bracket_rows: int = 1_000_000) -> DataFrame:
     """Column-by-column profile: type, row, non-null and missing counts, and
     (for numeric and time columns) mean, stddev, min, exact quartiles and max.
 
-    Missing means null, or NaN in floating-point columns.
+    Missing means null, or NaN in floating-point columns.  Counts and moments
+    come from one pass; the quartiles from the exact selection.
     """
     spark = df.sparkSession
     types = {f.name: f.dataType for f in df.schema.fields}
-
-    def missing(c: str) -> Column:
-        if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            return F.col(c).isNull() | F.isnan(F.col(c))
-        return F.col(c).isNull()
-
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count(F.col(c)).alias(f"nn{i}") for i, c in enumerate(columns)],
-        *[F.count_if(missing(c)).alias(f"ms{i}") for i, c in enumerate(columns)],
-    ).first()
-    stats = exact_column_summary(df, columns)
+    stats = _column_stats(df, columns)
+    _add_quantiles(df, stats, (0.25, 0.5, 0.75), max_bracket_rows)
     rows = []
     for i, c in enumerate(columns):
-        s = stats.get(c)
-        has = bool(s and s["count"])
+        s = stats[c]
+        has = bool(s["numeric"] and s["count"])
         rows.append(
             (
                 i + 1,
                 c,
                 type_name(types[c]),
-                counts["rows"],
-                counts[f"nn{i}"],
-                counts[f"ms{i}"],
+                s["rows"],
+                s["non_null"],
+                s["missing"],
                 s["mean"] if has else None,
                 s["stddev"] if has else None,
                 s["min"] if has else None,

@@ -129,3 +129,18 @@ def test_narrowed_brackets_give_the_same_answers(spark, sf01):
     a = sorted(exact_quantile_profile(valid).collect(), key=str)
     b = sorted(exact_quantile_profile(valid, max_bracket_rows=200).collect(), key=str)
     assert str(a) == str(b)
+
+
+def test_profile_of_an_empty_month(spark):
+    from cabmeter.operators.quantiles import column_profile
+    from tests.trips import frame, trip
+
+    df = frame(spark, [trip()]).where("1 = 0")
+    rows = column_profile(df, ["VendorID", "store_and_fwd_flag", "trip_distance"]).collect()
+    assert [(r["row_count"], r["non_null_count"], r["missing_count"], r["median"]) for r in rows] == [
+        (0, 0, 0, None)
+    ] * 3
+    one = column_profile(frame(spark, [trip(trip_distance=float("nan"))]), ["trip_distance", "store_and_fwd_flag"])
+    got = {r["column_name"]: r for r in one.collect()}
+    assert got["trip_distance"]["missing_count"] == 1 and got["trip_distance"]["mean"] is None
+    assert got["store_and_fwd_flag"]["non_null_count"] == 1 and got["store_and_fwd_flag"]["q1"] is None
