@@ -4,7 +4,7 @@ from cabmeter.functions.labels import day_type, payment_label
 from cabmeter.functions.rounding import (
     cents,
     exact_mean,
-    exact_rounded_mean,
+    grouped_exact_means,
     rounded_ratio,
 )
 from cabmeter.functions.time import (
@@ -23,7 +23,7 @@ __all__ = [
     "duration_seconds",
     "epoch_seconds",
     "exact_mean",
-    "exact_rounded_mean",
+    "grouped_exact_means",
     "in_range",
     "ntz_literal",
     "payment_label",

@@ -87,7 +87,7 @@ def exact_mean(c, name: str, scale: int = 100) -> _MeanParts:
     return _MeanParts(c, name, scale)
 
 
-def exact_rounded_mean(df, keys, specs, drop_helpers: bool = True):
+def grouped_exact_means(df, keys, specs, drop_helpers: bool = True):
     """Group ``df`` by ``keys`` and compute exact means.
 
     ``specs`` is a list of ``(output_name, column, scale, rounded)``.  Returns

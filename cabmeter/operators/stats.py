@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.labels import day_type, payment_label
-from cabmeter.functions.rounding import exact_mean, exact_rounded_mean
+from cabmeter.functions.rounding import exact_mean, grouped_exact_means
 from cabmeter.operators.trip_sql import WITH_CLEANED, WITH_RAW, exact_mean_sql
 from cabmeter.schema import PICKUP
 
@@ -33,19 +33,19 @@ def trips_by_hour(clean: DataFrame) -> DataFrame:
 
 def avg_fare_by_hour(clean: DataFrame) -> DataFrame:
     """pickup_hour -> unrounded mean fare."""
-    out = exact_rounded_mean(clean, ["pickup_hour"], [("average_fare", "fare_amount", 100, False)])
+    out = grouped_exact_means(clean, ["pickup_hour"], [("average_fare", "fare_amount", 100, False)])
     return out.select("pickup_hour", "average_fare").orderBy("pickup_hour")
 
 
 def avg_fare_by_month(clean: DataFrame) -> DataFrame:
     """pickup_month -> unrounded mean fare."""
-    out = exact_rounded_mean(clean, ["pickup_month"], [("average_fare", "fare_amount", 100, False)])
+    out = grouped_exact_means(clean, ["pickup_month"], [("average_fare", "fare_amount", 100, False)])
     return out.select("pickup_month", "average_fare").orderBy("pickup_month")
 
 
 def hourly_stats(clean: DataFrame) -> DataFrame:
     """pickup_hour -> trip_count, avg_fare (2 places)."""
-    return exact_rounded_mean(clean, ["pickup_hour"], [AVG_FARE]).orderBy("pickup_hour")
+    return grouped_exact_means(clean, ["pickup_hour"], [AVG_FARE]).orderBy("pickup_hour")
 
 
 def payment_stats(clean: DataFrame) -> DataFrame:
@@ -67,26 +67,26 @@ def payment_stats(clean: DataFrame) -> DataFrame:
 
 def monthly_stats(clean: DataFrame) -> DataFrame:
     """pickup_month -> trip_count, avg_fare, avg_distance, avg_duration_min."""
-    return exact_rounded_mean(
+    return grouped_exact_means(
         clean, ["pickup_month"], [AVG_FARE, AVG_DISTANCE, AVG_DURATION]
     ).orderBy("pickup_month")
 
 
 def month_hour_stats(clean: DataFrame) -> DataFrame:
     """(pickup_month, pickup_hour) -> trip_count, unrounded avg_fare; at most 288 rows."""
-    return exact_rounded_mean(clean, ["pickup_month", "pickup_hour"], [AVG_FARE_UNROUNDED])
+    return grouped_exact_means(clean, ["pickup_month", "pickup_hour"], [AVG_FARE_UNROUNDED])
 
 
 def day_hour_stats(clean: DataFrame) -> DataFrame:
     """(pickup_day, pickup_hour) -> trip_count, avg_fare, avg_distance; at most 168 rows."""
-    return exact_rounded_mean(
+    return grouped_exact_means(
         clean, ["pickup_day", "pickup_hour"], [AVG_FARE, AVG_DISTANCE]
     ).orderBy("pickup_day", "pickup_hour")
 
 
 def weekend_stats(clean: DataFrame) -> DataFrame:
     """is_weekend -> trip_count, avg_fare, avg_distance, avg_duration_min."""
-    return exact_rounded_mean(
+    return grouped_exact_means(
         clean, ["is_weekend"], [AVG_FARE, AVG_DISTANCE, AVG_DURATION]
     ).orderBy("is_weekend")
 
@@ -98,7 +98,7 @@ def top_pickup_zones(trips: DataFrame, k: int = 10) -> DataFrame:
     ties at the cut.  Spark plans the ordered limit as a top-k
     (TakeOrderedAndProject) over the aggregated zones, never a full sort.
     """
-    stats = exact_rounded_mean(trips, ["PULocationID"], [AVG_FARE])
+    stats = grouped_exact_means(trips, ["PULocationID"], [AVG_FARE])
     return stats.orderBy(F.desc("trip_count"), F.asc("PULocationID")).limit(k)
 
 
@@ -109,28 +109,28 @@ def raw_top_pickup_zones(raw: DataFrame, k: int = 10) -> DataFrame:
 
 def raw_hourly_stats(raw: DataFrame) -> DataFrame:
     """Dashboard view of raw trips: hour of the wall-clock pickup -> trip_count, avg_fare."""
-    return exact_rounded_mean(
+    return grouped_exact_means(
         raw.withColumn("pickup_hour", F.hour(PICKUP)), ["pickup_hour"], [AVG_FARE]
     ).orderBy("pickup_hour")
 
 
 def raw_monthly_stats(raw: DataFrame) -> DataFrame:
     """Raw trips by calendar month of pickup (any year) -> trip_count, avg_fare, avg_distance."""
-    return exact_rounded_mean(
+    return grouped_exact_means(
         raw.withColumn("pickup_month", F.month(PICKUP)), ["pickup_month"], [AVG_FARE, AVG_DISTANCE]
     ).orderBy("pickup_month")
 
 
 def payment_breakdown(raw: DataFrame) -> DataFrame:
     """payment_label -> trip_count, avg_fare on raw trips, busiest label first."""
-    return exact_rounded_mean(
+    return grouped_exact_means(
         raw.withColumn("payment_label", payment_label()), ["payment_label"], [AVG_FARE]
     ).orderBy(F.desc("trip_count"), F.asc("payment_label"))
 
 
 def day_type_stats(raw: DataFrame) -> DataFrame:
     """Weekend / Weekday raw trips -> trip_count, avg_fare, avg_distance."""
-    return exact_rounded_mean(
+    return grouped_exact_means(
         raw.withColumn("day_type", day_type()), ["day_type"], [AVG_FARE, AVG_DISTANCE]
     ).orderBy("day_type")
 

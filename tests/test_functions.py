@@ -4,7 +4,7 @@ import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
-from cabmeter.functions.rounding import exact_rounded_mean
+from cabmeter.functions.rounding import grouped_exact_means
 from cabmeter.functions.time import duration_minutes, utc_wall_clock
 
 
@@ -18,7 +18,7 @@ def test_exact_means_match_decimal_arithmetic(spark):
     df = spark.createDataFrame(rows, "g int, v double")
     got = {
         r["g"]: (r["m"], r["u"])
-        for r in exact_rounded_mean(df, ["g"], [("m", "v", 100, True), ("u", "v", 100, False)]).collect()
+        for r in grouped_exact_means(df, ["g"], [("m", "v", 100, True), ("u", "v", 100, False)]).collect()
     }
     groups = {}
     for g, v in rows:
@@ -52,6 +52,6 @@ def test_instants_read_as_utc_wall_clock_in_any_session_zone(spark):
 
 def test_cents_ignore_nan_and_null(spark):
     df = spark.createDataFrame([(1, 1.0), (1, None), (2, float("nan")), (2, 2.0)], "g int, v double")
-    out = {r["g"]: r["m"] for r in exact_rounded_mean(df, ["g"], [("m", "v", 100, True)]).collect()}
+    out = {r["g"]: r["m"] for r in grouped_exact_means(df, ["g"], [("m", "v", 100, True)]).collect()}
     assert out[1] == 1.0
     assert out[2] != out[2]
