@@ -314,6 +314,30 @@ def summary(summaries: DataFrame, name: str) -> DataFrame:
         F.round("__max_fare", 2).alias("max_fare"),
     ).orderBy(*keys)
 
+
+def rate_code_stats(clean: DataFrame) -> DataFrame:
+    """RatecodeID -> trip_count, avg_fare, min_fare, max_fare, avg_distance.
+
+    Flat-rate codes should show a near-constant fare whatever the distance;
+    one hash aggregate with map-side combine.
+    """
+    fare = exact_mean("fare_amount", "avg_fare", 100)
+    dist = exact_mean("trip_distance", "avg_distance", 100)
+    return (
+        clean.groupBy("RatecodeID")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            *fare.aggs,
+            *dist.aggs,
+            F.round(F.min("fare_amount"), 2).alias("min_fare"),
+            F.round(F.max("fare_amount"), 2).alias("max_fare"),
+        )
+        .withColumn("avg_fare", fare.rounded())
+        .withColumn("avg_distance", dist.rounded())
+        .select("RatecodeID", "trip_count", "avg_fare", "min_fare", "max_fare", "avg_distance")
+        .orderBy("RatecodeID")
+    )
+
 # SQL statements of the same results, over the plain tables (DuckDB dialect).
 
 _FARE = exact_mean_sql("fare_amount")
@@ -416,3 +440,8 @@ AIRPORT_TRIP_STATS_SQL = WITH_CLEANED + (
     "FROM cleaned_trips c LEFT JOIN a p ON CAST(c.PULocationID AS BIGINT) = p.id "
     "LEFT JOIN a d ON CAST(c.DOLocationID AS BIGINT) = d.id GROUP BY 1, 2 ORDER BY 1, 2"
 )
+RATE_CODE_STATS_SQL = WITH_CLEANED + (
+    f"SELECT RatecodeID, CAST(count(*) AS BIGINT) AS trip_count, {_FARE} AS avg_fare, "
+    "round(min(fare_amount), 2) AS min_fare, round(max(fare_amount), 2) AS max_fare, "
+    f"{_DIST} AS avg_distance FROM cleaned_trips GROUP BY RatecodeID ORDER BY RatecodeID"
+)

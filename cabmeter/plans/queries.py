@@ -307,6 +307,11 @@ def airport_trip_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.airport_trip_stats(cleaned_trips(spark, folder), taxi_zones(spark, folder))
 
 
+def rate_code_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips and fare statistics per rate code."""
+    return stats.rate_code_stats(cleaned_trips(spark, folder))
+
+
 def day_hour_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned trips, mean fare and distance per day of week and hour."""
     return stats.day_hour_stats(cleaned_trips(spark, folder))
