@@ -22,8 +22,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Both trip tables in the declared raw schema, older rows converted."""
-    return read_trip_files(spark, [table_path(folder, t) for t in TRIP_TABLES])
+    """Both trip tables in the declared raw schema, older rows converted.
+
+    A folder holding only one of the two exports reads that one; a folder
+    holding neither raises :class:`cabmeter.sources.NoTripFiles`.
+    """
+    return read_trip_files(spark, [table_path(folder, t) for t in TRIP_TABLES], skip_missing=True)
 
 
 def cleaned_trips(spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

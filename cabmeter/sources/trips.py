@@ -76,23 +76,28 @@ def conform_raw(df: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     )
 
 
-def read_trip_files(spark: SparkSession, paths, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+def read_trip_files(
+    spark: SparkSession, paths, schema: T.StructType = RAW_SCHEMA, skip_missing: bool = False
+) -> DataFrame:
     """Read several trip Parquet files (or folders) as one table in the declared schema.
 
     Paths with the same footer schema are scanned together; each group is
     conformed separately and the groups are unioned by name.  Raises
-    :class:`NoTripFiles` when ``paths`` is empty.
+    :class:`NoTripFiles` when ``paths`` is empty, when a path cannot be read
+    (unless ``skip_missing``), or when no path is left to read.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    if not paths:
-        raise NoTripFiles("no trip files to read")
     groups: "OrderedDict[str, list[str]]" = OrderedDict()
     for path in paths:
         try:
             file_schema = spark.read.parquet(path).schema
         except AnalysisException as exc:
+            if skip_missing:
+                continue
             raise NoTripFiles(f"cannot read trip files at {path}: {exc}") from exc
         groups.setdefault(file_schema.json(), []).append(path)
+    if not groups:
+        raise NoTripFiles(f"no trip files to read in {paths}")
     frames = [conform_raw(spark.read.parquet(*group), schema) for group in groups.values()]
     out = frames[0]
     for frame in frames[1:]:

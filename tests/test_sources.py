@@ -150,3 +150,12 @@ def test_quality_report_of_empty_trips(spark):
     assert report["Total rows"] == 0.0 and report["Total columns"] == 19.0
     assert report["Raw dataset size MB"] == 0.0
     assert sum(report.values()) == 19.0
+
+
+def test_tables_folder_with_one_export(spark, scratch):
+    from cabmeter.plans.tables import raw_trips
+
+    frame(spark, [trip(), trip()]).write.parquet(f"{scratch}/only/trip_records.parquet")
+    assert raw_trips(spark, f"{scratch}/only").count() == 2
+    with pytest.raises(NoTripFiles):
+        raw_trips(spark, f"{scratch}/nothing-here")
