@@ -34,6 +34,7 @@ from cabmeter.schema import (
     PICKUP,
     RAW_COLUMNS,
     RAW_DATA_COLUMNS,
+    RAW_SCHEMA,
     type_name,
 )
 
@@ -385,12 +386,7 @@ def threshold_counts(valid: DataFrame, thresholds=None) -> DataFrame:
 # SQL statements of the same results, over the plain tables (DuckDB dialect).
 _RAW_COLS = [c.strip() for c in RAW_COLUMN_LIST.split(",")]
 _NUMERIC = list(NUMERIC_COLUMNS)
-_TYPES = {
-    "VendorID": "int", "tpep_pickup_datetime": "timestamp_ntz", "tpep_dropoff_datetime": "timestamp_ntz",
-    "passenger_count": "bigint", "trip_distance": "double", "RatecodeID": "bigint",
-    "store_and_fwd_flag": "string", "PULocationID": "int", "DOLocationID": "int",
-    "payment_type": "bigint", "source_file": "string",
-}
+_TYPES = {f.name: type_name(f.dataType) for f in RAW_SCHEMA.fields}
 
 
 def _long_sql(parts: list[str]) -> str:
@@ -402,7 +398,7 @@ TABLE_SHAPE_SQL = WITH_RAW + "SELECT CAST(count(*) AS BIGINT) AS row_count, CAST
 COLUMN_CATALOG_SQL = WITH_RAW + _long_sql(
     [
         f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, "
-        f"'{_TYPES.get(c, 'double')}' AS data_type, CAST(count({c}) AS BIGINT) AS non_null_count FROM raw_trips"
+        f"'{_TYPES[c]}' AS data_type, CAST(count({c}) AS BIGINT) AS non_null_count FROM raw_trips"
         for i, c in enumerate(_RAW_COLS)
     ]
 )
@@ -417,7 +413,7 @@ NULL_COUNTS_SQL = WITH_RAW + _long_sql(
 MISSING_COUNTS_SQL = WITH_RAW + _long_sql(
     [
         f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
-        + (f" OR isnan({c})" if _TYPES.get(c, "double") == "double" else "")
+        + (f" OR isnan({c})" if _TYPES[c] == "double" else "")
         + ") AS BIGINT) AS missing_count FROM raw_trips"
         for c in _RAW_COLS
     ]

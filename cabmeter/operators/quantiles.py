@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from cabmeter.operators.parallel import spread
 from cabmeter.operators.trip_sql import WITH_RAW, WITH_VALID
 from cabmeter.rules import QUANTILE_COLUMNS, TAIL_PROBABILITIES
-from cabmeter.schema import NUMERIC_COLUMNS, TIMESTAMP_COLUMNS, type_name
+from cabmeter.schema import NUMERIC_COLUMNS, RAW_SCHEMA, TIMESTAMP_COLUMNS, type_name
 
 
 @dataclass
@@ -560,14 +560,7 @@ QUARTILE_SUMMARY_SQL = WITH_RAW + "\nUNION ALL\n".join(
     ]
 )
 
-_RAW_TYPES = {
-    "VendorID": "int", "tpep_pickup_datetime": "timestamp_ntz", "tpep_dropoff_datetime": "timestamp_ntz",
-    "passenger_count": "bigint", "trip_distance": "double", "RatecodeID": "bigint",
-    "store_and_fwd_flag": "string", "PULocationID": "int", "DOLocationID": "int", "payment_type": "bigint",
-    "fare_amount": "double", "extra": "double", "mta_tax": "double", "tip_amount": "double",
-    "tolls_amount": "double", "improvement_surcharge": "double", "total_amount": "double",
-    "congestion_surcharge": "double", "Airport_fee": "double",
-}
+_RAW_TYPES = {f.name: type_name(f.dataType) for f in RAW_SCHEMA.fields if f.name != "source_file"}
 
 
 def _profile_sql(c: str, i: int) -> str:
