@@ -79,3 +79,26 @@ def test_landing_loads_each_name_once(spark, scratch):
     counts = spark.read.parquet(tables.batch_counts).where("stage = 'overall'")
     assert sum(r["rows_in"] for r in counts.collect()) == 5
     assert sum(r["rows_removed"] for r in counts.collect()) == 1
+
+
+def test_replayed_batch_adds_nothing(spark, scratch):
+    from cabmeter.rules import DEFAULT_RULES
+    from cabmeter.streaming.landing import _BatchLander
+
+    path = f"{scratch}/in/yellow_tripdata_2024-01.parquet"
+    _write_file(spark, [_trip(3, 10.0), _trip(4, 11.0)], NEW, path, dt.datetime(2024, 2, 1))
+    tables = LandingTables(
+        landed=f"{scratch}/landed", ledger=f"{scratch}/ledger", checkpoint=f"{scratch}/cp",
+        cleaned=f"{scratch}/cleaned", batch_counts=f"{scratch}/counts",
+    )
+    batch = spark.createDataFrame([(path, dt.datetime(2024, 2, 1))], "path string, modificationTime timestamp")
+    lander = _BatchLander(tables, DEFAULT_RULES)
+    lander(batch, 0)
+    # Spark re-runs an uncommitted batch with the same id after a failure.
+    lander(batch, 0)
+    assert read_landed(spark, tables.landed).count() == 2
+    assert read_landed(spark, tables.cleaned, cleaned=True).count() == 2
+    assert spark.read.parquet(tables.ledger).count() == 1
+    # The same name in a later batch is skipped.
+    lander(batch, 1)
+    assert read_landed(spark, tables.landed).count() == 2
