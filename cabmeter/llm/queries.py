@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm import huffman, mixing, near_duplicates, packing, quality
+from cabmeter.llm import huffman, mixing, near_duplicates, packing, personal_data, perspectives, quality
 from cabmeter.llm.tokens import tokenizer_data
 from cabmeter.plans.tables import table_path
 from cabmeter.plans.workspace import run_folder
@@ -57,3 +57,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-identical documents that each document belongs to."""
     groups = near_duplicates.near_duplicates(documents(spark, folder))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and digests of the personal data in each document."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("bigint")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as chat training text, once for each participant."""
+    return perspectives.rotate_perspectives(spark.read.parquet(table_path(folder, "conversations")))
