@@ -14,6 +14,7 @@ do a part's blocks by ``start``, the number of ids before them in their part.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -171,10 +172,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     ids.mapInArrow(packed, _BITS_DDL).write.partitionBy("part").parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """Decode a written corpus: doc_id, start, n_tokens, ids (32-bit, little-endian).
 
-    ``start`` is the number of ids of all documents before it.
+    ``start`` is the number of ids of all documents before it.  With
+    ``checksums``, ids_crc32 takes the place of ids.
     """
     book = np.array(spark.read.schema("id int, length int").parquet(f"{path}/codebook").collect(), np.int64).reshape(-1, 2)
     code = Code(book[:, 0], book[:, 1])
@@ -183,7 +185,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each part, that is for each task that wrote.
     parts = sorted(blocks.select("part", ends.alias("n")).groupBy("part").agg(F.max("n")).collect())
     before = dict(zip([p for p, _ in parts], np.cumsum([0, *[n for _, n in parts]]).tolist()))
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64()) if checksums else ("ids", pa.binary())])
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,6 +195,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 end = np.cumsum(n)
                 data = code.decode(int(end[-1]), np.frombuffer(offsets, np.uint32), bits).astype("<u4").tobytes()
                 ids = [data[4 * (e - k) : 4 * e] for e, k in zip(end.tolist(), counts)]
-                yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(end - n + before[part] + start), pa.array(n), pa.array(ids, pa.binary())], schema=schema)
+                last = list(map(zlib.crc32, ids)) if checksums else ids
+                yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(end - n + before[part] + start), pa.array(n), pa.array(last, schema.types[3])], schema=schema)
 
-    return blocks.mapInArrow(unpacked, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return blocks.mapInArrow(unpacked, f"doc_id bigint, start bigint, n_tokens bigint, {'ids_crc32 bigint' if checksums else 'ids binary'}")

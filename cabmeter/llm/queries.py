@@ -7,8 +7,6 @@ returns one row for each document, piece or neighbour.
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +35,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as compressed token ids and check what the files give back."""
     path = run_folder(spark, "token-files")
     huffman.write_token_files(documents(spark, folder), path, tokenizer_data(), end_id=2)
-
-    @F.udf("bigint")
-    def crc32(ids):
-        return zlib.crc32(ids)
-
-    return huffman.read_token_files(spark, path).select("doc_id", "start", "n_tokens", crc32("ids").alias("ids_crc32"))
+    return huffman.read_token_files(spark, path, checksums=True)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
