@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm import huffman, mixing, near_duplicates, packing, personal_data, perspectives, quality
+from cabmeter.llm import context_mixing, graph_search, huffman, mixing, near_duplicates, packing, personal_data, perspectives, quality
 from cabmeter.llm.tokens import tokenizer_data
 from cabmeter.plans.tables import table_path
 from cabmeter.plans.workspace import run_folder
@@ -64,3 +64,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as chat training text, once for each participant."""
     return perspectives.rotate_perspectives(spark.read.parquet(table_path(folder, "conversations")))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from nine tenths of them."""
+    held_out = "crc32(cast(cast(doc_id AS string) AS binary)) % 10 = 0"
+    return context_mixing.score_texts(documents(spark, folder), held_out)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    return graph_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
