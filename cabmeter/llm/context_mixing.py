@@ -137,6 +137,15 @@ class SpellingModel:
         return np.add.reduceat(logs, np.cumsum(parts) - parts)
 
 
+def _planes(x: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on, which compresses well."""
+    return x.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 class _Numbered(dict):
     """Numbers new keys in the order in which they are first asked for."""
 
@@ -201,7 +210,7 @@ def _blocks(centres: np.ndarray):
                     place[present] = np.arange(len(present))
                     training = [tokens[j] for j in own if not held_out[j]]
                     counts = np.bincount(np.concatenate(training), minlength=len(words))[present] if training else np.zeros(len(present), np.int64)
-                    row = (nth, int(k), list(ids[own]), held_out[own], [len(tokens[j]) for j in own], place[together].tobytes(), list(words[present]), counts)
+                    row = (nth, int(k), list(ids[own]), held_out[own], [len(tokens[j]) for j in own], _planes(place[together]), list(words[present]), counts)
                     yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _BLOCK)], schema=_BLOCK)
                     nth += 1
 
@@ -243,8 +252,10 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     # 2 * ORDERS * SLOTS rows at most.
     cells = single.mapInArrow(_summed, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    some = single.orderBy(F.xxhash64("word")).limit(FITTED_WORDS).toArrow()["word"].to_pylist()
-    model = SpellingModel.fit(counts, [bytes(w) for w in some])
+    chosen = F.pmod(F.xxhash64("word"), F.lit(max(1, once))) < FITTED_WORDS
+    some = sorted(bytes(r[0]) for r in single.where(chosen).collect())
+    np.random.default_rng(0).shuffle(some)
+    model = SpellingModel.fit(counts, some)
     # As many tokens are new as were seen once.
     new = min(max(once, 1) / max(n, 2), 0.5)
 
@@ -272,7 +283,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
                 count, logs = np.empty(len(number), np.int64), np.empty(len(number))
                 count[number] = c
                 logs[number] = np.where(c > 0, np.log10(np.maximum(share, 1e-300)) + np.log10(1 - new), spelling + np.log10(new))
-                tokens = np.frombuffer(batch.column(3)[i].as_py(), np.uint32)
+                tokens = _from_planes(batch.column(3)[i].as_py())
                 size = sizes.to_numpy().astype(np.int64)
                 start = np.cumsum(size) - size
                 base = np.log10(count + add) - floor
