@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators import hourly, model, quality, stats
 from cabmeter.operators.cleaning import clean_trips, cleaning_funnel
+from cabmeter.operators.reviews import rejected_trips
 from cabmeter.rules import DEFAULT_RULES, CleaningRules
 from cabmeter.sources.reports import write_report_table, write_report_text
 from cabmeter.sources.trips import read_clean, write_clean
@@ -54,6 +55,12 @@ def run_clean_trips(
     return CleaningResult(read_clean(spark, cleaned_uri), funnel)
 
 
+def run_rejected_trips(raw: DataFrame, uri: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Store the trips that cleaning removes, replacing any earlier version, and read them back."""
+    rejected_trips(raw, rules).write.mode("overwrite").parquet(uri)
+    return raw.sparkSession.read.parquet(uri)
+
+
 def run_raw_quality_report(
     raw: DataFrame,
     listing: DataFrame,

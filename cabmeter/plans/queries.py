@@ -18,6 +18,7 @@ from cabmeter.operators import (
     model,
     quality,
     quantiles,
+    reviews,
     stats,
 )
 from cabmeter.plans import jobs
@@ -322,6 +323,30 @@ def weekend_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.weekend_stats(cleaned_trips(spark, folder))
 
 
+# Reviews ---------------------------------------------------------------------
+
+
+def fare_component_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips per month whose total is not the sum of their charges."""
+    return reviews.fare_component_audit(raw_trips(spark, folder))
+
+
+def zone_hour_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that start and end in each zone by hour of day."""
+    return reviews.zone_hour_balance(cleaned_trips(spark, folder), taxi_zones(spark, folder))
+
+
+def unusual_demand_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each borough's trips per day against the same weekday around it."""
+    return reviews.unusual_demand_days(cleaned_trips(spark, folder), taxi_zones(spark, folder))
+
+
+def rejected_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw trips that cleaning removes, with the rules they break."""
+    out = f"{run_folder(spark, 'rejected_trips')}/rejected"
+    return jobs.run_rejected_trips(raw_trips(spark, folder), out)
+
+
 # Month-by-hour windows -----------------------------------------------------
 
 
