@@ -8,11 +8,15 @@ empty.  Two sketches agree in a coordinate as often as the sets overlap.
 1. Equal sets are one class from the start; its smallest document stands for it.
 2. Documents that agree in a whole band of coordinates meet.  There, each is
    compared with the few leaders so far, by its sketch, and joins those that
-   might be similar or leads itself.  What is joined forms a neighbourhood.
+   might be similar or leads itself.  Large bands are cut into parts, whose
+   leaders meet once more.  What is joined forms a neighbourhood.
 3. Within a neighbourhood the full sets are compared, all with all, through an
-   index of their shingles.  Large neighbourhoods are cut into blocks, and each
-   pair of blocks is compared.
-4. Confirmed links are joined to components.
+   index of their shingles.  Large neighbourhoods are cut into blocks with a few
+   documents in common, which join what is similar across blocks.
+4. What is then still outside the largest component of its neighbourhood is
+   compared with every block.  So a large group of near copies takes work in
+   proportion to its size, and no link between components is missed.
+5. Confirmed links are joined to components.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.llm.components import connected_components
@@ -32,7 +36,9 @@ from cabmeter.llm.words import mix, shingles, words_of
 ROWS, BANDS = 4, 24  # misses a pair of similarity 0.8 with probability 3e-6
 SIZE = ROWS * BANDS
 MAYBE = 0.4  # share of equal coordinates from which two documents may be neighbours
-BLOCK = 4000  # documents
+NEARER = 0.7  # the same within a part of a large band, so that leaders of parts still agree
+BLOCK = 1000  # documents
+COMMON = 16  # documents, about, that all blocks of a neighbourhood share
 
 _ROUNDS = mix(np.arange(1, 2 * SIZE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BAND = mix(np.arange(1, SIZE + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
@@ -105,9 +111,9 @@ def by_key(df: DataFrame, key: str, function: Callable[[list[tuple]], Iterator[t
 def _neighbours(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Join each document of a bucket to the leaders it may be similar to."""
     leaders, ids = np.empty((4, SIZE), np.uint8), []
-    for _, doc_id, own in rows:
+    for _, doc_id, own, is_part in rows:
         own = np.frombuffer(own, np.uint8)
-        near = np.flatnonzero((leaders[: len(ids)] == own).mean(axis=1) >= MAYBE) if ids else ()
+        near = np.flatnonzero((leaders[: len(ids)] == own).mean(axis=1) >= (NEARER if is_part else MAYBE)) if ids else ()
         if len(near):
             for i in near:
                 yield doc_id, ids[i]
@@ -116,11 +122,15 @@ def _neighbours(rows: Iterator[tuple]) -> Iterator[tuple]:
             leaders = np.concatenate([leaders, np.empty_like(leaders)])
         leaders[len(ids)] = own
         ids.append(doc_id)
+        if is_part:
+            yield doc_id, doc_id
 
 
-def similar_links(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+def similar_links(ids: list[int], sets: list[np.ndarray], percent: int, known: list[int] | None = None) -> Iterator[tuple[int, int]]:
     """Links that join what is similar among ``sets``, comparing full sets.
 
+    ``known`` holds the component that each set already belongs to.
+
     A set is compared with all others at once, by counting through an index of
     shingles.  Sets that already belong to the largest component can wait: a
     link to them shows when the other set is compared.
@@ -132,7 +142,8 @@ def similar_links(ids: list[int], sets: list[np.ndarray], percent: int) -> Itera
     order = np.argsort(item, kind="stable")
     holders, first = holder[order], np.concatenate([[0], np.cumsum(np.bincount(item))])
     items = np.split(item, np.cumsum(size)[:-1])
-    group, done = np.arange(n), np.zeros(n, bool)
+    group = np.arange(n) if known is None else np.unique(known, return_inverse=True)[1]
+    done = np.zeros(n, bool)
     while True:
         largest = np.bincount(group).argmax()
         rest = np.flatnonzero(~done & (group != largest)) if done.any() else np.array([int(size.argmax())])
@@ -149,6 +160,42 @@ def similar_links(ids: list[int], sets: list[np.ndarray], percent: int) -> Itera
                     group[group == y] = group[x]
 
 
+def _confirmed_links(areas: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join all similar documents of each area (doc_id, area)."""
+
+    def similar(rows: Iterator[tuple]) -> Iterator[tuple]:
+        known, sets = {}, {}
+        for _, doc_id, component, text in rows:
+            known[doc_id], sets[doc_id] = component, shingles(words_of(text), width)
+        return similar_links(list(sets), list(sets.values()), percent, list(known.values()))
+
+    def compare(rows: DataFrame) -> DataFrame:
+        return by_key(rows.join(source, "doc_id").select("key", "doc_id", "known", "text"), "key", similar)
+
+    n = F.count("*")
+    sizes = stored(areas.groupBy("area").agg(n.alias("n"), F.ceil(n / BLOCK).cast("int").alias("blocks")), "area-sizes")
+    areas = areas.join(sizes, "area").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    up_to = lambda column: F.sequence(F.lit(0), F.col(column) - 1)
+    common = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < COMMON
+    blocks = F.explode(F.when(common, up_to("blocks")).otherwise(F.array("block")))
+    within = areas.select("area", "doc_id", F.col("doc_id").alias("known"), blocks.alias("block"))
+    joined = connected_components(compare(within.withColumn("key", F.xxhash64("area", "block"))))
+
+    # Documents outside their area's largest component meet every block.
+    large = areas.where("blocks > 1").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = stored(large.select("area", "doc_id", "blocks", "block", F.coalesce("component", "doc_id").alias("known")), "large-areas")
+    largest = large.groupBy("area", "known").count().groupBy("area").agg(F.max_by("known", F.struct("count", "known")).alias("largest"))
+    large = stored(large.join(largest, "area").withColumn("apart", F.col("known") != F.col("largest")), "apart")
+    parts = large.where("apart").groupBy("area").agg(F.ceil(n / BLOCK).cast("int").alias("parts"))
+    large = large.join(parts, "area").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts")).cast("int"))
+    key = lambda part, block: F.xxhash64("area", part, block)
+    asked = F.transform(up_to("parts"), lambda part: key(part, F.col("block")))
+    asking = F.transform(up_to("blocks"), lambda block: key(F.col("part"), block))
+    keys = F.explode(F.when(F.col("apart"), F.array_union(asked, asking)).otherwise(asked))
+    across = compare(large.select("doc_id", "known", keys.alias("key")))
+    return across.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Component of every document under links of at least ``percent`` % similarity.
 
@@ -165,25 +212,22 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80, id_col:
     firsts = some.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     keys = firsts.select(F.explode("bands").alias("key"), "doc_id")
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
-    members = stored(keys.join(shared, "key", "left_semi"), "members")
-    buckets = members.join(firsts.select("doc_id", "sketch"), "doc_id").select("key", "doc_id", "sketch")
-    near = connected_components(by_key(buckets, "key", _neighbours))
+    n_blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), n_blocks.alias("parts")).where("low < high")
+    members = stored(keys.join(shared.select("key", "parts"), "key"), "members")
+
+    def meet(rows: DataFrame, key: Column, is_part: Column) -> DataFrame:
+        rows = rows.join(firsts.select("doc_id", "sketch"), "doc_id")
+        return by_key(rows.select(key.alias("key"), "doc_id", "sketch", is_part.alias("is_part")), "key", _neighbours)
+
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    near = stored(meet(members, F.xxhash64("key", part), F.col("parts") > 1), "near")
+    leaders = near.where("a = b").select(F.col("a").alias("doc_id")).distinct()
+    again = meet(members.where("parts > 1").join(leaders, "doc_id", "left_semi"), F.col("key"), F.lit(False))
+    near = connected_components(near.unionByName(again))
 
     areas = stored(near.select(F.col("node").alias("doc_id"), F.col("component").alias("area")).unionByName(near.select(F.col("component").alias("doc_id"), F.col("component").alias("area")).distinct()), "areas")
-    n_blocks = F.ceil(F.count("*") / BLOCK).cast("int")
-    areas = areas.join(stored(areas.groupBy("area").agg(n_blocks.alias("blocks")), "area-sizes"), "area")
-    # A document of block k takes part in the pairs of k with every block.
-    block, last = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("blocks") - 1
-    pairs = F.transform(F.sequence(F.lit(0), last), lambda other: F.xxhash64("area", F.least(block, other), F.greatest(block, other)))
-    areas = areas.select("doc_id", F.explode(pairs).alias("pair"))
-
-    def confirmed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        sets = {doc_id: shingles(words_of(text), width) for _, doc_id, text in rows}
-        return similar_links(list(sets), list(sets.values()), percent)
-
-    links = by_key(areas.join(source, "doc_id").select("pair", "doc_id", "text"), "pair", confirmed)
-    joined = connected_components(links)
+    joined = connected_components(_confirmed_links(areas, source, width, percent))
 
     classes = classes.join(joined.withColumnRenamed("node", "first"), "first", "left")
     classes = stored(classes.select("set_a", "set_b", F.coalesce("component", "first").alias("component_id")), "classes")

@@ -222,6 +222,35 @@ def test_near_duplicate_groups_match_all_pairs(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_large_groups_of_near_copies_are_joined_across_blocks(spark, monkeypatch):
+    """A chain, a cluster and pairs, in blocks much smaller than they are."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 15)
+    monkeypatch.setattr(near_duplicates, "COMMON", 2)
+    rng = random.Random(5)
+    long = [f"{w}{i}" for i, w in enumerate(words(rng, 700).split())]
+    texts = [long[i * 6 : i * 6 + 100] for i in range(100)]  # each is like its neighbours only
+    template = words(rng, 120).split()
+    for _ in range(120):
+        copy = list(template)
+        copy[rng.randrange(120)] = f"w{rng.random()}"
+        texts.append(copy)
+    for _ in range(30):  # half of the template, so near it, but only like each other
+        other = template[:70] + words(rng, 50).split()
+        texts += [other, [*other[:-1], "end"]]
+    order = list(range(len(texts)))
+    rng.shuffle(order)
+    sets = [{tuple(t[i : i + 4]) for i in range(len(t) - 3)} for t in (texts[i] for i in order)]
+    want = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if want[i] != want[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    rows = [(i, " ".join(texts[t])) for i, t in enumerate(order)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(want))
+
+
 def test_text_scores_count_and_predict(docs, empty):
     rows = {r.doc_id: r for r in context_mixing.score_texts(docs, "doc_id % 10 = 0").collect()}
     texts = {i: [*words_of(t), b""] for i, t, *_ in corpus()}
