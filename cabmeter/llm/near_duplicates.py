@@ -109,17 +109,25 @@ def by_key(df: DataFrame, key: str, function: Callable[[list[tuple]], Iterator[t
 
 
 def _neighbours(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Join each document of a bucket to the leaders it may be similar to."""
-    leaders, ids = np.empty((4, SIZE), np.uint8), []
+    """Join each document of a bucket to the leaders it may be similar to.
+
+    Of leaders that earlier documents joined, one link is enough, so there are
+    no more links than documents and leaders.
+    """
+    leaders, ids, group = np.empty((4, SIZE), np.uint8), [], np.arange(4)
     for _, doc_id, own, is_part in rows:
         own = np.frombuffer(own, np.uint8)
         near = np.flatnonzero((leaders[: len(ids)] == own).mean(axis=1) >= (NEARER if is_part else MAYBE)) if ids else ()
         if len(near):
-            for i in near:
+            groups, first = np.unique(group[near], return_index=True)
+            for i in near[first]:
                 yield doc_id, ids[i]
+            if len(groups) > 1:
+                group[np.isin(group, groups)] = groups[0]
             continue
         if len(ids) == len(leaders):
             leaders = np.concatenate([leaders, np.empty_like(leaders)])
+            group = np.concatenate([group, np.arange(len(group), len(leaders))])
         leaders[len(ids)] = own
         ids.append(doc_id)
         if is_part:
