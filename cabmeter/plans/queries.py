@@ -16,6 +16,7 @@ from cabmeter.operators import (
     distributions,
     hourly,
     model,
+    pricing,
     quality,
     quantiles,
     reviews,
@@ -341,6 +342,16 @@ def unusual_demand_days(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.unusual_demand_days(cleaned_trips(spark, folder), taxi_zones(spark, folder))
 
 
+def upfront_fare_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical fare and its usual range for every pair of zones, to quote before boarding."""
+    return pricing.upfront_fare_quotes(cleaned_trips(spark, folder), taxi_zones(spark, folder))
+
+
+def metering_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips whose fare is far from what the fare model expects."""
+    return pricing.metering_anomalies(cleaned_trips(spark, folder))
+
+
 def rejected_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw trips that cleaning removes, with the rules they break."""
     out = f"{run_folder(spark, 'rejected_trips')}/rejected"
