@@ -166,6 +166,30 @@ def run_fare_model(
     return report
 
 
+def run_fare_model_comparison(clean: DataFrame, out_uri: str, seed: int = 42, weights=(0.8, 0.2)) -> DataFrame:
+    """Fit the linear model and boosted trees on the same rows and score the same held-out rows.
+
+    Returns the held-out rows with both predictions.  The split, the scored
+    rows and each model's errors (``metrics``) are stored under ``out_uri``.
+    """
+    spark = clean.sparkSession
+    model.split_trips(model.model_frame(clean), weights, seed).write.parquet(f"{out_uri}/split")
+    frame = spark.read.parquet(f"{out_uri}/split")
+    train = frame.where("is_train").drop("is_train")
+    scored = model.assemble_features(frame.where("not is_train").drop("is_train"))
+    fitted = {"linear": model.fit_fare_model(train), "ensemble": model.fit_fare_trees(train)}
+    for name, fit in fitted.items():
+        scored = fit.transform(scored).withColumnRenamed(model.PREDICTION, f"{name}_prediction")
+    scored.drop(model.FEATURES_VECTOR).write.parquet(f"{out_uri}/predictions")
+    predictions = spark.read.parquet(f"{out_uri}/predictions")
+    errors = [
+        model.regression_metrics(predictions.withColumnRenamed(f"{name}_prediction", model.PREDICTION)).select(F.lit(name).alias("model"), "*")
+        for name in fitted
+    ]
+    write_report_table(errors[0].unionByName(errors[1]), f"{out_uri}/metrics")
+    return predictions
+
+
 @dataclass
 class StoredModelResult:
     predictions: DataFrame

@@ -352,6 +352,11 @@ def metering_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.metering_anomalies(cleaned_trips(spark, folder))
 
 
+def landed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip file's listed copies beside its on-time, late, misdated and repeated rows."""
+    return reviews.landed_file_audit(raw_trips(spark, folder), trip_listing(spark, folder))
+
+
 def rejected_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw trips that cleaning removes, with the rules they break."""
     out = f"{run_folder(spark, 'rejected_trips')}/rejected"
@@ -450,6 +455,11 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return model.regression_metrics(model.predict_fares(model.fit_fare_model(clean), clean))
 
 
+def ensemble_fare_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out trips with the fares that the linear model and boosted trees predict."""
+    return jobs.run_fare_model_comparison(cleaned_trips(spark, folder), run_folder(spark, "fare_model_comparison"))
+
+
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned trips scored by the fare pipeline after storing and reloading it."""
     out = run_folder(spark, "saved_model")
