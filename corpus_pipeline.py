@@ -23,17 +23,26 @@ from cabmeter.llm.tokens import tokenizer_data
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality model does not reject."""
+    """Documents that the quality model does not reject.
+
+    Rows that share an id, or have none, go only if all of them are rejected.
+    """
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    rejected = score_quality(docs, labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = score_quality(docs, labels).groupBy(F.col("doc_id").alias("id")).agg(F.max("predicted").alias("good")).where("good = 0")
+    return docs.alias("d").join(rejected.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.id")), "left_anti")
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The smallest document of each near-duplicate group; one row where an id repeats."""
+    """The smallest document of each near-duplicate group.
+
+    Where rows share an id, or have none, each of their different texts stays once.
+    """
     groups = stored(near_duplicates(docs), "duplicate-groups")
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns).alias("d")
+    unclear = groups.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 or id is null").alias("u")
+    same = F.col("d.doc_id").eqNullSafe(F.col("u.id"))
+    return kept.join(unclear, same, "left_anti").unionByName(kept.join(unclear, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +51,15 @@ def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
-    return docs.join(taken, "doc_id").select(docs.columns)
+    """Each document as often as the mix of sources takes it.
+
+    Rows of a source that share an id, or have none, share their copies about evenly.
+    """
+    taken = mix_sources(docs).groupBy(F.col("source").alias("s"), F.col("doc_id").alias("id")).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+    own = F.expr("t.copies div t.n_rows + if(pmod(xxhash64(d.text), t.n_rows) < t.copies % t.n_rows, 1, 0)")
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.id")) & F.col("d.source").eqNullSafe(F.col("t.s"))
+    both = docs.alias("d").join(taken.where("copies > 0").alias("t"), same)
+    return both.select("d.*", F.explode(F.array_repeat(F.lit(1), own.cast("int"))).alias("_copy")).drop("_copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
