@@ -33,11 +33,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The smallest document of each near-duplicate group.
+    """The smallest document of each near-duplicate group, by runs of five words.
 
     Where rows share an id, or have none, each of their different texts stays once.
     """
-    groups = stored(near_duplicates(docs), "duplicate-groups")
+    groups = stored(near_duplicates(docs, width=5), "duplicate-groups")
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(others, "doc_id", "left_anti").select(docs.columns).alias("d")
     unclear = groups.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 or id is null").alias("u")

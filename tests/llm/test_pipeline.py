@@ -31,6 +31,17 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert got == collections.Counter([(1, a + " end"), (2, b), (4, c), (4, d), (None, texts[5]), (5, None), (6, "")])
 
 
+def test_documents_alike_only_in_shorter_runs_stay(spark):
+    """Two changed words leave 79.6 % of the runs of five words alike, but 83.5 % of those of four."""
+    first = [f"w{i}" for i in range(92)]
+    other = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(first)]
+    runs = lambda words, width: {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+    alike = [len(runs(first, n) & runs(other, n)) / len(runs(first, n) | runs(other, n)) for n in (4, 5)]
+    assert alike[0] > 0.8 > alike[1]
+    rows = [(1, " ".join(first), "x"), (2, " ".join(other), "x")]
+    assert kept(corpus_pipeline.keep_different(spark, table(spark, rows), "")) == collections.Counter([r[:2] for r in rows])
+
+
 def test_mix_repeats_rows_within_bounds(spark, texts):
     rows = [(i, text, "ab"[i % 2]) for i, text in enumerate(texts)] + [(0, texts[3], "a"), (None, texts[4], "a"), (None, texts[5], None)]
     docs = table(spark, rows)
