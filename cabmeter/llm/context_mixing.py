@@ -2,24 +2,30 @@
 
 A text is a sequence of lower-cased words and an end mark.  Documents fall into
 a few classes by their frequent words, much like languages; a text's class is
-told first.  Words seen in training are then predicted by their counts in the
-class, mixed with those in all.  New words are spelled bit by bit:
-hashed contexts, the last none to five letters with the bits of the letter so
-far, each predict the next bit from what followed them in words seen once.
-Their predictions are mixed in the logistic domain.  The weights depend on the
-longest context that has been seen (the gate) and are learned online, a step
-after each bit, and a last table refines the mixed prediction by what came of
-similar ones.
-
-Counts of all words are joined in Spark and sent back to the blocks of
-documents that need them, so no task or broadcast holds the vocabulary.
+told first.  Every word is then spelled bit by bit, in two layers:
+
+1. Hashed contexts, the last none to five letters with the bits of the letter so
+   far, each predict the next bit from what followed them in words seen once.
+   Their predictions are mixed in the logistic domain.  The weights depend on the
+   longest context that has been seen (the gate) and are learned online, a step
+   after each bit, and a table refines the mixed prediction by what came of
+   similar ones.
+2. That is mixed with what followed the whole beginning of the word, in all
+   training texts and in those of the class.  These weights depend on how often
+   the beginning was seen and are learned from all words, each left out once.
+
+Words are sorted and cut into chunks, where equal beginnings lie together and are
+predicted once; counts of beginnings that chunks share are summed.  Results are
+joined to the blocks of documents that need them, so no task or broadcast holds
+the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +42,9 @@ LONGEST = 24  # letters; longer words are spelled in parts
 CLASSES = 6
 CLASS_DOCS = 4000  # training documents, about, that the classes are found from
 HASHED = 512  # groups of words that tell the classes apart
-PRIOR = 2000.0  # words of all classes that count as seen in each
 FITTED_WORDS = 16_000  # words seen once that the mixing weights are learned from
 BLOCK_DOCS = 2000
+CHUNK = 1 << 14  # words in order that are spelled together
 LEARNING_RATE = 0.02
 STEPS = 24  # of the refinement, over the logit of the mixed prediction
 END = b""
@@ -52,26 +58,35 @@ def _letters(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(p.ljust(LONGEST + 1, b"\0") for p in parts), np.uint8).reshape(-1, LONGEST + 1)
 
 
+def _contexts(letters: np.ndarray, rows: np.ndarray, t: int) -> np.ndarray:
+    """Hashes of the last none to five letters up to the one at ``t``."""
+    context = np.tile(_ORDER, (len(rows), 1))
+    for k in range(1, ORDERS):
+        last = np.zeros(len(rows), np.uint64)
+        for j in range(max(0, t + 1 - k), t + 1):
+            last = mix(last * np.uint64(257) + letters[rows, j] + np.uint64(1))
+        context[:, k] = last + _ORDER[k : k + 1] * np.uint64(min(t + 2, k + 1))
+    return context
+
+
+def _slots(context: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return (mix(context + node[:, None].astype(np.uint64)) % np.uint64(SLOTS)).astype(np.int64) + np.arange(ORDERS) * SLOTS
+
+
 def _bits(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each bit in turn: rows that have it, their slots in each order, node and value."""
-    n = len(letters)
-    context = np.tile(_ORDER, (n, 1))
-    alive = np.arange(n)
+    alive = np.arange(len(letters))
+    context = np.tile(_ORDER, (len(letters), 1))
     for t in range(letters.shape[1]):
         letter, node = letters[alive, t].astype(np.int64), np.ones(len(alive), np.int64)
         for b in range(7, -1, -1):
-            slots = (mix(context[alive] + node[:, None].astype(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
             bit = letter >> b & 1
-            yield alive, slots + np.arange(ORDERS) * SLOTS, node, bit
+            yield alive, _slots(context, node), node, bit
             node = 2 * node + bit
-        for k in range(1, ORDERS):
-            last = np.zeros(len(alive), np.uint64)
-            for j in range(max(0, t + 1 - k), t + 1):
-                last = mix(last * np.uint64(257) + letters[alive, j] + np.uint64(1))
-            context[alive, k] = last + _ORDER[k : k + 1] * np.uint64(min(t + 2, k + 1))
         alive = alive[letter > 0]
         if not len(alive):
             return
+        context = _contexts(letters, alive, t)
 
 
 def spelling_counts(words: list[bytes]) -> np.ndarray:
@@ -98,6 +113,18 @@ class SpellingModel:
             model._logs(words[i : i + 512], learn=True)
         return model
 
+    def predict(self, n: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Chance that the next bit is 1, by counts (row, order, bit), and what it was mixed from."""
+        x = np.log((n[:, :, 1] + 0.2) / (n[:, :, 0] + 0.2))
+        gate = (n.sum(axis=2) > 0).sum(axis=1)
+        logit = np.clip((self.weights[gate] * x).sum(axis=1), -11.9, 11.9)
+        mixed = 1 / (1 + np.exp(-logit))
+        at = logit + STEPS / 2
+        low = at.astype(np.int64)
+        part = at - low
+        p = (mixed + self.refined[node, low] * (1 - part) + self.refined[node, low + 1] * part) / 2
+        return np.clip(p, 1e-5, 1 - 1e-5), x, gate, mixed, low + (part > 0.5)
+
     def _logs(self, words: list[bytes], learn: bool = False) -> np.ndarray:
         letters = _letters(words)
         total = np.zeros(len(letters))
@@ -105,23 +132,13 @@ class SpellingModel:
             n = self.counts[slots]
             if learn:  # leave out the word itself
                 n = np.maximum(n - np.stack([1 - bit, bit], axis=1)[:, None, :], 0)
-            seen = n.sum(axis=2)
-            x = np.log((n[:, :, 1] + 0.2) / (n[:, :, 0] + 0.2))
-            gate = (seen > 0).sum(axis=1)
-            logit = np.clip((self.weights[gate] * x).sum(axis=1), -11.9, 11.9)
-            mixed = 1 / (1 + np.exp(-logit))
-            at = logit + STEPS / 2
-            low = at.astype(np.int64)
-            part = at - low
-            p = (mixed + self.refined[node, low] * (1 - part) + self.refined[node, low + 1] * part) / 2
-            p = np.clip(p, 1e-5, 1 - 1e-5)
+            p, x, gate, mixed, nearest = self.predict(n, node)
             total[rows] += np.log10(np.where(bit == 1, p, 1 - p))
             if learn:
                 error = (bit - mixed)[:, None] * x
                 step = np.zeros_like(self.weights)
                 np.add.at(step, gate, error)
                 self.weights += LEARNING_RATE * step / np.maximum(1, np.bincount(gate, minlength=ORDERS + 1))[:, None]
-                nearest = low + (part > 0.5)
                 cell, value = np.zeros_like(self.refined), np.zeros_like(self.refined)
                 np.add.at(cell, (node, nearest), 1)
                 np.add.at(value, (node, nearest), bit)
@@ -137,6 +154,194 @@ class SpellingModel:
         return np.add.reduceat(logs, np.cumsum(parts) - parts)
 
 
+# Gates of the second layer: orders of letters seen, for a beginning that is new;
+# else how often it was seen, how often in the class, and whether one bit always followed.
+_SEEN = np.digitize(np.arange(257), [2, 4, 16, 256])
+_SEEN_IN_CLASS = np.digitize(np.arange(9), [1, 8])
+GATES = ORDERS + 1 + 5 * 3 * 2
+_START = np.array([[1.0, 0, 0]] * (ORDERS + 1) + [[0.3, 0.4, 0.4]] * 30)
+
+
+def _evidence(p: np.ndarray, orders: np.ndarray, n: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the second layer mixes, and its gate: ``n`` and ``own`` count (row, bit) in all texts and in the class."""
+    ratio = lambda c: np.log((c[:, 1] + np.float32(0.2)) / (c[:, 0] + np.float32(0.2)))
+    total = n.sum(axis=1)
+    seen, in_class = _SEEN[np.minimum(total, 256).astype(np.int64)], _SEEN_IN_CLASS[np.minimum(own.sum(axis=1), 8).astype(np.int64)]
+    gate = np.where(total > 0, ORDERS + 1 + (seen * 3 + in_class) * 2 + (n.min(axis=1) == 0), orders)
+    return np.stack([np.log(p / (1 - p)).astype(np.float32), ratio(n), ratio(own)], axis=1), gate
+
+
+def fit_weights(x: np.ndarray, gate: np.ndarray, bit: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regression for each gate: its curvature, and that times its weights.
+
+    Sums of both over parts of the data give the weights for all of it.
+    """
+    order = np.argsort(gate.astype(np.uint8), kind="stable")
+    ends = np.cumsum(np.bincount(gate, minlength=GATES))
+    curvature, weighted = np.zeros((GATES, 3, 3)), np.zeros((GATES, 3))
+    for g in np.unique(gate):
+        rows = order[ends[g - 1] if g else 0 : ends[g]]
+        a, y, c, w = x[rows], bit[rows], times[rows], _START[g]
+        for _ in range(5):
+            p = 1 / (1 + np.exp(-np.clip(a @ w.astype(np.float32), -16, 16)))
+            h = (a.T @ (a * (c * p * (1 - p))[:, None])).astype(np.float64)
+            w = w + np.clip(np.linalg.solve(h + np.eye(3), a.T @ (c * (y - p)) - (w - _START[g])), -0.5, 0.5)
+        curvature[g], weighted[g] = h, h @ w
+    return curvature, weighted
+
+
+def _walk(letters: np.ndarray, sums: np.ndarray, around: tuple, visit: Callable) -> np.ndarray:
+    """log10 probability of each of the sorted words in each class.
+
+    ``visit`` gets all different beginnings of one length, as slots, nodes and
+    counts (row, bit, column), and returns log10 probabilities (row, bit, class).
+    ``sums`` are running sums of the words' counts; ``around`` adds the counts of
+    other chunks to the beginnings of the first and of the last word.
+    """
+    low, high = np.array([0]), np.array([len(letters)])
+    logs, out = np.zeros((1, sums.shape[1] - 1), np.float32), np.zeros((len(letters), sums.shape[1] - 1), np.float32)
+    context = _ORDER[None]
+    for t in range(letters.shape[1]):
+        node = np.ones(len(low), np.int64)
+        for b in range(7, -1, -1):
+            ones = np.concatenate([[0], np.cumsum(letters[:, t] >> b & 1, dtype=np.int64)])
+            middle = high - (ones[high] - ones[low])
+            counts = np.stack([sums[middle] - sums[low], sums[high] - sums[middle]], axis=1)
+            for more, here in zip(around, (low == 0, (high == len(letters)) & (low > 0))):
+                if 8 * t + 7 - b < len(more):
+                    counts[here] += more[8 * t + 7 - b]
+            found = visit(_slots(context, node), node, counts)
+            zero, one = np.flatnonzero(middle > low), np.flatnonzero(high > middle)
+            up, bit = np.concatenate([zero, one]), np.repeat([0, 1], [len(zero), len(one)])
+            low, high = np.concatenate([low[zero], middle[one]]), np.concatenate([middle[zero], high[one]])
+            logs, node, context = logs[up] + found[up, bit], 2 * node[up] + bit, context[up]
+        ended = letters[low, t] == 0
+        size = (high - low)[ended]
+        rows = np.repeat(low[ended] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        out[rows] = np.repeat(logs[ended], size, axis=0)
+        low, high, logs = low[~ended], high[~ended], logs[~ended]
+        if not len(low):
+            break
+        context = _contexts(letters, low, t)
+    return out
+
+
+def _edge(letters: np.ndarray, sums: np.ndarray, row: int) -> np.ndarray:
+    """Counts (bits so far, next bit, column) after each beginning of one word."""
+    low, high, out = 0, len(letters), []
+    for t, letter in enumerate(letters[row]):
+        for b in range(7, -1, -1):
+            middle = high - int((letters[low:high, t] >> b & 1).sum())
+            out.append((sums[middle] - sums[low], sums[high] - sums[middle]))
+            low, high = (middle, high) if letter >> b & 1 else (low, middle)
+        if not letter:
+            break
+    return np.array(out)
+
+
+def counts_around(edges: dict[int, list[tuple[bytes, np.ndarray]]]) -> dict[int, tuple[np.ndarray, ...]]:
+    """For the first and last word of each chunk, counts that other chunks have after their beginnings."""
+    begun = lambda word, i: (i, int.from_bytes(word[: i // 8 + 1].ljust(i // 8 + 1, b"\0")) >> (8 - i % 8))
+    total: dict = defaultdict(int)
+    for both in edges.values():
+        for key, counts in {begun(word, i): c for word, counts in both for i, c in enumerate(counts)}.items():
+            total[key] = total[key] + counts
+    out = {}
+    for chunk, both in edges.items():
+        more = [np.array([total[begun(word, i)] - c for i, c in enumerate(counts)]) for word, counts in both]
+        out[chunk] = tuple(m[: 1 + max(np.flatnonzero(m.any(axis=(1, 2))), default=-1)] for m in more)
+    return out
+
+
+_CHUNK = pa.schema([("chunk", pa.int64()), ("words", pa.list_(pa.binary())), ("n", pa.list_(pa.int64())), ("in_class", pa.list_(pa.int64())), ("edges", pa.list_(pa.binary()))])
+_CHUNK_DDL = "chunk bigint, words array<binary>, n array<bigint>, in_class array<bigint>, edges array<binary>"
+
+
+def _sums(n: np.ndarray, in_class: np.ndarray) -> np.ndarray:
+    """Running sums of the counts in each class and of words seen once."""
+    each = np.column_stack([in_class.reshape(len(n), -1), n == 1])
+    return np.concatenate([np.zeros((1, each.shape[1]), np.int64), np.cumsum(each, axis=0)])
+
+
+def _first_letters(words: list[bytes]) -> np.ndarray:
+    return _letters([w[:LONGEST] for w in words])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted words with their counts, as rows of up to ``CHUNK`` words."""
+    nth, waiting = TaskContext.get().partitionId() << 32, []
+
+    def chunk(rows: pa.Table) -> pa.RecordBatch:
+        words, n = rows["word"].to_pylist(), rows["n"].to_numpy()
+        in_class = np.concatenate([c.flatten().to_numpy() for c in rows["in_class"].chunks])
+        letters, sums = _first_letters(words), _sums(n, in_class)
+        edges = [zlib.compress(_edge(letters, sums, row).tobytes()) for row in (0, len(words) - 1)]
+        return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((nth, words, n, in_class, edges), _CHUNK)], schema=_CHUNK)
+
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= CHUNK:
+            rows = pa.Table.from_batches(waiting)
+            yield chunk(rows.slice(0, CHUNK))
+            waiting, nth = rows.slice(CHUNK).to_batches(), nth + 1
+    if sum(map(len, waiting)):
+        yield chunk(pa.Table.from_batches(waiting))
+
+
+@dataclass
+class WordModel:
+    """Both layers: ``weights`` by gate, and the counts around each chunk."""
+
+    spelling: SpellingModel
+    around: dict[int, tuple[np.ndarray, ...]]
+    weights: np.ndarray
+
+    def learn(self, chunk: int, words: list[bytes], n: np.ndarray, in_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``fit_weights`` of the words of a chunk, each occurrence predicted from all others."""
+        parts = []
+
+        def visit(slots: np.ndarray, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            own, once = counts[:, :, :-1], counts[:, :, -1]
+            n = own.sum(axis=2)
+            for bit in (0, 1):
+                rows = np.flatnonzero(n[:, bit])
+                letters = self.spelling.counts[slots[rows]]
+                letters[:, :, bit] = np.maximum(letters[:, :, bit] - (once[rows, bit] / n[rows, bit])[:, None], 0)
+                p, _, orders, *_ = self.spelling.predict(letters, node[rows])
+                at, k = np.nonzero(own[rows, bit])
+                left = np.eye(2, dtype=np.int64)[bit]
+                x, gate = _evidence(p[at], orders[at], n[rows[at]] - left, own[rows[at], :, k] - left)
+                parts.append((x, gate, np.full(len(at), bit, np.float32), own[rows[at], bit, k].astype(np.float32)))
+            return np.zeros(own.shape, np.float32)
+
+        _walk(_first_letters(words), _sums(n, in_class), self.around[chunk], visit)
+        return fit_weights(*map(np.concatenate, zip(*parts)))
+
+    def logs(self, chunk: int, words: list[bytes], n: np.ndarray, in_class: np.ndarray) -> np.ndarray:
+        """log10 probability of each word of a chunk in each class."""
+
+        def visit(slots: np.ndarray, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            own = counts[:, :, :-1]
+            n, out = own.sum(axis=2), np.empty(own.shape, np.float32)
+            p, _, orders, *_ = self.spelling.predict(self.spelling.counts[slots], node)
+            for k in range(own.shape[2]):
+                x, gate = _evidence(p, orders, n, own[:, :, k])
+                logit = np.clip((self.weights[gate] * x).sum(axis=1), -16, 16)
+                out[:, 0, k], out[:, 1, k] = -np.log1p(np.exp(logit)), -np.log1p(np.exp(-logit))
+            return out / np.float32(np.log(10))
+
+        out = _walk(_first_letters(words), _sums(n, in_class), self.around[chunk], visit)
+        long = [i for i, w in enumerate(words) if len(w) > LONGEST]
+        out[long] += self.spelling.logs([words[i][LONGEST:] for i in long])[:, None]
+        return out
+
+
+def _of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.column(0)[i].as_py(), batch.column(1)[i].values, *[batch.column(k)[i].values.to_numpy() for k in (2, 3)]
+
+
 def _planes(x: np.ndarray) -> bytes:
     """All lowest bytes, then all second ones and so on, which compresses well."""
     return x.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -162,7 +367,7 @@ def _profile(groups: np.ndarray) -> np.ndarray:
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_profile(np.array([crc32(w) % HASHED for w in words_of(t.as_py())], np.int64)) for t in batch.column(0)]
+        rows = [_profile(np.array([zlib.crc32(w) % HASHED for w in words_of(t.as_py())], np.int64)) for t in batch.column(0)]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32()))], ["profile"])
 
 
@@ -200,7 +405,7 @@ def _blocks(centres: np.ndarray):
                     own = [*words_of(text.as_py()), END]
                     tokens.append(np.fromiter(map(number.__getitem__, own), np.uint32, len(own)))
                 words = np.array([*number, None], object)[:-1]
-                groups = np.fromiter((crc32(w) % HASHED for w in words), np.int64, len(words))
+                groups = np.fromiter((zlib.crc32(w) % HASHED for w in words), np.int64, len(words))
                 kinds = (np.array([_profile(groups[t[:-1]]) for t in tokens]) @ centres.T).argmax(axis=1)
                 for k in np.unique(kinds):
                     own = np.flatnonzero(kinds == k)
@@ -243,11 +448,13 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     blocks = stored(source.mapInArrow(_blocks(centres), _BLOCK_DDL), "word-blocks")
     words = blocks.select("block", "class", F.posexplode(F.arrays_zip("words", "trained"))).select("block", "class", F.col("pos").alias("number"), F.col("col.words").alias("word"), F.col("col.trained").alias("n"))
     in_class = [F.sum(F.when(F.col("class") == k, F.col("n")).otherwise(0)) for k in range(len(centres))]
-    table = stored(words.groupBy("word").agg(F.sum("n").alias("n"), F.array(*in_class).alias("in_class")), "vocabulary")
-    totals = table.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1)), *[F.sum(F.col("in_class")[k]) for k in range(len(centres))]).first()
-    n, different, once, *class_sizes = [int(x or 0) for x in totals]
+    table = words.groupBy("word").agg(F.sum("n").alias("n"), F.array(*in_class).alias("in_class"))
+    chunks = stored(table.repartitionByRange("word").sortWithinPartitions("word").mapInArrow(_chunks, _CHUNK_DDL), "vocabulary")
+    single = chunks.select(F.explode(F.arrays_zip("words", "n")).alias("w")).where("w.n = 1").select(F.col("w.words").alias("word"))
+    count = lambda test: F.sum(F.size(F.filter("n", test)))
+    totals = chunks.agg(F.sum(F.aggregate("n", F.lit(0).cast("bigint"), lambda a, x: a + x)), count(lambda x: x > 0), count(lambda x: x == 1)).first()
+    n, different, once = [int(x or 0) for x in totals]
 
-    single = table.where("n = 1").select("word")
     counts = np.zeros(2 * ORDERS * SLOTS, np.int64)
     # 2 * ORDERS * SLOTS rows at most.
     cells = single.mapInArrow(_summed, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -256,20 +463,38 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     some = sorted(bytes(r[0]) for r in single.where(chosen).collect())
     np.random.default_rng(0).shuffle(some)
     model = SpellingModel.fit(counts, some)
-    # As many tokens are new as were seen once.
-    new = min(max(once, 1) / max(n, 2), 0.5)
+    edges = {}
+    # Two words of each CHUNK.
+    for chunk, first, last, both in chunks.select("chunk", F.get("words", F.lit(0)), F.element_at("words", -1), "edges").collect():
+        edges[chunk] = [(bytes(w[:LONGEST]), np.frombuffer(zlib.decompress(e), np.int64).reshape(-1, 2, len(centres) + 1)) for w, e in zip((first, last), both)]
+    speller = WordModel(model, counts_around(edges), _START)
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((GATES, 12))
+        for chunk, words, *counts in _of_chunks(batches):
+            if counts[0].any():
+                curvature, weighted = speller.learn(chunk, words.to_pylist(), *counts)
+                total += np.hstack([curvature.reshape(GATES, 9), weighted])
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["total"])
+
+    parts = chunks.mapInArrow(learned, "total array<double>").select(F.posexplode("total")).groupBy("pos").agg(F.sum("col")).collect()
+    total = np.zeros(GATES * 12)
+    for at, value in parts:
+        total[at] = value
+    total = total.reshape(GATES, 12)
+    weights = np.linalg.solve(total[:, :9].reshape(-1, 3, 3) + np.eye(3), (total[:, 9:] + _START)[:, :, None])[:, :, 0]
+    speller = WordModel(model, speller.around, weights.astype(np.float32))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unseen = np.flatnonzero(batch.column(1).to_numpy() == 0)
-            logs = np.zeros(len(batch), np.float32)
-            logs[unseen] = model.logs(batch.column(0).take(pa.array(unseen)).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs)], ["word", "n", "in_class", "spelling"])
+        for chunk, words, *counts in _of_chunks(batches):
+            logs = speller.logs(chunk, words.to_pylist(), *counts)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(logs) + 1, dtype=np.int32) * logs.shape[1]), pa.array(logs.ravel()))
+            yield pa.RecordBatch.from_arrays([words, pa.array(counts[0]), lists], ["word", "n", "logs"])
 
-    known = table.mapInArrow(spelled, "word binary, n bigint, in_class array<bigint>, spelling float")
+    known = chunks.mapInArrow(spelled, "word binary, n bigint, logs array<float>")
     asked = words.select("block", "class", "number", "word").join(known, "word")
-    asked = asked.groupBy("block").agg(F.collect_list(F.struct("number", "n", F.get("in_class", "class").alias("own"), "spelling", F.octet_length("word").alias("letters"))).alias("known"))
-    ready = blocks.drop("words", "trained").join(asked, "block").select("doc_ids", "held_out", "n_tokens", "tokens", "known", "class")
+    asked = asked.groupBy("block").agg(F.collect_list(F.struct("number", "n", F.get("logs", "class").alias("spelling"), F.octet_length("word").alias("letters"))).alias("known"))
+    ready = blocks.drop("words", "trained").join(asked, "block").select("doc_ids", "held_out", "n_tokens", "tokens", "known")
     floor = np.log10(n + add * (different + 1)) if n else 0.0
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("n_bytes", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
@@ -278,17 +503,16 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
             for i in range(len(batch)):
                 ids, out, sizes = [batch.column(k)[i].values for k in range(3)]
                 known = batch.column(4)[i].values
-                number, c, own, spelling = [known.field(k).to_numpy() for k in range(4)]
-                share = (own + PRIOR * c / max(n, 1)) / (class_sizes[batch.column(5)[i].as_py()] + PRIOR)
+                number, c, spelling = [known.field(k).to_numpy() for k in range(3)]
                 count, logs = np.empty(len(number), np.int64), np.empty(len(number))
                 count[number] = c
-                logs[number] = np.where(c > 0, np.log10(np.maximum(share, 1e-300)) + np.log10(1 - new), spelling + np.log10(new))
+                logs[number] = spelling
                 tokens = _from_planes(batch.column(3)[i].as_py())
                 size = sizes.to_numpy().astype(np.int64)
                 start = np.cumsum(size) - size
                 base = np.log10(count + add) - floor
                 letters = np.empty(len(number), np.int64)
-                letters[number] = known.field(4).to_numpy() + 1
+                letters[number] = known.field(3).to_numpy() + 1
                 sums = [np.add.reduceat(x[tokens], start) for x in ((count > 0).astype(np.int64), letters, base, logs)]
                 sums[3] -= np.log10(len(centres))  # the class
                 yield pa.RecordBatch.from_arrays([ids, out, pa.array(size), *map(pa.array, sums)], schema=schema)

@@ -276,6 +276,41 @@ def test_spelling_learns_letters():
     assert len(long) == 2 and long[0] < long[1]
 
 
+def test_seen_words_are_spelled_too(spark):
+    """Of two words seen equally often, the one with usual letters is likelier."""
+    rng = random.Random(6)
+    made = sorted({"".join(rng.choice(["tion", "re", "an", "the", "ou"]) for _ in range(4)) for _ in range(400)})
+    rows = [(i, " ".join([*made[i::20], "xqzjvkwpyq"] if i == 7 else made[i::20])) for i in range(20)]
+    rows += [(100, made[7]), (101, "xqzjvkwpyq")]
+    got = {r.doc_id: r for r in context_mixing.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id >= 100").collect()}
+    assert got[100].n_known == got[101].n_known == 2
+    assert got[100].base_score == got[101].base_score
+    assert got[100].score > got[101].score + 0.3
+
+
+def test_chunks_of_words_share_their_counts():
+    rng = random.Random(7)
+    words = sorted({"".join(rng.choice("ab") for _ in range(rng.randint(0, 7))).encode() for _ in range(300)} | {b"a" * 30})
+    n = np.array([rng.randint(0, 5) for _ in words])
+    in_class = np.column_stack([n // 2, n - n // 2])
+    once = [w for w, c in zip(words, n) if c == 1]
+    spelling = context_mixing.SpellingModel.fit(context_mixing.spelling_counts(once), once)
+
+    def logs(size):
+        cut = {i: (words[i : i + size], n[i : i + size], in_class[i : i + size].ravel()) for i in range(0, len(words), size)}
+        edges = {}
+        for i, (some, *counts) in cut.items():
+            letters, sums = context_mixing._first_letters(some), context_mixing._sums(*counts)
+            edges[i] = [(some[row][: context_mixing.LONGEST], context_mixing._edge(letters, sums, row)) for row in (0, len(some) - 1)]
+        model = context_mixing.WordModel(spelling, context_mixing.counts_around(edges), context_mixing._START)
+        return np.concatenate([model.logs(i, *c) for i, c in cut.items()])
+
+    whole = logs(len(words))
+    assert (10.0**whole).sum(axis=0).max() <= 1.0001
+    for size in (1, 2, 17):
+        assert logs(size) == pytest.approx(whole, abs=1e-4)
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(0)
     equal = []
