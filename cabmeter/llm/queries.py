@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.llm import context_mixing, graph_search, huffman, mixing, near_duplicates, packing, personal_data, perspectives, quality
+from cabmeter.llm import (
+    collocations,
+    context_mixing,
+    graph_search,
+    huffman,
+    language_profiles,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    perspectives,
+    quality,
+    source_divergence,
+)
 from cabmeter.llm.tokens import tokenizer_data
 from cabmeter.plans.tables import table_path
 from cabmeter.plans.workspace import run_folder
@@ -76,3 +89,21 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = spark.read.parquet(table_path(folder, "embeddings"))
     return graph_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    profiles = language_profiles.learn_profiles(docs.where(~held_out))
+    return language_profiles.identify_languages(docs, profiles).withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words differ from those of its language and of other sources."""
+    return source_divergence.source_divergence(documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(documents(spark, folder))
