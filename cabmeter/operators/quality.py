@@ -348,7 +348,7 @@ def quality_report(
     return row.select(F.inline(F.array(*structs)))
 
 
-REPORT_TITLE = "Yellow Taxi 2024 Raw Data Quality Summary"
+REPORT_TITLE = "Raw trips: size and doubtful values"
 
 
 def quality_report_lines(report: DataFrame) -> DataFrame:

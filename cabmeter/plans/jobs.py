@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.operators import hourly, model, quality, stats
+from cabmeter.operators import demand, hourly, model, quality, refunds, stats
 from cabmeter.operators.cleaning import clean_trips, cleaning_funnel
 from cabmeter.operators.reviews import rejected_trips
 from cabmeter.rules import DEFAULT_RULES, CleaningRules
 from cabmeter.sources.reports import write_report_table, write_report_text
 from cabmeter.sources.trips import read_clean, write_clean
-from cabmeter.schema import FEATURE_COLUMNS, LABEL_COLUMN
+from cabmeter.schema import FEATURE_COLUMNS, LABEL_COLUMN, RAW_COLUMNS
 
 TRIPS_VIEW = "taxi_trips"
 
@@ -61,6 +61,25 @@ def run_rejected_trips(raw: DataFrame, uri: str, rules: CleaningRules = DEFAULT_
     return raw.sparkSession.read.parquet(uri)
 
 
+def run_refund_settlement(raw: DataFrame, working_uri: str, trips_uri: str) -> DataFrame:
+    """Match refunds to the trips they cancel; return all raw trips with their settlement.
+
+    Trips that were neither cancelled nor refunded are stored at ``trips_uri``,
+    replacing any earlier version, for figures that should count neither.
+    """
+    settled = refunds.settle_refunds(raw, working_uri)
+    settled.where(~F.col("settlement").isin(*refunds.SETTLED)).select(*RAW_COLUMNS).write.mode("overwrite").parquet(trips_uri)
+    return settled
+
+
+def run_demand_forecast(clean: DataFrame, forecast_uri: str, errors_uri: str) -> DataFrame:
+    """Store the hourly forecast of each zone and, week by week, its error beside that of the week before."""
+    demand.zone_demand_forecast(clean).write.mode("overwrite").parquet(forecast_uri)
+    forecast = clean.sparkSession.read.parquet(forecast_uri)
+    write_report_table(demand.forecast_errors(forecast), errors_uri)
+    return forecast
+
+
 def run_raw_quality_report(
     raw: DataFrame,
     listing: DataFrame,
@@ -137,7 +156,7 @@ def run_fare_model(
     report_uri: str | None = None,
     seed: int = 42,
     weights=(0.8, 0.2),
-    title: str = "Fare Prediction - Linear Regression Results",
+    title: str = "Fare model on held-out trips",
 ) -> DataFrame:
     """Split cleaned trips, fit on the training rows, evaluate on the test rows.
 

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.operators import (
     cleaning,
+    demand,
     distributions,
+    fare_fits,
     hourly,
     model,
     pricing,
     quality,
     quantiles,
+    refunds,
     reviews,
     stats,
 )
@@ -112,10 +115,10 @@ def month_file_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """An ad hoc SQL query over cleaned trips registered as taxi_trips."""
+    """An ad hoc SQL query over cleaned trips registered as taxi_trips: when do card payers tip well?"""
     sql = (
-        "SELECT pickup_month, count(*) AS trip_count, avg(fare_amount) AS avg_fare "
-        "FROM taxi_trips GROUP BY pickup_month ORDER BY pickup_month"
+        "SELECT pickup_hour, is_weekend, count_if(tip_amount >= 0.2 * fare_amount) AS good_tips, count(*) AS card_trips "
+        "FROM taxi_trips WHERE payment_type = 1 GROUP BY ALL"
     )
     return jobs.query_trips(cleaned_trips(spark, folder), sql)
 
@@ -468,6 +471,41 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict_fares(model.load_model(f"{out}/model"), clean)
 
 
+def fare_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of each month's fares under a model fitted on the months before."""
+    return fare_fits.fare_model_backtest(cleaned_trips(spark, folder))
+
+
+def robust_fare_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The fare model that a few odd meters cannot pull away, beside the least-squares one."""
+    return fare_fits.robust_fare_model(cleaned_trips(spark, folder))
+
+
+# Refunds and demand over time -----------------------------------------------------
+
+
+def refund_settlement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw trip with its settlement; the trips that remain are stored as a table."""
+    out = run_folder(spark, "refund_settlement")
+    settled = jobs.run_refund_settlement(raw_trips(spark, folder), f"{out}/working", f"{out}/trips")
+    return settled.select(*refunds.TRIP_KEY, "fare_amount", "settlement")
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxis with passengers on board at every minute of the year."""
+    return demand.trips_under_way(cleaned_trips(spark, folder))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly trips of each zone in four held-out weeks, beside their forecast."""
+    out = run_folder(spark, "demand_forecast")
+    return jobs.run_demand_forecast(cleaned_trips(spark, folder), f"{out}/forecast", f"{out}/errors")
+
+
+def demand_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of weeks in which each zone's demand kept one level."""
+    return demand.demand_level_shifts(cleaned_trips(spark, folder))
+
 
 # Stored layouts ------------------------------------------------------------------
 

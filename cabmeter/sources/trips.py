@@ -12,7 +12,9 @@ plain Parquet scans, so filters and column pruning still reach the files.
 from __future__ import annotations
 
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,26 +78,41 @@ def conform_raw(df: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     )
 
 
+# Footers read at the same time; each is a short job of one task.
+FOOTERS_AT_ONCE = 32
+
+
+def footer_schemas(spark: SparkSession, paths: list[str]) -> list[T.StructType | AnalysisException]:
+    """The schema of each Parquet file or folder, or the error for one that cannot be read."""
+
+    @inheritable_thread_target(spark)
+    def footer(path: str) -> T.StructType | AnalysisException:
+        try:
+            return spark.read.parquet(path).schema
+        except AnalysisException as exc:
+            return exc
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(footer, paths))
+
+
 def read_trip_files(
     spark: SparkSession, paths, schema: T.StructType = RAW_SCHEMA, skip_missing: bool = False
 ) -> DataFrame:
     """Read several trip Parquet files (or folders) as one table in the declared schema.
 
-    Paths with the same footer schema are scanned together; each group is
-    conformed separately and the groups are unioned by name.  Raises
+    Footers are read many at a time.  Paths with the same footer schema are
+    scanned together; each group is conformed separately and the groups are unioned by name.  Raises
     :class:`NoTripFiles` when ``paths`` is empty, when a path cannot be read
     (unless ``skip_missing``), or when no path is left to read.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     groups: "OrderedDict[str, list[str]]" = OrderedDict()
-    for path in paths:
-        try:
-            file_schema = spark.read.parquet(path).schema
-        except AnalysisException as exc:
-            if skip_missing:
-                continue
-            raise NoTripFiles(f"cannot read trip files at {path}: {exc}") from exc
-        groups.setdefault(file_schema.json(), []).append(path)
+    for path, found in zip(paths, footer_schemas(spark, paths)):
+        if isinstance(found, T.StructType):
+            groups.setdefault(found.json(), []).append(path)
+        elif not skip_missing:
+            raise NoTripFiles(f"cannot read trip files at {path}: {found}") from found
     if not groups:
         raise NoTripFiles(f"no trip files to read in {paths}")
     frames = [conform_raw(spark.read.parquet(*group), schema) for group in groups.values()]

@@ -29,6 +29,24 @@ def test_drifted_files_read_as_one_schema(spark, scratch):
     assert rows[1]["source_file"].startswith("part-")
 
 
+def test_many_files_of_several_exporters_are_scanned_by_schema(spark, scratch):
+    """Sixty small files in four layouts make four scans, whatever their order."""
+    layouts = ["VendorID int, fare_amount double", "VendorID bigint, fare_amount double", "VendorID int, FARE_amount float", "vendorid double, tip_amount double"]
+    paths = []
+    for i in range(4):
+        spark.createDataFrame([(float(n) if i == 3 else n, 1.5) for n in range(15)], layouts[i]).repartition(15).write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/{i}")
+        paths += [r[0] for r in spark.read.parquet(f"{scratch}/{i}").select("_metadata.file_path").distinct().collect()]
+    df = read_trip_files(spark, [*paths[1::2], *paths[::2]])
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in RAW_SCHEMA] and len(paths) == 60
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 4
+    rows = df.collect()
+    assert sorted(r.VendorID for r in rows) == sorted([*range(15)] * 4)
+    assert sum(r.fare_amount == 1.5 for r in rows) == 45 and sum(r.tip_amount == 1.5 for r in rows) == 15
+    with pytest.raises(NoTripFiles, match="missing"):
+        read_trip_files(spark, [*paths, f"{scratch}/missing"])
+    assert read_trip_files(spark, [f"{scratch}/missing", *paths], skip_missing=True).count() == 60
+
+
 def test_no_files_is_an_error(spark, scratch):
     with pytest.raises(NoTripFiles):
         read_trip_files(spark, [])
