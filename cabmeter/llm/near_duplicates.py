@@ -9,7 +9,8 @@ empty.  Two sketches agree in a coordinate as often as the sets overlap.
 2. Documents that agree in a whole band of coordinates meet.  There, each is
    compared with the few leaders so far, by its sketch, and joins those that
    might be similar or leads itself.  Large bands are cut into parts, whose
-   leaders meet once more.  What is joined forms a neighbourhood.
+   leaders meet once more; where these are very many, those meet that share a
+   second band, as similar documents do.  What is joined forms a neighbourhood.
 3. Within a neighbourhood the full sets are compared, all with all, through an
    index of their shingles.  Large neighbourhoods are cut into blocks with a few
    documents in common, which join what is similar across blocks.
@@ -172,13 +173,19 @@ def _confirmed_links(areas: DataFrame, source: DataFrame, width: int, percent: i
     """Links that join all similar documents of each area (doc_id, area)."""
 
     def similar(rows: Iterator[tuple]) -> Iterator[tuple]:
+        # An id may stand for several texts, each of which is compared.
         known, sets = {}, {}
         for _, doc_id, component, text in rows:
-            known[doc_id], sets[doc_id] = component, shingles(words_of(text), width)
-        return similar_links(list(sets), list(sets.values()), percent, list(known.values()))
+            row = doc_id, hash(text)
+            if row not in sets and len(own := shingles(words_of(text), width)):
+                known[row], sets[row] = component, own
+        return similar_links([i for i, _ in sets], list(sets.values()), percent, list(known.values()))
+
+    # Few documents have neighbours, so only their texts move from here on.
+    texts = stored(source.join(areas.select("doc_id"), "doc_id", "left_semi"), "texts")
 
     def compare(rows: DataFrame) -> DataFrame:
-        return by_key(rows.join(source, "doc_id").select("key", "doc_id", "known", "text"), "key", similar)
+        return by_key(rows.join(texts, "doc_id").select("key", "doc_id", "known", "text"), "key", similar)
 
     n = F.count("*")
     sizes = stored(areas.groupBy("area").agg(n.alias("n"), F.ceil(n / BLOCK).cast("int").alias("blocks")), "area-sizes")
@@ -210,8 +217,9 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80, id_col:
     Similarity is that of the sets of distinct ``width``-word shingles of the
     whole texts; fewer words count as one shingle.  Returns doc_id, n_shingles
     and component_id, the smallest document reachable.  Documents without
-    words are linked with nothing.  Rows that repeat an id are kept; an empty
-    table gives no rows; other columns are ignored.
+    words are linked with nothing.  Rows that repeat an id are kept, and
+    each of their texts is compared.  An empty table gives no rows; other
+    columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stored(source.mapInArrow(_sketched(width), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch binary, bands array<bigint>"), "sketches")
@@ -231,7 +239,13 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80, id_col:
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     near = stored(meet(members, F.xxhash64("key", part), F.col("parts") > 1), "near")
     leaders = near.where("a = b").select(F.col("a").alias("doc_id")).distinct()
-    again = meet(members.where("parts > 1").join(leaders, "doc_id", "left_semi"), F.col("key"), F.lit(False))
+    leaders = stored(members.where("parts > 1").join(leaders, "doc_id", "left_semi"), "leaders")
+    # Where very many unlike documents share a band, those meet that share another one too.
+    crowded = leaders.groupBy("key").agg((F.count("*") > BLOCK).alias("crowded"))
+    shared_too = F.transform(F.array_remove("bands", F.col("key")), lambda other: F.xxhash64(F.least("key", other), F.greatest("key", other)))
+    keys = F.explode(F.when(F.col("crowded"), shared_too).otherwise(F.array("key")))
+    leaders = leaders.join(crowded, "key").join(firsts.select("doc_id", "bands"), "doc_id").select("doc_id", keys.alias("key")).distinct()
+    again = meet(leaders, F.col("key"), F.lit(False))
     near = connected_components(near.unionByName(again))
 
     areas = stored(near.select(F.col("node").alias("doc_id"), F.col("component").alias("area")).unionByName(near.select(F.col("component").alias("doc_id"), F.col("component").alias("area")).distinct()), "areas")

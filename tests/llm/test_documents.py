@@ -4,7 +4,6 @@ All texts here are made up for the tests, personal data included.
 """
 
 import collections
-import hashlib
 import random
 import re
 import zlib
@@ -322,5 +321,26 @@ def test_sketches_estimate_similarity():
     assert len(near_duplicates.sketch(items[:1])) == near_duplicates.SIZE
 
 
-def test_digest_of_no_spans_is_that_of_an_empty_text():
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0c442")
+def test_unlike_documents_with_one_passage_meet_in_small_groups(spark, monkeypatch):
+    """A passage makes most of 240 texts, some of which have a near copy; tasks see few of them at a time."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    met = []
+    by_key = near_duplicates.by_key
+    monkeypatch.setattr(near_duplicates, "by_key", lambda df, key, function: met.append(df) or by_key(df, key, function))
+    rng = random.Random(6)
+    passage = words(rng, 60).split()
+    texts = [passage + [f"{w}{i}" for w in words(rng, 60).split()] for i in range(240)]
+    copies = [[*texts[i][:-1], "end"] for i in range(0, 240, 8)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + copies)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {i: (i - 240) * 8 if i >= 240 else i for i in range(270)}
+    # The second meeting has no group of all leaders.
+    assert met[1].groupBy("key").count().agg({"count": "max"}).first()[0] < 240
+
+
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    rng = random.Random(7)
+    a, b = words(rng, 90), " ".join(f"{w}{i}" for i, w in enumerate(words(rng, 90).split()))
+    rows = [(5, a), (5, b), (5, " "), (7, a + " end"), (9, b + " end"), (9, None)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got if r.n_shingles) == [(5, 5), (5, 5), (7, 5), (9, 5)]
