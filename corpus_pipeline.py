@@ -28,7 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Rows that share an id, or have none, go only if all of them are rejected.
     """
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    rejected = score_quality(docs, labels).groupBy(F.col("doc_id").alias("id")).agg(F.max("predicted").alias("good")).where("good = 0")
+    scores = score_quality(docs, labels).groupBy(F.col("doc_id").alias("id")).agg(F.max("predicted").alias("good"))
+    rejected = stored(scores.where("good = 0").select("id"), "rejected")
     return docs.alias("d").join(rejected.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.id")), "left_anti")
 
 
@@ -38,9 +39,12 @@ def keep_different(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Where rows share an id, or have none, each of their different texts stays once.
     """
     groups = stored(near_duplicates(docs, width=5), "duplicate-groups")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    # Stored, the few ids that go are known to be few, and no text moves to meet them.
+    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
     kept = docs.join(others, "doc_id", "left_anti").select(docs.columns).alias("d")
-    unclear = groups.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 or id is null").alias("u")
+    unclear = stored(groups.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 or id is null").select("id"), "repeated-ids").alias("u")
+    if unclear.isEmpty():
+        return kept
     same = F.col("d.doc_id").eqNullSafe(F.col("u.id"))
     return kept.join(unclear, same, "left_anti").unionByName(kept.join(unclear, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
