@@ -32,7 +32,7 @@ class TokenEncoder:
     encoded anew, with the same ids.
     """
 
-    def __init__(self, data: str, max_pieces: int = 340_000):
+    def __init__(self, data: str, max_pieces: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
