@@ -495,7 +495,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     asked = words.select("block", "class", "number", "word").join(known, "word")
     asked = asked.groupBy("block").agg(F.collect_list(F.struct("number", "n", F.get("logs", "class").alias("spelling"), F.octet_length("word").alias("letters"))).alias("known"))
     ready = blocks.drop("words", "trained").join(asked, "block").select("doc_ids", "held_out", "n_tokens", "tokens", "known")
-    floor = np.log10(n + add * (different + 1)) if n else 0.0
+    floor = np.log10(n + add * (different + 1))
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("n_bytes", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

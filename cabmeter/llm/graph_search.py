@@ -7,8 +7,9 @@ edges point in different directions.  Every query walks every shard's graph
 with a beam of the best vectors so far.  What the shards find is ranked by the
 exact cosine of the original vectors in double precision.
 
-Equal vectors are one node.  Of its rows only the smallest ids can be among a
-query's nearest, so a vector that very many rows share stays small.
+Vectors of equal direction are one node: all have the same cosine.  Of its rows
+only the smallest ids can be among a query's nearest, so a direction that very
+many rows share stays small.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ SHARD = 4096  # vectors
 DEGREE = 24
 BEAM = 64
 RELAXED = 1.2  # a candidate goes if a kept one is this much nearer to it
+DIGITS = 12  # decimals in which vectors of equal direction agree
 TOGETHER = 256  # searches that advance side by side
 
 
@@ -169,9 +171,13 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5, id_col:
     empty table gives no rows.
     """
     vectors = stored(valid_vectors(table, id_col, vector_col), "vectors")
-    # A query may itself be one of the k + 1 smallest ids of its vector.
-    nth = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    copies = stored(vectors.withColumn("nth", nth).where(F.col("nth") <= k + 1).withColumn("node", F.min("vec_id").over(Window.partitionBy("embedding"))), "nodes")
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.transform(F.array(length), lambda n: F.transform("embedding", lambda x: F.round(x / n, DIGITS)))[0]
+    directed = vectors.withColumn("direction", unit)
+    # A query may itself be one of the k + 1 smallest ids of its direction.
+    nth = F.row_number().over(Window.partitionBy("direction").orderBy("vec_id"))
+    copies = directed.withColumn("nth", nth).where(F.col("nth") <= k + 1).withColumn("node", F.min("vec_id").over(Window.partitionBy("direction")))
+    copies = stored(copies.drop("direction"), "nodes")
     nodes = copies.where("nth = 1").select("vec_id", "embedding", F.size("embedding").alias("length"))
     shards = stored(nodes.groupBy("length").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards")), "shards")
     nodes = nodes.join(shards, "length").select("vec_id", "embedding", F.col("length").alias("dims"), F.pmod(F.xxhash64("vec_id"), "shards").cast("int").alias("shard"))

@@ -23,7 +23,8 @@ from pyspark.sql.window import Window
 from cabmeter.llm.storage import stored
 
 GROUP = 512
-_STATE = "doc_id bigint, source string, size bigint, lane bigint, copies bigint, share double"
+# Ids travel as text: pandas would round them to doubles beside a null.
+_STATE = "doc_id string, source string, size bigint, draw bigint, lane bigint, copies bigint, share double"
 
 
 def n_words(text) -> F.Column:
@@ -59,9 +60,9 @@ def _settled(group: pd.DataFrame) -> pd.DataFrame:
     Largest first: documents are paired with others of about their size, and
     the one left open is small.
     """
-    group = group.sort_values(["size", "doc_id"], ascending=False, kind="stable")
+    group = group.sort_values(["size", "draw"], ascending=False, kind="stable")
     share, size, copies = group["share"].tolist(), group["size"].tolist(), group["copies"].tolist()
-    seed = [int(group["lane"].iloc[0]), len(group), int(group["doc_id"].fillna(0).astype("int64").sum() % (1 << 62)) & (1 << 62) - 1]
+    seed = [int(group["lane"].iloc[0]), len(group), int(group["draw"].sum())]
     draws = np.random.default_rng([abs(x) for x in seed]).random(len(group)).tolist()
     open_at = None
     for j in range(len(share)):
@@ -96,14 +97,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_sha
     ignored.
     """
     named = docs.select(F.col(id_col).cast("bigint"), F.col(source_col).cast("string"), F.col(text_col)).toDF("doc_id", "source", "text")
-    sizes = stored(named.select("doc_id", "source", n_words(F.col("text")).alias("size")), "sizes")
+    sizes = stored(named.select("doc_id", "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("draw")), "sizes")
     targets = stored(source_targets(sizes, weights, total_share, most), "targets")
     largest = targets.agg(F.max("n_docs")).first()[0] or 0
 
     factor = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     lanes = F.ceil(F.col("n_docs") / GROUP)
     state = sizes.join(targets.select(F.col("source").alias("s"), "source_size", "target", "n_docs"), F.col("source").eqNullSafe(F.col("s")))
-    state = state.select("doc_id", "source", "size", F.pmod(F.xxhash64("doc_id"), lanes).alias("lane"), F.floor(factor).alias("copies"), (factor - F.floor(factor)).alias("share"))
+    state = state.select(F.col("doc_id").cast("string"), "source", "size", "draw", F.pmod("draw", lanes).alias("lane"), F.floor(factor).alias("copies"), (factor - F.floor(factor)).alias("share"))
     done, groups = None, -(-largest // GROUP)
     while True:
         state = stored(state.groupBy("source", "lane").applyInPandas(_settled, _STATE), "rounded")
@@ -117,4 +118,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_sha
     # The last open document of each source goes where it misses the target least.
     done = done.unionByName(state.withColumn("copies", F.col("copies") + F.round("share").cast("bigint")))
     shares = targets.select(F.col("source").alias("s"), "source_size", "target")
-    return done.join(shares, F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "source", "size", "source_size", "target", "copies")
+    return done.join(shares, F.col("source").eqNullSafe(F.col("s"))).select(F.col("doc_id").cast("bigint").alias("doc_id"), "source", "size", "source_size", "target", "copies")

@@ -9,7 +9,11 @@ of a document together, so a number that is a phone number in one place is
 likely one where it is written differently.
 
 The factors are trained one by one (piecewise) from counts over all documents,
-with the base spans as labels.  The counts are of fixed size.
+with the base spans as labels.  A word outside them that is linked to one of them
+may be the same number in another spelling: its label is unknown.  A first model
+estimates it by message passing, and a second one counts these estimates too.  The
+base spans of a document are given, and messages along the links settle the rest.
+The counts are of fixed size.
 """
 
 from __future__ import annotations
@@ -27,8 +31,13 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 OUTSIDE = len(KINDS)
 N_LABELS = OUTSIDE + 1
+# Counts of label pairs of alike words, as if seen before all others: such words mean the same.
+ALIKE = np.full((N_LABELS, N_LABELS), 0.001) + 20 * np.eye(N_LABELS)
+PARTS = 1000  # a count of one word, so that shares of it are whole numbers
 SHAPES = 4096
 SURE = 0.95
+STRONGEST = 10.0  # log potential of a pair of labels
+GIVEN = 30.0  # the same of a label that a base span gives
 ROUNDS = 8
 
 _MAYBE = re.compile(r"[0-9@]")
@@ -104,11 +113,13 @@ def graph_of(text: str) -> Graph:
         spans.append((start, low))
     words = [text[a:b] for a, b in spans]
     touching = [(i, i + 1) for i in range(len(spans) - 1) if spans[i + 1][0] == spans[i][1] + 1]
-    # Each word is linked to the next one of the same text or the same last digits.
+    # Each word is linked to the next one of the same text or the same last digits; short ones say too little.
     alike, seen = set(), {}
     for i, word in enumerate(words):
         digits = _NO_DIGIT.sub("", word)
-        for key in {word.strip(_EDGE).lower(), digits[-7:] if len(digits) >= 7 else word}:
+        for key in {word.strip(_EDGE).lower(), digits[-7:]}:
+            if len(key) < 7:
+                continue
             if key in seen:
                 alike.add((seen[key], i))
             seen[key] = i
@@ -128,6 +139,15 @@ def _labels(graph: Graph, base: list[Span]) -> np.ndarray:
     return labels
 
 
+def _is_known(graph: Graph, labels: np.ndarray) -> np.ndarray:
+    """Whether each word's label is certain: all but words outside base spans that are linked to one."""
+    linked = labels != OUTSIDE
+    a, b = graph.alike.T
+    while (new := linked[a] ^ linked[b]).any():
+        linked[a[new]] = linked[b[new]] = True
+    return ~linked | (labels != OUTSIDE)
+
+
 _NODE, _PAIR = SHAPES * N_LABELS, N_LABELS * N_LABELS
 
 
@@ -145,17 +165,23 @@ class LabelModel:
         prior = (node.sum(axis=0) + 1) / (node.sum() + N_LABELS)
         by_shape = np.log((node + prior) / (node.sum(axis=1, keepdims=True) + 1))
 
-        def pair(k: int) -> np.ndarray:
+        def pair(k: int, before: np.ndarray | float) -> np.ndarray:
             both = counts[_NODE + k * _PAIR : _NODE + (k + 1) * _PAIR].reshape(N_LABELS, N_LABELS)
-            both = (both + both.T) / 2 + 0.1
+            both = (both + both.T) / 2 + before
             alone = both.sum(axis=1) / both.sum()
-            return np.clip(np.log(both / both.sum() / np.outer(alone, alone)), -4, 4)
+            return np.clip(np.log(both / both.sum() / np.outer(alone, alone)), -STRONGEST, STRONGEST)
 
-        return LabelModel(by_shape, pair(0), pair(1))
+        return LabelModel(by_shape, pair(0, 0.1), pair(1, ALIKE))
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """Probability of each label for each word, by loopy belief propagation."""
+    def marginals(self, graph: Graph, given: np.ndarray | None = None) -> np.ndarray:
+        """Probability of each label for each word, by loopy belief propagation.
+
+        ``given`` holds labels that are certain, and ``OUTSIDE`` for the others.
+        """
         local = self.node[graph.shapes]
+        if given is not None:
+            certain = np.flatnonzero(given != OUTSIDE)
+            local[certain, given[certain]] += GIVEN
         edges = np.concatenate([graph.touching, graph.alike])
         if not len(edges):
             return np.exp(local) / np.exp(local).sum(axis=1, keepdims=True)
@@ -181,7 +207,7 @@ class LabelModel:
         if not text or not _MAYBE.search(text):
             return [], []
         base, graph = base_spans(text), graph_of(text)
-        p = self.marginals(graph)
+        p = self.marginals(graph, _labels(graph, base))
         best = np.where(p.max(axis=1) >= SURE, p.argmax(axis=1), OUTSIDE)
         added: list[Span] = []
         for kind, (start, end) in ((k, s) for k, s in zip(best.tolist(), graph.spans) if k != OUTSIDE):
@@ -201,8 +227,8 @@ class LabelModel:
         return base, sorted(base + added)
 
 
-def fit_label_model(docs: DataFrame, text_col: str = "text") -> LabelModel:
-    """Count shapes, links and their labels in all documents."""
+def _counts(docs: DataFrame, text_col: str, model: LabelModel | None) -> np.ndarray:
+    """Shapes, links and their labels in all documents; unknown labels as ``model`` estimates them."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_NODE + 2 * _PAIR, np.int64)
@@ -213,16 +239,27 @@ def fit_label_model(docs: DataFrame, text_col: str = "text") -> LabelModel:
                     continue
                 graph = graph_of(text)
                 labels = _labels(graph, base_spans(text))
-                np.add.at(counts, graph.shapes * N_LABELS + labels, 1)
+                known = _is_known(graph, labels)
+                np.add.at(counts, (graph.shapes * N_LABELS + labels)[known], PARTS)
+                if model and not known.all():
+                    cells = graph.shapes[~known, None] * N_LABELS + np.arange(N_LABELS)
+                    np.add.at(counts, cells, np.rint(PARTS * model.marginals(graph, labels)[~known]).astype(np.int64))
                 for k, edges in enumerate((graph.touching, graph.alike)):
-                    np.add.at(counts, _NODE + k * _PAIR + labels[edges[:, 0]] * N_LABELS + labels[edges[:, 1]], 1)
+                    edges = edges[known[edges].all(axis=1)]
+                    np.add.at(counts, _NODE + k * _PAIR + labels[edges[:, 0]] * N_LABELS + labels[edges[:, 1]], PARTS)
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
     counts = np.zeros(_NODE + 2 * _PAIR)
     for cell, n in docs.select(text_col).mapInArrow(counted, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect():
-        counts[cell] = n
-    return LabelModel.from_counts(counts)
+        counts[cell] = n / PARTS
+    return counts
+
+
+def fit_label_model(docs: DataFrame, text_col: str = "text") -> LabelModel:
+    """A model of all documents, learned in two passes: from certain labels, then from estimated ones too."""
+    first = LabelModel.from_counts(_counts(docs, text_col, None))
+    return LabelModel.from_counts(_counts(docs, text_col, first))
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -19,6 +19,13 @@ def _plain(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|im_(start|end)\|>", "<im_$1>")
 
 
+def _name(speaker: Column) -> Column:
+    """A name without white space or marks of the template; different speakers keep different names."""
+    for c in "% \t\n\v\f\r<>|":
+        speaker = F.replace(speaker, F.lit(c), F.lit(f"%{ord(c):02X}"))
+    return speaker
+
+
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text", narrators: tuple[str, ...] = ("system",), turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
     """One rendering of each conversation for each of its participants.
 
@@ -26,7 +33,8 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     assistant), part, n_turns, text and trained (start and end of what the
     assistant says with its end mark, in code points).  Turns whose numbers
     fall into the same ``turns_per_row`` share a part, so a very long
-    conversation becomes several rows that follow one another.
+    conversation becomes several rows that follow one another; their texts in
+    order of part, put together, are the whole conversation.
 
     ``narrators`` keep their own role in every rendering and take no
     perspective.  Turns without a speaker come from a user named unknown, who
@@ -43,7 +51,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     )
     narrates = F.coalesce(F.col("speaker").isin(*narrators), F.lit(False))
     people = said.where(F.col("speaker").isNotNull() & ~narrates).select("conv_id", F.col("speaker").alias("perspective")).distinct()
-    name = F.regexp_replace(F.coalesce("speaker", F.lit("unknown")), r"[\s<>|]+", "_")
+    name = _name(F.coalesce("speaker", F.lit("unknown")))
     role = F.when(narrates, name).when(F.col("speaker") == F.col("perspective"), "assistant").otherwise(F.concat(F.lit("user name="), name))
     head = F.concat(F.lit(START), role, F.lit("\n"))
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))

@@ -129,6 +129,13 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_keeps_large_ids_beside_missing_ones(spark):
+    large = (1 << 60) + 1
+    rows = [(large + i, "a b c", "x") for i in range(9)] + [(None, "a b", "x"), (None, "c", None), (large, "other words", "x")]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert collections.Counter(r.doc_id for r in got) == collections.Counter(r[0] for r in rows)
+
+
 def test_quality_scores_tell_held_out_documents_apart(spark, empty):
     rng = random.Random(5)
     rows = [(i, words(rng, 80) if i % 3 else " | ".join(words(rng, 1).upper() + "&&&" for _ in range(80))) for i in range(600)]
@@ -180,6 +187,35 @@ def test_personal_data_is_found_and_masked(spark, docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_numbers_in_another_spelling_are_found(spark):
+    """Made-up phone and card numbers, each repeated in a spelling that no pattern covers, beside other numbers."""
+    rng = random.Random(4)
+    rows, other = [], []
+    for i in range(300):
+        a, b = f"{rng.randint(200, 999)}", f"{rng.randint(1000000, 9999999)}"
+        rows.append((i, f"{words(rng, 9)} +1 {a} {b} {words(rng, 5)} or {a}/{b} {words(rng, 4)} {rng.randint(1, 99)} times"))
+        other.append((1000 + i, f"{words(rng, 9)} {a}/{b} in {rng.randint(1900, 2030)} and order {b} {words(rng, 5)} {rng.randint(1, 99)}"))
+    got = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows + other, "doc_id bigint, text string")).collect()}
+    texts = dict(rows)
+    added = {i: [(s.kind, texts[i][s.start : s.end]) for s in got[i].spans if s not in got[i].base] for i in texts}
+    assert sum(found == [("phone", re.search(r"\d+/\d+", texts[i])[0])] for i, found in added.items()) >= 290
+    assert all(not got[i].spans for i, _ in other)
+
+
+def test_marginals_match_all_labellings():
+    """On a chain, messages give exact marginals."""
+    rng = np.random.default_rng(5)
+    model = personal_data.LabelModel(np.log(rng.random((personal_data.SHAPES, 5))), *(x + x.T for x in rng.normal(size=(2, 5, 5))))
+    graph = personal_data.graph_of("a1 b22 and c333 b22")
+    graph.alike = np.array([[1, 3]])
+    graph.touching = np.array([[0, 1], [2, 3]])
+    total = np.zeros((4, 5))
+    for labels in np.ndindex(5, 5, 5, 5):
+        log = sum(model.node[s, x] for s, x in zip(graph.shapes, labels)) + model.alike[labels[1], labels[3]]
+        total[range(4), labels] += np.exp(log + sum(model.touching[labels[i], labels[j]] for i, j in graph.touching))
+    assert np.allclose(model.marginals(graph), total / total.sum(axis=1, keepdims=True), atol=0.02)
+
+
 def test_repeated_words_share_their_label():
     counts = np.zeros(personal_data._NODE + 2 * personal_data._PAIR)
     card, other = personal_data.graph_of("4111111111111111"), personal_data.graph_of("4111-1111-1111-1111")
@@ -260,7 +296,7 @@ def test_text_scores_count_and_predict(docs, empty):
         assert rows[i].base_score == pytest.approx(base)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), n)
         assert rows[i].score < 0 and rows[i].held_out == (i % 10 == 0)
-    assert context_mixing.score_texts(docs, "true").count() == docs.count()
+    assert {r.base_score for r in context_mixing.score_texts(docs, "true").collect()} == {0.0}  # nothing known, nothing ruled out
     assert context_mixing.score_texts(empty, "false").count() == 0
 
 

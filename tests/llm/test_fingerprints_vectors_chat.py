@@ -62,3 +62,25 @@ def test_each_participant_speaks_as_the_assistant(spark):
     assert perspectives.rotate_perspectives(turns.limit(0)).count() == 0
     plan = perspectives.rotate_perspectives(turns)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_vectors_of_equal_direction_rank_by_id(spark):
+    rng = np.random.default_rng(3)
+    one = rng.normal(size=16)
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(300)] + [(2000 + i, (one * (1 + i * 37 % 40)).tolist()) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = graph_search.nearest_neighbours(table, table.where("vec_id in (2000, 2039)"), shard=100).collect()
+    near = {(r.query_id, r["rank"]): r.vec_id for r in got}
+    assert [near[2000, k] for k in range(1, 6)] == [2001, 2002, 2003, 2004, 2005]
+    assert [near[2039, k] for k in range(1, 6)] == [2000, 2001, 2002, 2003, 2004]
+
+
+def test_speakers_and_long_conversations_stay_whole(spark):
+    # Made-up turns.
+    rows = [(1, i, ["a b", "a_b", "a|b"][i % 3], f"turn {i}") for i in range(600)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = {(r.perspective, r.part): r for r in perspectives.rotate_perspectives(turns).collect()}
+    assert len(got) == 9
+    whole = "".join(got["a b", part].text for part in range(3))
+    names = {"a b": "assistant", "a_b": "user name=a_b", "a|b": "user name=a%7Cb"}
+    assert whole == "".join(f"<|im_start|>{names[role]}\n{text}<|im_end|>\n" for _, _, role, text in rows)
