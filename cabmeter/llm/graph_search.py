@@ -3,8 +3,9 @@
 Vectors are dealt to shards of bounded size.  A shard links each vector to a
 few others: a greedy search from the middle of the graph proposes candidates,
 and pruning keeps a candidate only if no kept one is much nearer to it, so the
-edges point in different directions.  Every query walks every shard's graph
-with a beam of the best vectors so far.  What the shards find is ranked by the
+edges point in different directions.  The graphs are stored.  Every query walks
+every shard's graph with a beam of the best vectors so far; queries do so in
+blocks, so no group grows with their number.  What the shards find is ranked by the
 exact cosine of the original vectors in double precision.
 
 Vectors of equal direction are one node: all have the same cosine.  Of its rows
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from cabmeter.llm.storage import stored
 
 SHARD = 4096  # vectors
+QUERIES = 4096  # that search a shard in one group, about
 DEGREE = 24
 BEAM = 64
 RELAXED = 1.2  # a candidate goes if a kept one is this much nearer to it
@@ -123,28 +125,41 @@ def _unit(rows: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return x, (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
 
 
+_GRAPH = "dims int, shard int, ids binary, vectors binary, edges binary, start int"
+
+
+def _stored_graph(nodes: pd.DataFrame) -> pd.DataFrame:
+    """One shard's vectors and their graph, as a row."""
+    nodes = nodes.sort_values("vec_id")
+    exact, vectors = _unit(nodes["embedding"])
+    edges, start = build_graph(vectors)
+    ids = nodes["vec_id"].to_numpy(np.int64)
+    row = (nodes["dims"].iat[0], nodes["shard"].iat[0], ids.tobytes(), exact.tobytes(), edges.astype(np.int32).tobytes(), start)
+    return pd.DataFrame([row], columns=["dims", "shard", "ids", "vectors", "edges", "start"])
+
+
 def _search(k: int):
-    schema = ["query_id", "vec_id", "score"]
-
-    def run(nodes: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if nodes.empty or queries.empty:
-            return pd.DataFrame({c: [] for c in schema})
-        nodes = nodes.sort_values("vec_id")
-        ids = nodes["vec_id"].to_numpy()
-        exact, vectors = _unit(nodes["embedding"])
-        edges, start = build_graph(vectors)
-        found = []
+    def run(graphs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({c: [] for c in ("query_id", "vec_id", "score")})]
+        if graphs.empty or queries.empty:
+            return found[0]
+        graph = graphs.iloc[0]
+        ids = np.frombuffer(graph["ids"], np.int64)
+        exact = np.frombuffer(graph["vectors"], np.float64).reshape(len(ids), -1)
+        edges = np.frombuffer(graph["edges"], np.int32).reshape(len(ids), -1)
+        length = np.linalg.norm(exact, axis=1)
+        vectors = (exact / length[:, None]).astype(np.float32)
         for i in range(0, len(queries), TOGETHER):
             some = queries.iloc[i : i + TOGETHER]
             q, unit = _unit(some["embedding"])
-            best, _ = beam_search(vectors, edges, start, unit, max(BEAM, 2 * k))
+            best, _ = beam_search(vectors, edges, graph["start"], unit, max(BEAM, 2 * k))
             best = best[:, : 2 * k]
             row, col = np.nonzero(best >= 0)
             at = best[row, col]
             dot = np.einsum("nd,nd->n", q[row], exact[at])
-            score = dot / (np.linalg.norm(q[row], axis=1) * np.linalg.norm(exact[at], axis=1))
+            score = dot / (np.linalg.norm(q[row], axis=1) * length[at])
             found.append(pd.DataFrame({"query_id": some["vec_id"].to_numpy()[row], "vec_id": ids[at], "score": score}))
-        return pd.concat(found)
+        return pd.concat(found[1:])
 
     return run
 
@@ -161,7 +176,7 @@ def valid_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     return rows.where(v.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(v, lambda x: x != 0))
 
 
-def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", shard: int = SHARD) -> DataFrame:
+def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", shard: int = SHARD, together: int = QUERIES) -> DataFrame:
     """The ``k`` nearest rows of ``table`` found for each row of ``queries``.
 
     Returns query_id, rank (from 1), vec_id and score (cosine).  A query's own
@@ -181,9 +196,14 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5, id_col:
     nodes = copies.where("nth = 1").select("vec_id", "embedding", F.size("embedding").alias("length"))
     shards = stored(nodes.groupBy("length").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards")), "shards")
     nodes = nodes.join(shards, "length").select("vec_id", "embedding", F.col("length").alias("dims"), F.pmod(F.xxhash64("vec_id"), "shards").cast("int").alias("shard"))
-    asked = valid_vectors(queries, id_col, vector_col).withColumn("length", F.size("embedding")).join(shards, "length")
-    asked = asked.select("vec_id", "embedding", F.col("length").alias("dims"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    found = nodes.groupBy("dims", "shard").cogroup(asked.groupBy("dims", "shard")).applyInPandas(_search(k), "query_id bigint, vec_id bigint, score double")
+    graphs = stored(nodes.groupBy("dims", "shard").applyInPandas(_stored_graph, _GRAPH), "graphs")
+    asked = stored(valid_vectors(queries, id_col, vector_col), "queries")
+    blocks = max(1, -(-asked.count() // together))
+    asked = asked.withColumns({"length": F.size("embedding"), "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")}).join(shards, "length")
+    asked = asked.select("vec_id", "embedding", F.col("length").alias("dims"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "block")
+    searched = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    group = ["dims", "shard", "block"]
+    found = searched.groupBy(*group).cogroup(asked.groupBy(*group)).applyInPandas(_search(k), "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = stored(found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank"), "found")
     rows = found.withColumnRenamed("vec_id", "node").join(copies.select("node", "vec_id"), "node").where(F.col("vec_id") != F.col("query_id"))

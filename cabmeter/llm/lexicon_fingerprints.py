@@ -7,10 +7,11 @@ words in each subset, distinct and sorted, are hashed together.  A change of
 some words alters the hashes of their subsets only, so the share of equal
 hashes tells how alike two documents are.
 
-Long documents would change in every subset.  So the lexicon is thinned to a
-half, a quarter and so on until about one word falls into each subset, and the
-next thinner one is hashed too: documents of similar length have one of the two
-in common.
+Every word of the lexicon enters a hash of the whole lexicon's subsets.  A long
+document that is edited heavily changes in all of them, so its fingerprint also
+holds hashes of a lexicon thinned to a half, a quarter and so on until about one
+word falls into each subset, and of the next thinner one: documents of similar
+length have one of the two in common.
 
 Document frequencies are counted for 262,144 groups of words by hash, so the
 lexicon has a fixed size for any corpus.
@@ -50,9 +51,10 @@ def lexicon(docs: DataFrame, text_col: str = "text", least: float = LEAST, most:
 def with_fingerprint(docs: DataFrame, known: bytes, text_col: str = "text", out_col: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of each whole text added.
 
-    A fingerprint is two lines ``level:hash,hash,...`` with a hash for each
-    subset, empty where the text has no word.  Equal texts have equal
-    fingerprints.  Texts without a word of the lexicon, null and empty ones
+    A fingerprint is two or three lines ``level:hash,hash,...`` with a hash for
+    each subset, empty where the text has no word.  Line 0 covers all words of
+    the lexicon, so texts that differ in one of them differ in it.  Equal texts
+    have equal fingerprints.  Texts without a word of the lexicon, null and empty ones
     among them, have only empty hashes.
     """
     inside = lambda t: F.substring(F.lit(known), _group(t) + 1, F.lit(1)) == F.lit(b"\x01")
@@ -70,15 +72,16 @@ def with_fingerprint(docs: DataFrame, known: bytes, text_col: str = "text", out_
 
     level = F.ceil(F.log2(F.greatest(F.size("__terms") / SUBSETS, F.lit(1.0)))).cast("int")
     found = docs.withColumn("__terms", F.array_sort(F.filter(_terms(F.col(text_col)), inside))).withColumn("__level", level)
-    both = F.concat(line(F.col("__terms"), F.col("__level")), F.lit("\n"), line(F.col("__terms"), F.col("__level") + 1))
-    return found.withColumn(out_col, both).drop("__terms", "__level")
+    levels = F.array_distinct(F.array(F.lit(0), F.col("__level"), F.col("__level") + 1))
+    lines = F.transform(levels, lambda level: line(F.col("__terms"), level))
+    return found.withColumn(out_col, F.array_join(lines, "\n")).drop("__terms", "__level")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among the subsets that either text has words in, 0 to 1.
 
-    Taken at the level that both fingerprints hold; 0 if there is none.  Two
-    equal fingerprints have likeness 1.
+    The largest share of the levels that both fingerprints hold.  Two equal
+    fingerprints have likeness 1.
     """
     lines = lambda x: F.transform(F.split(x, "\n"), lambda line: F.split(line, ":"))
 

@@ -84,3 +84,38 @@ def test_speakers_and_long_conversations_stay_whole(spark):
     whole = "".join(got["a b", part].text for part in range(3))
     names = {"a b": "assistant", "a_b": "user name=a_b", "a|b": "user name=a%7Cb"}
     assert whole == "".join(f"<|im_start|>{names[role]}\n{text}<|im_end|>\n" for _, _, role, text in rows)
+
+
+def test_queries_in_many_blocks_find_the_same(spark):
+    rng = np.random.default_rng(4)
+    table = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(500)], "vec_id bigint, embedding array<double>")
+    search = lambda together: sorted(map(tuple, graph_search.nearest_neighbours(table, table.where("vec_id % 5 = 0"), shard=200, together=together).collect()))
+    assert search(7) == search(4096)
+
+
+def _plain_fingerprint_words(texts, least, most):
+    """Words of each text whose share of texts lies in the band."""
+    sets = [set((t or "").lower().split()) for t in texts]
+    share = {w: sum(w in s for s in sets) / len(texts) for w in set().union(*sets)}
+    return [{w for w in s if least <= share[w] <= most} for s in sets]
+
+
+def test_every_word_of_the_lexicon_enters_a_fingerprint(spark):
+    rng = random.Random(8)
+    vocabulary = [f"term{i}" for i in range(900)]
+    long = [" ".join(rng.sample(vocabulary, 300)) for _ in range(30)]
+    # Each differs from the first text in one word only.
+    first = long[0].split()
+    spare = next(w for w in vocabulary if w not in first)
+    changed = [" ".join([*first[:i], spare, *first[i + 1 :]]) for i in range(0, 300, 10)]
+    texts = [*long, *changed, " ".join(reversed(first)), None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    known = lexicon_fingerprints.lexicon(docs, least=0.01, most=1.0)
+    prints = [r.fingerprint for r in lexicon_fingerprints.with_fingerprint(docs, known).orderBy("doc_id").collect()]
+    words = _plain_fingerprint_words(texts, 0.01, 1.0)
+    for i, own in enumerate(words):
+        for j, other in enumerate(words[:i]):
+            assert (prints[i] == prints[j]) == (own == other)
+    near = spark.createDataFrame([(prints[0], prints[30]), (prints[0], prints[1])], "a string, b string")
+    edited, other = [r[0] for r in near.select(lexicon_fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert edited >= 0.9 and other < 0.5
