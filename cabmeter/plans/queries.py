@@ -23,6 +23,7 @@ from cabmeter.operators import (
     quantiles,
     refunds,
     reviews,
+    sharing,
     stats,
 )
 from cabmeter.plans import jobs
@@ -507,6 +508,11 @@ def demand_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_level_shifts(cleaned_trips(spark, folder))
 
 
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of each pair of zones, and how many pairs of them could share a taxi."""
+    return sharing.shared_ride_potential(cleaned_trips(spark, folder))
+
+
 # Stored layouts ------------------------------------------------------------------
 
 

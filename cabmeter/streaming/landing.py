@@ -39,6 +39,8 @@ from cabmeter.sources.trips import TRIP_FILE_PATTERN, read_trip_files
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+LEDGER_SCHEMA = "file_name string, file_path string, modified_at timestamp, batch_id long"
+
 TRIP_FILE_NAME = re.compile(TRIP_FILE_PATTERN)
 
 
@@ -85,7 +87,7 @@ def _landed_before(spark: SparkSession, ledger_uri: str, batch_id: int) -> set[s
     return {r["file_name"] for r in rows}
 
 
-def _write_partitions(df: DataFrame, uri: str, column: str) -> None:
+def write_partitions(df: DataFrame, uri: str, column: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -112,17 +114,17 @@ class _BatchLander:
         if not chosen:
             return
         raw = read_trip_files(spark, [p for p, _ in chosen.values()])
-        _write_partitions(raw, self.tables.landed, "source_file")
+        write_partitions(raw, self.tables.landed, "source_file")
         if self.tables.cleaned:
-            _write_partitions(clean_trips(raw, self.rules), self.tables.cleaned, "source_file")
+            write_partitions(clean_trips(raw, self.rules), self.tables.cleaned, "source_file")
         if self.tables.batch_counts:
             counts = cleaning_funnel(raw, self.rules).withColumn("batch_id", F.lit(batch_id))
-            _write_partitions(counts.coalesce(1), self.tables.batch_counts, "batch_id")
+            write_partitions(counts.coalesce(1), self.tables.batch_counts, "batch_id")
         ledger = spark.createDataFrame(
             [(name, path, modified, batch_id) for name, (path, modified) in chosen.items()],
-            "file_name string, file_path string, modified_at timestamp, batch_id long",
+            LEDGER_SCHEMA,
         )
-        _write_partitions(ledger.coalesce(1), self.tables.ledger, "batch_id")
+        write_partitions(ledger.coalesce(1), self.tables.ledger, "batch_id")
 
 
 def land_trip_files(
