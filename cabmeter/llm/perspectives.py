@@ -7,7 +7,7 @@ assistant says is trained on; the spans of these turns come with the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURNS_PER_ROW = 256
@@ -30,11 +30,13 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     """One rendering of each conversation for each of its participants.
 
     Returns conv_id, perspective (the participant who speaks as the
-    assistant), part, n_turns, text and trained (start and end of what the
+    assistant), part, piece, n_turns, text and trained (start and end of what the
     assistant says with its end mark, in code points).  Turns whose numbers
-    fall into the same ``turns_per_row`` share a part, so a very long
-    conversation becomes several rows that follow one another; their texts in
-    order of part, put together, are the whole conversation.
+    fall into the same ``turns_per_row`` share a part, and a part in which
+    numbers repeat so often that it has more turns than that is cut into pieces.
+    So a very long conversation becomes several rows that follow one another;
+    their texts in order of part and piece, put together, are the whole
+    conversation.
 
     ``narrators`` keep their own role in every rendering and take no
     perspective.  Turns without a speaker come from a user named unknown, who
@@ -50,6 +52,9 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
         _plain(F.coalesce(F.col(text_col), F.lit(""))).alias("content"),
     )
     narrates = F.coalesce(F.col("speaker").isin(*narrators), F.lit(False))
+    said = said.withColumn("part", F.floor(F.col("turn") / turns_per_row))
+    nth = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("turn", "speaker", "content"))
+    said = said.withColumn("piece", F.floor((nth - 1) / turns_per_row))
     people = said.where(F.col("speaker").isNotNull() & ~narrates).select("conv_id", F.col("speaker").alias("perspective")).distinct()
     name = _name(F.coalesce("speaker", F.lit("unknown")))
     role = F.when(narrates, name).when(F.col("speaker") == F.col("perspective"), "assistant").otherwise(F.concat(F.lit("user name="), name))
@@ -57,7 +62,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
     line = F.struct("turn", "speaker", "content", head.alias("head"), own.alias("own"))
     parts = said.join(people, "conv_id").withColumn("line", line)
-    parts = parts.groupBy("conv_id", "perspective", F.floor(F.col("turn") / turns_per_row).alias("part")).agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    parts = parts.groupBy("conv_id", "perspective", "part", "piece").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
     def step(state: Column, x: Column) -> Column:
         start = state.at + F.length(x.head)
@@ -71,6 +76,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
         "conv_id",
         "perspective",
         "part",
+        "piece",
         F.size("lines").alias("n_turns"),
         F.array_join(F.transform("lines", lambda x: F.concat(x.head, x.content, F.lit(END + "\n"))), "").alias("text"),
         F.aggregate("lines", nothing, step).trained.alias("trained"),

@@ -119,3 +119,13 @@ def test_every_word_of_the_lexicon_enters_a_fingerprint(spark):
     near = spark.createDataFrame([(prints[0], prints[30]), (prints[0], prints[1])], "a string, b string")
     edited, other = [r[0] for r in near.select(lexicon_fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
     assert edited >= 0.9 and other < 0.5
+
+
+def test_turns_without_numbers_are_cut_into_pieces(spark):
+    # Made-up turns.
+    rows = [(1, None, "ann", f"turn {i:03}") for i in range(700)] + [(1, 1, "bo", "end")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = sorted(perspectives.rotate_perspectives(turns).where("perspective = 'ann'").collect(), key=lambda r: (r.part, r.piece))
+    assert [r.n_turns for r in got] == [256, 256, 189]
+    lines = [f"<|im_start|>assistant\n{text}<|im_end|>\n" for _, _, _, text in rows[:-1]]
+    assert "".join(r.text for r in got) == "".join(lines) + "<|im_start|>user name=bo\nend<|im_end|>\n"
