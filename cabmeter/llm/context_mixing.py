@@ -7,9 +7,9 @@ told first.  Every word is then spelled bit by bit, in two layers:
 1. Hashed contexts, the last none to five letters with the bits of the letter so
    far, each predict the next bit from what followed them in words seen once.
    Their predictions are mixed in the logistic domain.  The weights depend on the
-   longest context that has been seen (the gate) and are learned online, a step
-   after each bit, and a table refines the mixed prediction by what came of
-   similar ones.
+   longest context that has been seen (the gate), and a table refines the mixed
+   prediction by what came of similar ones.  Both start from some words, learned
+   online, a step after each bit; all words seen once then correct them.
 2. That is mixed with what followed the whole beginning of the word, in all
    training texts and in those of the class.  These weights depend on how often
    the beginning was seen and are learned from all words, each left out once.
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,16 +37,19 @@ from cabmeter.llm.storage import stored
 from cabmeter.llm.words import mix, words_of
 
 ORDERS = 6  # contexts of 0 to 5 letters
-SLOTS = 1 << 16  # hashed contexts of each order
+SLOTS = 1 << 19  # hashed contexts of each order; every task holds their counts, 25 MB
+CELLS = 1 << 16  # counts that are added up together
 LONGEST = 24  # letters; longer words are spelled in parts
 CLASSES = 6
-CLASS_DOCS = 4000  # training documents, about, that the classes are found from
+CLASS_DOCS = 4000  # training documents, about, that the search for classes starts from
+CLASS_ROUNDS = 5  # over all training documents
 HASHED = 512  # groups of words that tell the classes apart
-FITTED_WORDS = 16_000  # words seen once that the mixing weights are learned from
+START_WORDS = 16_000  # words seen once, about, that the mixing weights start from
 BLOCK_DOCS = 2000
 CHUNK = 1 << 14  # words in order that are spelled together
 LEARNING_RATE = 0.02
 STEPS = 24  # of the refinement, over the logit of the mixed prediction
+SLOPES = (ORDERS + 1) * (ORDERS + 1) * ORDERS + 2 * 256 * (STEPS + 1)  # numbers in ``SpellingModel.slopes``
 END = b""
 
 _ORDER = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
@@ -89,9 +92,9 @@ def _bits(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         context = _contexts(letters, alive, t)
 
 
-def spelling_counts(words: list[bytes]) -> np.ndarray:
-    """How often each slot was followed by 0 and by 1."""
-    counts = np.zeros(2 * ORDERS * SLOTS, np.int64)
+def spelling_counts(words: list[bytes], counts: np.ndarray | None = None) -> np.ndarray:
+    """How often each slot was followed by 0 and by 1, added to earlier ``counts``."""
+    counts = np.zeros(2 * ORDERS * SLOTS, np.int64) if counts is None else counts
     for i in range(0, len(words), 4096):
         for _, slots, _, bit in _bits(_letters(words[i : i + 4096])):
             np.add.at(counts, (2 * slots + bit[:, None]).ravel(), 1)
@@ -145,6 +148,42 @@ class SpellingModel:
                 self.refined += (value - cell * self.refined) / (cell + 50)
         return total
 
+    def slopes(self, words: list[bytes]) -> np.ndarray:
+        """How sorted words, which the counts contain once each, would change the model.
+
+        Curvature and slope of each gate's weights, then how many bits met each
+        cell of the refinement and how many of them were 1.  Sums of this over
+        parts of the words are for ``corrected``.
+        """
+        curvature, slope = np.zeros((ORDERS + 1, ORDERS, ORDERS)), np.zeros((ORDERS + 1, ORDERS))
+        cells, parts = np.zeros((2, 256, STEPS + 1)), []
+
+        def visit(slots: np.ndarray, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            for bit in (0, 1):
+                rows = np.flatnonzero(counts[:, bit, 0])
+                n, times = self.counts[slots[rows]], counts[rows, bit, 0]
+                n[:, :, bit] = np.maximum(n[:, :, bit] - 1, 0)  # leave out the word itself
+                _, x, gate, mixed, nearest = self.predict(n, node[rows])
+                parts.append((x, gate, times * mixed * (1 - mixed), times * (bit - mixed)))
+                for cell in cells[: 1 + bit]:
+                    np.add.at(cell, (node[rows], nearest), times)
+            return np.zeros((len(node), 2, 1), np.float32)
+
+        if words:
+            _walk(_first_letters(words), np.repeat(np.arange(len(words) + 1), 2).reshape(-1, 2), ((), ()), visit)
+            x, gate, spread, error = map(np.concatenate, zip(*parts))
+            for g in np.unique(gate):
+                a = x[gate == g]
+                curvature[g], slope[g] = a.T @ (a * spread[gate == g, None]), error[gate == g] @ a
+        return np.concatenate([curvature.ravel(), slope.ravel(), cells.ravel()])
+
+    def corrected(self, slopes: np.ndarray) -> SpellingModel:
+        """One Newton step of the weights and a new refinement, from the ``slopes`` of all words."""
+        curvature, slope, cells = np.split(slopes, np.cumsum([(ORDERS + 1) * ORDERS**2, (ORDERS + 1) * ORDERS]))
+        step = np.linalg.solve(curvature.reshape(-1, ORDERS, ORDERS) + np.eye(ORDERS), slope.reshape(-1, ORDERS, 1))[:, :, 0]
+        met, ones = cells.reshape(2, 256, STEPS + 1)
+        return SpellingModel(self.counts, self.weights + np.clip(step, -0.5, 0.5), (ones + 50 * self.refined) / (met + 50))
+
     def logs(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word's spelling."""
         if not words:
@@ -322,13 +361,19 @@ class WordModel:
 
         def visit(slots: np.ndarray, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
             own = counts[:, :, :-1]
-            n, out = own.sum(axis=2), np.empty(own.shape, np.float32)
+            n = own.sum(axis=2)
             p, _, orders, *_ = self.spelling.predict(self.spelling.counts[slots], node)
-            for k in range(own.shape[2]):
-                x, gate = _evidence(p, orders, n, own[:, :, k])
+
+            def bits(rows: np.ndarray | slice, in_class: np.ndarray) -> np.ndarray:
+                x, gate = _evidence(p[rows], orders[rows], n[rows], in_class)
                 logit = np.clip((self.weights[gate] * x).sum(axis=1), -16, 16)
-                out[:, 0, k], out[:, 1, k] = -np.log1p(np.exp(logit)), -np.log1p(np.exp(-logit))
-            return out / np.float32(np.log(10))
+                return -np.log1p(np.exp(np.stack([logit, -logit], axis=1))) / np.float32(np.log(10))
+
+            # All classes without the beginning share one prediction.
+            out = np.repeat(bits(slice(None), np.zeros_like(n))[:, :, None], own.shape[2], axis=2)
+            rows, k = np.nonzero(own.any(axis=1))
+            out[rows, :, k] = bits(rows, own[rows, :, k])
+            return out
 
         out = _walk(_first_letters(words), _sums(n, in_class), self.around[chunk], visit)
         long = [i for i, w in enumerate(words) if len(w) > LONGEST]
@@ -342,13 +387,13 @@ def _of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield batch.column(0)[i].as_py(), batch.column(1)[i].values, *[batch.column(k)[i].values.to_numpy() for k in (2, 3)]
 
 
-def _planes(x: np.ndarray) -> bytes:
+def _planes(x: np.ndarray, width: int = 4) -> bytes:
     """All lowest bytes, then all second ones and so on, which compresses well."""
-    return x.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return x.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _from_planes(data: bytes, width: int = 4) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 class _Numbered(dict):
@@ -359,23 +404,64 @@ class _Numbered(dict):
         return n
 
 
-def _profile(groups: np.ndarray) -> np.ndarray:
-    """How often a text has words of each group, as a vector of length 1."""
-    x = np.sqrt(np.bincount(groups, minlength=HASHED))
-    return x / max(1.0, np.sqrt((x * x).sum()))
+def _profile(n: np.ndarray) -> np.ndarray:
+    """How often texts have words of each group, as vectors of length 1."""
+    return np.sqrt(n / np.maximum(1, n.sum(axis=-1, keepdims=True)))
+
 
+def _groups(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w) % HASHED for w in words), np.int64)
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _group_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many words of each group every text has."""
     for batch in batches:
-        rows = [_profile(np.array([zlib.crc32(w) % HASHED for w in words_of(t.as_py())], np.int64)) for t in batch.column(0)]
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32()))], ["profile"])
+        number = _Numbered()
+        texts = [np.fromiter(map(number.__getitem__, words_of(t.as_py())), np.int64) for t in batch.column(1)]
+        groups = _groups(number)
+        rows = [np.bincount(groups[t], minlength=HASHED) for t in texts]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], ["id", "n"])
+
+
+def _class_sums(centres: np.ndarray):
+    """Sums of the profiles nearest to each centre, in whole millionths so that their order is no matter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            x = _profile(batch.column(0).flatten().to_numpy().reshape(-1, HASHED))
+            own = (x @ centres.T).argmax(axis=1)
+            for k in np.unique(own):
+                total[k] += np.rint(x[own == k] * 1e6).astype(np.int64).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["total"])
 
+    return run
 
-def find_classes(profiles: list[list[float]], seed: int = 0) -> np.ndarray:
-    """Centres of ``CLASSES`` classes of texts, by spherical k-means."""
-    if not profiles:
+
+def _added(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum of arrays of one ``size``, place by place."""
+    total = np.zeros(size)
+    for at, value in parts.select(F.posexplode("total")).groupBy("pos").agg(F.sum("col")).collect():
+        total[at] = value
+    return total
+
+
+def text_classes(training: DataFrame) -> np.ndarray:
+    """Centres of the classes of ``training`` (id, text): k-means over all texts, begun with some."""
+    n = stored(training.mapInArrow(_group_counts, "id bigint, n array<int>"), "word-groups")
+    some = n.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n.count()))) < CLASS_DOCS).select("n").toArrow()["n"].to_pylist()
+    centres = find_classes(_profile(np.array(some).reshape(-1, HASHED)))
+    for _ in range(CLASS_ROUNDS):
+        sums = _added(n.select("n").mapInArrow(_class_sums(centres), "total array<bigint>"), centres.size).reshape(centres.shape)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(1, length), centres)
+    return centres
+
+
+def find_classes(x: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Centres of ``CLASSES`` classes of profiles, by spherical k-means."""
+    if not len(x):
         return np.zeros((1, HASHED))
-    x = np.array(profiles)
     rng = np.random.default_rng(seed)
     centres = x[rng.integers(len(x))][None]
     while len(centres) < CLASSES:  # next, the text least like the centres, but for outliers
@@ -405,8 +491,8 @@ def _blocks(centres: np.ndarray):
                     own = [*words_of(text.as_py()), END]
                     tokens.append(np.fromiter(map(number.__getitem__, own), np.uint32, len(own)))
                 words = np.array([*number, None], object)[:-1]
-                groups = np.fromiter((zlib.crc32(w) % HASHED for w in words), np.int64, len(words))
-                kinds = (np.array([_profile(groups[t[:-1]]) for t in tokens]) @ centres.T).argmax(axis=1)
+                groups = _groups(words)
+                kinds = (_profile(np.array([np.bincount(groups[t[:-1]], minlength=HASHED) for t in tokens])) @ centres.T).argmax(axis=1)
                 for k in np.unique(kinds):
                     own = np.flatnonzero(kinds == k)
                     together = np.concatenate([tokens[j] for j in own])
@@ -422,12 +508,28 @@ def _blocks(centres: np.ndarray):
     return run
 
 
+_CELLS_DDL = "first bigint, counts binary"
+
+
+def _cells(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array([_planes(n, 8) for n in counts.values()], pa.binary())], ["first", "counts"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = spelling_counts([])
+    for batch in batches:
+        spelling_counts(batch.column(0).to_pylist(), total)
+    for i in range(0, len(total), CELLS):
+        if total[i : i + CELLS].any():
+            yield _cells({i: total[i : i + CELLS]})
+
+
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(2 * ORDERS * SLOTS, np.int64)
+    total: dict = defaultdict(int)
     for batch in batches:
-        total += spelling_counts(batch.column(0).to_pylist())
-    cells = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+        for first, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total[first] = total[first] + _from_planes(counts.as_py(), 8)
+    yield _cells(total)
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text", add: float = 0.1) -> DataFrame:
@@ -443,8 +545,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     no rows; other columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(held_out), F.lit(False)).alias("out"))
-    chosen = F.pmod(F.xxhash64("id"), F.lit(max(1, docs.count()))) < CLASS_DOCS
-    centres = find_classes([r[0] for r in source.where(chosen & ~F.col("out")).select("text").mapInArrow(_profiles, "profile array<float>").collect()])
+    centres = text_classes(source.where(~F.col("out")).select("id", "text"))
     blocks = stored(source.mapInArrow(_blocks(centres), _BLOCK_DDL), "word-blocks")
     words = blocks.select("block", "class", F.posexplode(F.arrays_zip("words", "trained"))).select("block", "class", F.col("pos").alias("number"), F.col("col.words").alias("word"), F.col("col.trained").alias("n"))
     in_class = [F.sum(F.when(F.col("class") == k, F.col("n")).otherwise(0)) for k in range(len(centres))]
@@ -455,14 +556,21 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     totals = chunks.agg(F.sum(F.aggregate("n", F.lit(0).cast("bigint"), lambda a, x: a + x)), count(lambda x: x > 0), count(lambda x: x == 1)).first()
     n, different, once = [int(x or 0) for x in totals]
 
-    counts = np.zeros(2 * ORDERS * SLOTS, np.int64)
-    # 2 * ORDERS * SLOTS rows at most.
-    cells = single.mapInArrow(_summed, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    chosen = F.pmod(F.xxhash64("word"), F.lit(max(1, once))) < FITTED_WORDS
+    counts = spelling_counts([])
+    for first, cells in single.mapInArrow(_counted, _CELLS_DDL).repartition("first").mapInArrow(_summed, _CELLS_DDL).collect():
+        counts[first : first + CELLS] = _from_planes(cells, 8)
+    chosen = F.pmod(F.xxhash64("word"), F.lit(max(1, once))) < START_WORDS
     some = sorted(bytes(r[0]) for r in single.where(chosen).collect())
     np.random.default_rng(0).shuffle(some)
     model = SpellingModel.fit(counts, some)
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOPES)
+        for _, words, n, _ in _of_chunks(batches):
+            total += model.slopes(words.filter(pa.array(n == 1)).to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
+
+    model = model.corrected(_added(chunks.mapInArrow(slopes, "total array<double>"), SLOPES))
     edges = {}
     # Two words of each CHUNK.
     for chunk, first, last, both in chunks.select("chunk", F.get("words", F.lit(0)), F.element_at("words", -1), "edges").collect():
@@ -477,11 +585,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
                 total += np.hstack([curvature.reshape(GATES, 9), weighted])
         yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["total"])
 
-    parts = chunks.mapInArrow(learned, "total array<double>").select(F.posexplode("total")).groupBy("pos").agg(F.sum("col")).collect()
-    total = np.zeros(GATES * 12)
-    for at, value in parts:
-        total[at] = value
-    total = total.reshape(GATES, 12)
+    total = _added(chunks.mapInArrow(learned, "total array<double>"), GATES * 12).reshape(GATES, 12)
     weights = np.linalg.solve(total[:, :9].reshape(-1, 3, 3) + np.eye(3), (total[:, 9:] + _START)[:, :, None])[:, :, 0]
     speller = WordModel(model, speller.around, weights.astype(np.float32))
 

@@ -311,6 +311,44 @@ def test_spelling_learns_letters():
     assert len(long) == 2 and long[0] < long[1]
 
 
+def test_every_word_seen_once_corrects_the_spelling_model():
+    rng = random.Random(5)
+    known = sorted({"".join(rng.choice(["tion", "re", "an", "the", "ou"]) for _ in range(rng.randint(1, 4))).encode() for _ in range(500)})
+    start = context_mixing.SpellingModel.fit(context_mixing.spelling_counts(known), known[::50])
+    whole = start.slopes(known)
+    assert whole == pytest.approx(sum(start.slopes(known[i : i + 90]) for i in range(0, len(known), 90)), abs=1e-6)
+    assert not start.slopes([]).any()
+
+    # The same sums, one word and one bit at a time.
+    curvature, slope = np.zeros((7, 6, 6)), np.zeros((7, 6))
+    for word in known:
+        for _, slots, node, bit in context_mixing._bits(context_mixing._letters([word])):
+            n = start.counts[slots].copy()
+            n[0, :, bit[0]] -= 1
+            _, x, gate, mixed, _ = start.predict(np.maximum(n, 0), node)
+            curvature[gate[0]] += np.outer(x[0], x[0]) * mixed * (1 - mixed)
+            slope[gate[0]] += (bit[0] - mixed[0]) * x[0]
+    assert whole[: 7 * 42] == pytest.approx(np.concatenate([curvature.ravel(), slope.ravel()]), rel=1e-3, abs=1e-2)
+
+    def left_out(model):
+        return sum(context_mixing.SpellingModel(context_mixing.spelling_counts([w for w in known if w != word]).reshape(-1, 2).astype(np.float32), model.weights, model.refined).logs([word])[0] for word in known[::40])
+
+    assert left_out(start.corrected(whole)) > left_out(start)
+
+
+def test_classes_come_from_all_training_texts(spark, monkeypatch):
+    """Two made-up languages; the search starts from a few texts and ends at the means of all."""
+    monkeypatch.setattr(context_mixing, "CLASS_DOCS", 40)
+    monkeypatch.setattr(context_mixing, "CLASSES", 2)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["le la un est", "der die ein ist"][i % 2].split()) for _ in range(30)) for i in range(200)]
+    centres = context_mixing.text_classes(spark.createDataFrame([*enumerate(texts), (None, None)], "id bigint, text string").repartition(3))
+    profiles = np.array([context_mixing._profile(np.bincount(context_mixing._groups(words_of(t)), minlength=context_mixing.HASHED)) for t in texts])
+    means = [profiles[i::2].sum(axis=0) for i in (0, 1)]
+    likeness = np.array([m / np.linalg.norm(m) for m in means]) @ centres.T
+    assert sorted(likeness.max(axis=1)) == pytest.approx([1, 1], abs=1e-4) and set(likeness.argmax(axis=1)) == {0, 1}
+
+
 def test_seen_words_are_spelled_too(spark):
     """Of two words seen equally often, the one with usual letters is likelier."""
     rng = random.Random(6)
