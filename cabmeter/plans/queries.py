@@ -24,6 +24,7 @@ from cabmeter.operators import (
     refunds,
     reviews,
     sharing,
+    sketches,
     stats,
 )
 from cabmeter.plans import jobs
@@ -212,6 +213,13 @@ def exact_quantile_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quantiles.exact_quantile_profile(cleaning.valid_trips(raw_trips(spark, folder)))
 
 
+def stored_trip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of valid trips for each file and for all, from sketches stored file by file."""
+    out = run_folder(spark, "trip_sketches")
+    sketches.store_sketches(cleaning.valid_trips(raw_trips(spark, folder)), out)
+    return sketches.sketched_quantiles(sketches.read_sketches(spark, out))
+
+
 def threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips above each candidate cap."""
     return quality.threshold_counts(cleaning.valid_trips(raw_trips(spark, folder)))
