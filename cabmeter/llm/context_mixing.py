@@ -107,6 +107,14 @@ class SpellingModel:
     weights: np.ndarray  # by gate and order
     refined: np.ndarray  # by order-0 node and step
 
+    def __getstate__(self) -> dict:
+        """Most counts are small, so tasks are sent them compressed."""
+        return {**self.__dict__, "counts": zlib.compress(_planes(self.counts.ravel(), 8), 1)}
+
+    def __setstate__(self, state: dict) -> None:
+        counts = _from_planes(zlib.decompress(state["counts"]), 8).reshape(-1, 2).astype(np.float32)
+        self.__dict__.update(state, counts=counts)
+
     @staticmethod
     def fit(counts: np.ndarray, words: list[bytes]) -> SpellingModel:
         """Learn the weights online from ``words``, which ``counts`` contains once each."""
@@ -119,8 +127,8 @@ class SpellingModel:
     def predict(self, n: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
         """Chance that the next bit is 1, by counts (row, order, bit), and what it was mixed from."""
         x = np.log((n[:, :, 1] + 0.2) / (n[:, :, 0] + 0.2))
-        gate = (n.sum(axis=2) > 0).sum(axis=1)
-        logit = np.clip((self.weights[gate] * x).sum(axis=1), -11.9, 11.9)
+        gate = np.einsum("ij->i", (n[:, :, 0] + n[:, :, 1] > 0).astype(np.int64))
+        logit = np.clip(np.einsum("ij,ij->i", self.weights[gate], x), -11.9, 11.9)
         mixed = 1 / (1 + np.exp(-logit))
         at = logit + STEPS / 2
         low = at.astype(np.int64)
@@ -204,9 +212,9 @@ _START = np.array([[1.0, 0, 0]] * (ORDERS + 1) + [[0.3, 0.4, 0.4]] * 30)
 def _evidence(p: np.ndarray, orders: np.ndarray, n: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What the second layer mixes, and its gate: ``n`` and ``own`` count (row, bit) in all texts and in the class."""
     ratio = lambda c: np.log((c[:, 1] + np.float32(0.2)) / (c[:, 0] + np.float32(0.2)))
-    total = n.sum(axis=1)
-    seen, in_class = _SEEN[np.minimum(total, 256).astype(np.int64)], _SEEN_IN_CLASS[np.minimum(own.sum(axis=1), 8).astype(np.int64)]
-    gate = np.where(total > 0, ORDERS + 1 + (seen * 3 + in_class) * 2 + (n.min(axis=1) == 0), orders)
+    total = n[:, 0] + n[:, 1]
+    seen, in_class = _SEEN[np.minimum(total, 256).astype(np.int64)], _SEEN_IN_CLASS[np.minimum(own[:, 0] + own[:, 1], 8).astype(np.int64)]
+    gate = np.where(total > 0, ORDERS + 1 + (seen * 3 + in_class) * 2 + (np.minimum(n[:, 0], n[:, 1]) == 0), orders)
     return np.stack([np.log(p / (1 - p)).astype(np.float32), ratio(n), ratio(own)], axis=1), gate
 
 
@@ -341,7 +349,7 @@ class WordModel:
 
         def visit(slots: np.ndarray, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
             own, once = counts[:, :, :-1], counts[:, :, -1]
-            n = own.sum(axis=2)
+            n = np.einsum("ijk->ij", own)
             for bit in (0, 1):
                 rows = np.flatnonzero(n[:, bit])
                 letters = self.spelling.counts[slots[rows]]
@@ -361,17 +369,17 @@ class WordModel:
 
         def visit(slots: np.ndarray, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
             own = counts[:, :, :-1]
-            n = own.sum(axis=2)
+            n = np.einsum("ijk->ij", own)
             p, _, orders, *_ = self.spelling.predict(self.spelling.counts[slots], node)
 
             def bits(rows: np.ndarray | slice, in_class: np.ndarray) -> np.ndarray:
                 x, gate = _evidence(p[rows], orders[rows], n[rows], in_class)
-                logit = np.clip((self.weights[gate] * x).sum(axis=1), -16, 16)
+                logit = np.clip(np.einsum("ij,ij->i", self.weights[gate], x), -16, 16)
                 return -np.log1p(np.exp(np.stack([logit, -logit], axis=1))) / np.float32(np.log(10))
 
             # All classes without the beginning share one prediction.
             out = np.repeat(bits(slice(None), np.zeros_like(n))[:, :, None], own.shape[2], axis=2)
-            rows, k = np.nonzero(own.any(axis=1))
+            rows, k = np.nonzero(own[:, 0] + own[:, 1])
             out[rows, :, k] = bits(rows, own[rows, :, k])
             return out
 
