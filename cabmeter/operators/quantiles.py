@@ -2,15 +2,14 @@
 
 Exact quantiles are found by distributed selection instead of a global sort
 or Spark's ``percentile`` (which keeps every distinct value of a group in one
-task).  For each wanted rank the value range is narrowed to a bracket with
-``percentile_approx`` restricted to the current bracket; exact counts then
-confirm that the bracket holds the rank, and once a bracket holds at most
+task).  For each wanted rank the value range is narrowed to a bracket: the
+values of a bracket are counted in bins of equal width, and the bin that holds
+the rank becomes the next bracket.  Once a bracket holds at most
 ``max_bracket_rows`` rows its distinct values are counted and ranked with a
-window that only sees that bracket.  Each narrowing step shrinks a bracket by
-about the approximation's accuracy (10,000x by default), so a trillion rows
-need two narrowing steps, and no task ever ranks more than
-``max_bracket_rows`` values.  Only per-target summaries (a few numbers per
-wanted rank) reach the driver.
+window that only sees that bracket.  Each step reads one column at a time and
+keeps a few thousand counts for it, so its work grows with the rows alone, and
+no task ever ranks more than ``max_bracket_rows`` values.  Only these counts
+and a few numbers per wanted rank reach the driver.
 
 Approximate quantiles are one ``percentile_approx`` aggregate (rank error at
 most ``rel_error * n``).
@@ -21,6 +20,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,20 +53,69 @@ def _in_bracket(x: Column, lo: float | None, hi: float | None) -> Column:
     return cond
 
 
+def _bracket_values(df: DataFrame, columns: dict[str, Column], brackets: list[tuple]) -> DataFrame:
+    """(gid, x): the values in each bracket (column, lo, hi), numbered by its place in the list.
+
+    Every bracket has its own scan, which reads only the columns it needs.
+    """
+    frames = [
+        df.select(F.lit(gid).alias("gid"), columns[column].alias("x")).where(_in_bracket(F.col("x"), lo, hi))
+        for gid, (column, lo, hi) in enumerate(brackets)
+    ]
+    return reduce(DataFrame.unionAll, frames)
+
+
+def _finite(x: Column) -> Column:
+    return F.when(F.abs(x) < F.lit(math.inf), x)
+
+
+def _count_bins(df: DataFrame, columns: dict[str, Column], brackets: list[tuple], accuracy: int) -> list[list[tuple]]:
+    """Per bracket, (rows, least value, greatest value) of each bin that has rows, in ascending order.
+
+    Infinite values and NaN, which ranks last, have bins of their own.
+    """
+    whole = sorted({c for c, lo, _ in brackets if lo is None})
+    ends = {}
+    if whole:
+        row = df.agg(*[f(_finite(columns[c])) for c in whole for f in (F.min, F.max)]).first()
+        ends = {c: (row[2 * i], row[2 * i + 1]) for i, c in enumerate(whole)}
+    edges = [(gid, *(ends[c] if lo is None else (lo, hi))) for gid, (c, lo, hi) in enumerate(brackets)]
+    # Halves, because the width of a range may exceed the largest double.
+    scales = {gid: (lo / 2, hi / 2 - lo / 2) for gid, lo, hi in edges if lo is not None and hi / 2 > lo / 2}
+    frames = []
+    for gid, bracket in enumerate(brackets):
+        x = F.col("x")
+        start, width = scales.get(gid, (0.0, 0.0))
+        place = F.floor((_finite(x) / 2 - F.lit(start)) / F.lit(width) * accuracy) if width else F.lit(0)
+        place = F.when(F.isnan(x), accuracy + 2).when(x == math.inf, accuracy + 1).when(x == -math.inf, -1).otherwise(place)
+        frames.append(_bracket_values(df, columns, [bracket]).select(F.lit(gid).alias("gid"), place.cast("int").alias("bin"), "x"))
+    rows = (
+        reduce(DataFrame.unionAll, frames)
+        .groupBy("gid", "bin")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+        .collect()
+    )
+    bins: list[list[tuple]] = [[] for _ in brackets]
+    for r in sorted(rows, key=lambda r: (r["gid"], r["bin"])):
+        bins[r["gid"]].append((r["n"], r["lo"], r["hi"]))
+    return bins
+
+
 def order_statistics(
     df: DataFrame,
     columns: dict[str, Column],
     ranks: dict[str, list[int]],
     counts: dict[str, int],
     max_bracket_rows: int = 1_000_000,
-    accuracy: int = 10_000,
+    accuracy: int = 4096,
     max_rounds: int = 8,
 ) -> dict[tuple[str, int], float]:
     """Exact k-th smallest values of several columns.
 
     ``columns`` maps a name to a double expression whose missing values are
     null; ``ranks`` lists the 1-based ranks wanted per name; ``counts`` gives
-    each name's number of non-null values.  Returns {(name, rank): value}.
+    each name's number of non-null values.  A step divides a bracket into
+    ``accuracy`` bins.  Returns {(name, rank): value}.
     """
     targets = []
     for name, rs in ranks.items():
@@ -75,60 +124,26 @@ def order_statistics(
                 targets.append(_Target(name, r, 0, counts[name]))
     if not targets:
         return {}
-    if any(t.inside > max_bracket_rows for t in targets):
-        # Narrowing scans the values several times: project them once and
-        # spread a narrow input over the available cores.
-        names = sorted(columns)
-        df = spread(df.select(*[columns[c].alias(f"v{i}") for i, c in enumerate(names)]))
-        columns = {c: F.col(f"v{i}") for i, c in enumerate(names)}
 
     for _ in range(max_rounds):
         wide = [t for t in targets if not t.settled and t.inside > max_bracket_rows]
         if not wide:
             break
-        # Narrow: approximate ranks r - margin and r + margin inside each
-        # bracket; targets sharing a column and bracket share one sketch.
-        sketches: dict[tuple, list[float]] = {}
-        wanted = []
+        # Targets sharing a column and bracket share its bins.
+        brackets = list(dict.fromkeys((t.column, t.lo, t.hi) for t in wide))
+        bins = dict(zip(brackets, _count_bins(df, columns, brackets, accuracy)))
         for t in wide:
-            margin = 2 * t.inside / accuracy + 1
-            p_lo = min(max((t.rank - t.below - margin) / t.inside, 0.0), 1.0)
-            p_hi = min(max((t.rank - t.below + margin) / t.inside, 0.0), 1.0)
-            key = (t.column, t.lo, t.hi)
-            probs = sketches.setdefault(key, [])
-            probs.extend([p_lo, p_hi])
-            wanted.append((t, key, p_lo, p_hi))
-        keys = list(sketches)
-        aggs = []
-        for i, key in enumerate(keys):
-            column, lo, hi = key
-            x = columns[column]
-            sketches[key] = sorted(set(sketches[key]))
-            inside = F.when(_in_bracket(x, lo, hi), x)
-            aggs.append(F.percentile_approx(inside, sketches[key], accuracy).alias(f"b{i}"))
-        row = df.agg(*aggs).first()
-        approx = {
-            key: dict(zip(sketches[key], row[f"b{i}"])) for i, key in enumerate(keys)
-        }
-        proposals = [(t, (approx[key][p_lo], approx[key][p_hi])) for t, key, p_lo, p_hi in wanted]
-        # Confirm with exact counts in one more scan.
-        aggs = []
-        for i, (t, b) in enumerate(proposals):
-            x = columns[t.column]
-            old = _in_bracket(x, t.lo, t.hi)
-            aggs.append(F.count_if(old & (x < F.lit(b[0]))).alias(f"below{i}"))
-            aggs.append(F.count_if(old & (x >= F.lit(b[0])) & (x <= F.lit(b[1]))).alias(f"in{i}"))
-        exact = df.agg(*aggs).first()
-        for i, (t, b) in enumerate(proposals):
-            below = t.below + exact[f"below{i}"]
-            inside = exact[f"in{i}"]
-            if below < t.rank <= below + inside and inside < t.inside:
-                t.lo, t.hi, t.below, t.inside = float(b[0]), float(b[1]), below, inside
-                if t.lo == t.hi:
-                    # A bracket of one repeated value: that value has the rank.
-                    t.value, t.settled = t.lo, True
-            else:
-                # No narrower bracket was confirmed; rank inside the current one.
+            before = t.inside
+            for n, lo, hi in bins[t.column, t.lo, t.hi]:
+                if t.rank <= t.below + n:
+                    break
+                t.below += n
+            t.lo, t.hi, t.inside = lo, hi, n
+            if lo == hi or math.isnan(lo):
+                # A bracket of one repeated value: that value has the rank.
+                t.value, t.settled = lo, True
+            elif n == before and t.lo / 2 == t.hi / 2:
+                # Too narrow to divide: rank inside the current bracket.
                 t.settled = True
 
     resolved = {(t.column, t.rank): t.value for t in targets if t.value is not None}
@@ -143,41 +158,14 @@ def _pick_in_brackets(
 ) -> dict[tuple[str, int], float]:
     """Rank the distinct values inside each bracket and pick each target's value.
 
-    Targets sharing a bracket (a column, lo, hi) share one ranking.  Values
-    are unpivoted to (column, x) and tagged with their brackets by a join to
-    the bracket table, which holds one row per distinct bracket (bounded by
-    columns x wanted ranks) and is broadcast.
+    Targets sharing a bracket (a column, lo, hi) share one ranking.
     """
-    spark = df.sparkSession
-    inf = float("inf")
-    groups: dict[tuple[str, float, float], int] = {}
-    target_rows = []
-    for i, t in enumerate(targets):
-        key = (t.column, -inf if t.lo is None else t.lo, inf if t.hi is None else t.hi)
-        gid = groups.setdefault(key, len(groups))
-        target_rows.append((i, gid, t.rank - t.below))
-    bracket_df = spark.createDataFrame(
-        [(gid, c, lo, hi) for (c, lo, hi), gid in groups.items()],
-        "gid int, column string, lo double, hi double",
-    )
-    target_df = spark.createDataFrame(target_rows, "tid int, gid int, need long")
-    used = sorted({c for c, _, _ in groups})
-    narrow = spread(df.select(*[columns[c].alias(f"c{i}") for i, c in enumerate(used)]))
-    values = (
-        narrow.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"c{i}").alias("x")) for i, c in enumerate(used)])
-            ).alias("v")
-        )
-        .select("v.column", "v.x")
-        .where(F.col("x").isNotNull())
+    brackets = list(dict.fromkeys((t.column, t.lo, t.hi) for t in targets))
+    target_df = df.sparkSession.createDataFrame(
+        [(i, brackets.index((t.column, t.lo, t.hi)), t.rank - t.below) for i, t in enumerate(targets)],
+        "tid int, gid int, need long",
     )
-    b = F.broadcast(bracket_df)
-    hits = values.join(
-        b,
-        (values["column"] == b["column"]) & (values["x"] >= b["lo"]) & (values["x"] <= b["hi"]),
-    ).select("gid", "x")
-    per_value = hits.groupBy("gid", "x").agg(F.count(F.lit(1)).alias("n"))
+    per_value = _bracket_values(df, columns, brackets).groupBy("gid", "x").agg(F.count(F.lit(1)).alias("n"))
     running = Window.partitionBy("gid").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     ranked = per_value.withColumn("cum", F.sum("n").over(running))
     picked = (
@@ -219,19 +207,19 @@ def _column_stats(df: DataFrame, columns: list[str]) -> dict[str, dict]:
     numeric and time columns count, mean, sample stddev, min and max.
 
     Missing means null, or NaN in floating-point columns; the numeric
-    statistics ignore both.  Columns are unpivoted to (k, x, flags) and
-    aggregated by the small integer key k.
+    statistics ignore both.  Each column is scanned by itself as (k, x, flags)
+    and aggregated by its number k.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     exprs = _profile_expressions(df, columns)
-    items = []
+    frames = []
     for i, c in enumerate(columns):
         col = F.col(c)
         missing = col.isNull()
         if isinstance(types[c], (T.DoubleType, T.FloatType)):
             missing = missing | F.isnan(col)
-        items.append(
-            F.struct(
+        frames.append(
+            df.select(
                 F.lit(i).alias("k"),
                 exprs.get(c, F.lit(None).cast("double")).alias("x"),
                 col.isNotNull().alias("present"),
@@ -239,8 +227,7 @@ def _column_stats(df: DataFrame, columns: list[str]) -> dict[str, dict]:
             )
         )
     rows = (
-        df.select(F.explode(F.array(*items)).alias("v"))
-        .select("v.*")
+        reduce(DataFrame.unionAll, frames)
         .groupBy("k")
         .agg(
             F.count(F.lit(1)).alias("rows"),

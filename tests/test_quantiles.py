@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabmeter.operators.quantiles import (
+    _count_bins,
     approx_quartile_summary,
     exact_quantile_profile,
     order_statistics,
@@ -43,6 +44,18 @@ def test_order_statistics_match_sorting(spark, max_bracket_rows):
         assert got[("b", r)] == sb[r - 1]
 
 
+def test_one_step_counts_every_value_in_a_bin(spark):
+    # Made-up values: one far outlier leaves the others in one bin until the next step.
+    values = [-math.inf, -2.0, 0.5, 0.5, 0.75, 1e300, math.inf, None]
+    df = spark.createDataFrame([(v,) for v in values], "a double").repartition(3)
+    whole, part = _count_bins(df, {"a": F.col("a")}, [("a", None, None), ("a", -2.0, 0.75)], 100)
+    assert whole == [(1, -math.inf, -math.inf), (4, -2.0, 0.75), (1, 1e300, 1e300), (1, math.inf, math.inf)]
+    assert part == [(1, -2.0, -2.0), (2, 0.5, 0.5), (1, 0.75, 0.75)]
+    ranks = list(range(1, 8))
+    got = order_statistics(df, {"a": F.col("a")}, {"a": ranks}, {"a": 7}, max_bracket_rows=1)
+    assert [got["a", r] for r in ranks] == values[:7]
+
+
 def test_exact_tail_quantiles_rank_nan_last(spark):
     # Made-up trips: 7 numbers and 3 NaN distances.
     vals = [1.0, 2.0, 2.0, 3.0, 5.0, 8.0, 13.0, float("nan"), float("nan"), float("nan")]
