@@ -9,7 +9,7 @@ from cabmeter.schema import RAW_SCHEMA
 from cabmeter.sources import NoTripFiles, read_trip_files
 from cabmeter.sources.listing import file_inventory, month_coverage
 from cabmeter.sources.reports import read_report_text, write_report_text
-from cabmeter.sources.trips import CleanedTableMissing, read_clean, read_month
+from cabmeter.sources.trips import CleanedTableMissing, read_clean, read_month, unsorted_partitions
 from tests.trips import frame, trip
 
 
@@ -177,3 +177,15 @@ def test_tables_folder_with_one_export(spark, scratch):
     assert raw_trips(spark, f"{scratch}/only").count() == 2
     with pytest.raises(NoTripFiles):
         raw_trips(spark, f"{scratch}/nothing-here")
+
+
+def test_partitioned_writes_do_not_sort_rows(spark, scratch):
+    spark.sql(f"CREATE TABLE fares_by_month (fare double, month int) USING parquet PARTITIONED BY (month) LOCATION '{scratch}/fares'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO fares_by_month SELECT double(id), int(id % 12) FROM range(100)").first()[0]
+    try:
+        assert "Sort" in plan()
+        with unsorted_partitions(spark):
+            assert "Sort" not in plan()
+        assert "Sort" in plan()
+    finally:
+        spark.sql("DROP TABLE fares_by_month")
