@@ -34,7 +34,7 @@ from pyspark.sql.utils import AnalysisException
 from cabmeter.operators.cleaning import clean_trips, cleaning_funnel
 from cabmeter.rules import DEFAULT_RULES, CleaningRules
 from cabmeter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from cabmeter.sources.trips import TRIP_FILE_PATTERN, read_trip_files
+from cabmeter.sources.trips import TRIP_FILE_PATTERN, read_trip_files, unsorted_partitions
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -88,12 +88,13 @@ def _landed_before(spark: SparkSession, ledger_uri: str, batch_id: int) -> set[s
 
 
 def write_partitions(df: DataFrame, uri: str, column: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(uri)
-    )
+    with unsorted_partitions(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(uri)
+        )
 
 
 class _BatchLander:
