@@ -24,8 +24,10 @@ without reloading earlier files.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,7 +90,19 @@ def _landed_before(spark: SparkSession, ledger_uri: str, batch_id: int) -> set[s
 
 
 def write_partitions(df: DataFrame, uri: str, column: str) -> None:
-    with unsorted_partitions(df.sparkSession):
+    write_tables([(df, uri, column)])
+
+
+def write_tables(tables: list[tuple[DataFrame, str, str]]) -> None:
+    """Write each (rows, uri, partition column) at the same time, replacing only partitions that have new rows.
+
+    One monthly file may keep few tasks busy; the other tables' tasks use the rest of the cluster.
+    """
+    spark = tables[0][0].sparkSession
+
+    @inheritable_thread_target(spark)
+    def write(table: tuple[DataFrame, str, str]) -> None:
+        df, uri, column = table
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -96,6 +110,9 @@ def write_partitions(df: DataFrame, uri: str, column: str) -> None:
             .parquet(uri)
         )
 
+    with unsorted_partitions(spark), ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(write, tables))
+
 
 class _BatchLander:
     def __init__(self, tables: LandingTables, rules: CleaningRules):
@@ -115,9 +132,10 @@ class _BatchLander:
         if not chosen:
             return
         raw = read_trip_files(spark, [p for p, _ in chosen.values()])
-        write_partitions(raw, self.tables.landed, "source_file")
+        written = [(raw, self.tables.landed, "source_file")]
         if self.tables.cleaned:
-            write_partitions(clean_trips(raw, self.rules), self.tables.cleaned, "source_file")
+            written.append((clean_trips(raw, self.rules), self.tables.cleaned, "source_file"))
+        write_tables(written)
         if self.tables.batch_counts:
             counts = cleaning_funnel(raw, self.rules).withColumn("batch_id", F.lit(batch_id))
             write_partitions(counts.coalesce(1), self.tables.batch_counts, "batch_id")

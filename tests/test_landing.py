@@ -4,8 +4,11 @@ import datetime as dt
 import glob
 import os
 import shutil
+import time
 
-from cabmeter.streaming.landing import LandingTables, land_trip_files, read_landed
+import pyarrow as pa
+
+from cabmeter.streaming.landing import LandingTables, land_trip_files, read_landed, write_tables
 
 
 def _write_file(spark, rows, schema, target, when):
@@ -102,3 +105,20 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     # The same name in a later batch is skipped.
     lander(batch, 1)
     assert read_landed(spark, tables.landed).count() == 2
+
+
+def test_tables_of_a_batch_are_written_at_the_same_time(spark, scratch):
+    def meets(own, other):
+        def run(batches):
+            open(f"{scratch}/{own}", "w").close()
+            until = time.time() + 60
+            while not os.path.exists(f"{scratch}/{other}") and time.time() < until:
+                time.sleep(0.1)
+            found = os.path.exists(f"{scratch}/{other}")
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"met": [found] * len(batch), "part": [1] * len(batch)})
+
+        return spark.range(1).coalesce(1).mapInArrow(run, "met boolean, part bigint")
+
+    write_tables([(meets("a", "b"), f"{scratch}/first", "part"), (meets("b", "a"), f"{scratch}/second", "part")])
+    assert [spark.read.parquet(f"{scratch}/{t}").first()["met"] for t in ("first", "second")] == [True, True]
