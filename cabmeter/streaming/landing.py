@@ -135,10 +135,10 @@ class _BatchLander:
         written = [(raw, self.tables.landed, "source_file")]
         if self.tables.cleaned:
             written.append((clean_trips(raw, self.rules), self.tables.cleaned, "source_file"))
-        write_tables(written)
         if self.tables.batch_counts:
             counts = cleaning_funnel(raw, self.rules).withColumn("batch_id", F.lit(batch_id))
-            write_partitions(counts.coalesce(1), self.tables.batch_counts, "batch_id")
+            written.append((counts.coalesce(1), self.tables.batch_counts, "batch_id"))
+        write_tables(written)
         ledger = spark.createDataFrame(
             [(name, path, modified, batch_id) for name, (path, modified) in chosen.items()],
             LEDGER_SCHEMA,
