@@ -27,6 +27,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,21 @@ def write_tables(tables: list[tuple[DataFrame, str, str]]) -> None:
         list(pool.map(write, tables))
 
 
+def ledger_rows(spark: SparkSession, files: list[tuple[str, str, int]], batch_id: int) -> DataFrame:
+    """One batch's ledger: (name, path, modification time in microseconds) of each file.
+
+    Built from an Arrow table, so that no executor has to start Python for a few rows.
+    """
+    names, paths, times = zip(*files)
+    rows = spark.createDataFrame(pa.table({"file_name": names, "file_path": paths, "modified_at": pa.array(times, pa.int64())}))
+    return rows.select(
+        "file_name",
+        "file_path",
+        F.timestamp_micros("modified_at").alias("modified_at"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    )
+
+
 class _BatchLander:
     def __init__(self, tables: LandingTables, rules: CleaningRules):
         self.tables = tables
@@ -122,9 +138,10 @@ class _BatchLander:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch lists file paths only; it holds a handful of rows.
-        arrived = sorted((r["modificationTime"], r["path"]) for r in batch.collect())
+        files = batch.select(F.unix_micros("modificationTime").alias("modified"), "path").collect()
+        arrived = sorted((r["modified"], r["path"]) for r in files)
         seen = _landed_before(spark, self.tables.ledger, batch_id)
-        chosen: dict[str, tuple[str, object]] = {}
+        chosen: dict[str, tuple[str, int]] = {}
         for modified, path in arrived:
             name = path.rsplit("/", 1)[-1]
             if TRIP_FILE_NAME.match(name) and name not in seen and name not in chosen:
@@ -139,10 +156,7 @@ class _BatchLander:
             counts = cleaning_funnel(raw, self.rules).withColumn("batch_id", F.lit(batch_id))
             written.append((counts.coalesce(1), self.tables.batch_counts, "batch_id"))
         write_tables(written)
-        ledger = spark.createDataFrame(
-            [(name, path, modified, batch_id) for name, (path, modified) in chosen.items()],
-            LEDGER_SCHEMA,
-        )
+        ledger = ledger_rows(spark, [(name, *file) for name, file in chosen.items()], batch_id)
         write_partitions(ledger.coalesce(1), self.tables.ledger, "batch_id")
 
 

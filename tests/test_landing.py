@@ -7,8 +7,9 @@ import shutil
 import time
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from cabmeter.streaming.landing import LandingTables, land_trip_files, read_landed, write_tables
+from cabmeter.streaming.landing import LEDGER_SCHEMA, LandingTables, land_trip_files, ledger_rows, read_landed, write_tables
 
 
 def _write_file(spark, rows, schema, target, when):
@@ -122,3 +123,14 @@ def test_tables_of_a_batch_are_written_at_the_same_time(spark, scratch):
 
     write_tables([(meets("a", "b"), f"{scratch}/first", "part"), (meets("b", "a"), f"{scratch}/second", "part")])
     assert [spark.read.parquet(f"{scratch}/{t}").first()["met"] for t in ("first", "second")] == [True, True]
+
+
+def test_ledger_rows_need_no_python_on_executors(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    when = dt.datetime(2024, 2, 1, 12, 30, tzinfo=dt.timezone.utc)
+    name = "yellow_tripdata_2024-01.parquet"
+    rows = ledger_rows(spark, [(name, f"file:/landing/{name}", int(when.timestamp()) * 1_000_000)], 7)
+    assert [f.simpleString() for f in rows.schema] == [f.simpleString() for f in spark.createDataFrame([], LEDGER_SCHEMA).schema]
+    found = rows.withColumn("modified_at", F.col("modified_at").cast("string")).first()
+    assert tuple(found) == (name, f"file:/landing/{name}", "2024-02-01 12:30:00", 7)
+    assert "PythonRDD" not in rows._jdf.queryExecution().toRdd().toDebugString()
