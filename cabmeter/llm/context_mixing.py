@@ -24,20 +24,21 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.llm.storage import stored
-from cabmeter.llm.words import mix, words_of
+from cabmeter.llm.words import mix, numbered_words
 
 ORDERS = 6  # contexts of 0 to 5 letters
-SLOTS = 1 << 19  # hashed contexts of each order; every task holds their counts, 25 MB
+SLOTS = 1 << 19  # hashed contexts of each order, a power of 2; every task holds their counts, 25 MB
 CELLS = 1 << 16  # counts that are added up together
 LONGEST = 24  # letters; longer words are spelled in parts
 CLASSES = 6
@@ -55,25 +56,32 @@ END = b""
 _ORDER = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
 
 
+def _listed(words: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """The same as ``to_pylist``, but many times faster."""
+    return words.to_numpy(zero_copy_only=False).tolist() if isinstance(words, pa.Array) else words.to_numpy().tolist()
+
+
+def _parts(words: list[bytes]) -> list[bytes]:
+    return [w[i : i + LONGEST] for w in words for i in range(0, max(1, len(w)), LONGEST)]
+
+
 def _letters(words: list[bytes]) -> np.ndarray:
     """Parts of words as rows of bytes, each ended by 0."""
-    parts = [w[i : i + LONGEST] for w in words for i in range(0, max(1, len(w)), LONGEST)]
-    return np.frombuffer(b"".join(p.ljust(LONGEST + 1, b"\0") for p in parts), np.uint8).reshape(-1, LONGEST + 1)
-
-
-def _contexts(letters: np.ndarray, rows: np.ndarray, t: int) -> np.ndarray:
-    """Hashes of the last none to five letters up to the one at ``t``."""
-    context = np.tile(_ORDER, (len(rows), 1))
-    for k in range(1, ORDERS):
-        last = np.zeros(len(rows), np.uint64)
-        for j in range(max(0, t + 1 - k), t + 1):
-            last = mix(last * np.uint64(257) + letters[rows, j] + np.uint64(1))
-        context[:, k] = last + _ORDER[k : k + 1] * np.uint64(min(t + 2, k + 1))
+    return np.frombuffer(b"".join(p.ljust(LONGEST + 1, b"\0") for p in _parts(words)), np.uint8).reshape(-1, LONGEST + 1)
+
+
+def _contexts(before: np.ndarray, letter: np.ndarray, t: int) -> np.ndarray:
+    """Hashes of the last none to five letters up to ``letter`` at ``t``, from those before it."""
+    lengths = np.arange(1, ORDERS + 1, dtype=np.uint64)
+    last = before - _ORDER * np.minimum(lengths, np.uint64(t + 1))
+    context = np.empty_like(before)
+    context[:, 0] = _ORDER[0]
+    context[:, 1:] = mix(last[:, :-1] * np.uint64(257) + letter[:, None] + np.uint64(1)) + (_ORDER * np.minimum(lengths, np.uint64(t + 2)))[1:]
     return context
 
 
 def _slots(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return (mix(context + node[:, None].astype(np.uint64)) % np.uint64(SLOTS)).astype(np.int64) + np.arange(ORDERS) * SLOTS
+    return (mix(context + node[:, None].astype(np.uint64)) & np.uint64(SLOTS - 1)).view(np.int64) + np.arange(ORDERS) * SLOTS
 
 
 def _bits(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -86,18 +94,25 @@ def _bits(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
             bit = letter >> b & 1
             yield alive, _slots(context, node), node, bit
             node = 2 * node + bit
-        alive = alive[letter > 0]
+        alive, context = alive[letter > 0], context[letter > 0]
         if not len(alive):
             return
-        context = _contexts(letters, alive, t)
+        context = _contexts(context, letters[alive, t], t)
 
 
 def spelling_counts(words: list[bytes], counts: np.ndarray | None = None) -> np.ndarray:
     """How often each slot was followed by 0 and by 1, added to earlier ``counts``."""
     counts = np.zeros(2 * ORDERS * SLOTS, np.int64) if counts is None else counts
-    for i in range(0, len(words), 4096):
-        for _, slots, _, bit in _bits(_letters(words[i : i + 4096])):
-            np.add.at(counts, (2 * slots + bit[:, None]).ravel(), 1)
+
+    def visit(slots: np.ndarray, node: np.ndarray, n: np.ndarray) -> np.ndarray:
+        for bit in (0, 1):
+            rows = np.flatnonzero(n[:, bit, 0])
+            np.add.at(counts, (2 * slots.take(rows, axis=0) + bit).ravel(), np.repeat(n[rows, bit, 0], ORDERS))
+        return np.zeros((len(node), 2, 1), np.float32)
+
+    for i in range(0, len(words), CHUNK):
+        letters = _letters(sorted(_parts(words[i : i + CHUNK])))
+        _walk(letters, np.repeat(np.arange(len(letters) + 1), 2).reshape(-1, 2), ((), ()), visit)
     return counts
 
 
@@ -109,17 +124,17 @@ class SpellingModel:
 
     def __getstate__(self) -> dict:
         """Most counts are small, so tasks are sent them compressed."""
-        return {**self.__dict__, "counts": zlib.compress(_planes(self.counts.ravel(), 8), 1)}
+        return {**self.__dict__, "counts": zlib.compress(_planes(self.counts.ravel()), 1)}
 
     def __setstate__(self, state: dict) -> None:
-        counts = _from_planes(zlib.decompress(state["counts"]), 8).reshape(-1, 2).astype(np.float32)
+        counts = _from_planes(zlib.decompress(state["counts"])).reshape(-1, 2).astype(np.float32)
         self.__dict__.update(state, counts=counts)
 
     @staticmethod
     def fit(counts: np.ndarray, words: list[bytes]) -> SpellingModel:
         """Learn the weights online from ``words``, which ``counts`` contains once each."""
         centre = 1 / (1 + np.exp(-(np.arange(STEPS + 1) - STEPS / 2)))
-        model = SpellingModel(counts.reshape(-1, 2).astype(np.float32), np.full((ORDERS + 1, ORDERS), 0.3), np.tile(centre, (256, 1)))
+        model = SpellingModel(counts.reshape(-1, 2).astype(np.float32, copy=False), np.full((ORDERS + 1, ORDERS), 0.3), np.tile(centre, (256, 1)))
         for i in range(0, len(words), 512):
             model._logs(words[i : i + 512], learn=True)
         return model
@@ -128,7 +143,7 @@ class SpellingModel:
         """Chance that the next bit is 1, by counts (row, order, bit), and what it was mixed from."""
         x = np.log((n[:, :, 1] + 0.2) / (n[:, :, 0] + 0.2))
         gate = np.einsum("ij->i", (n[:, :, 0] + n[:, :, 1] > 0).astype(np.int64))
-        logit = np.clip(np.einsum("ij,ij->i", self.weights[gate], x), -11.9, 11.9)
+        logit = np.clip(np.einsum("ij,ij->i", self.weights.take(gate, axis=0), x), -11.9, 11.9)
         mixed = 1 / (1 + np.exp(-logit))
         at = logit + STEPS / 2
         low = at.astype(np.int64)
@@ -140,7 +155,7 @@ class SpellingModel:
         letters = _letters(words)
         total = np.zeros(len(letters))
         for rows, slots, node, bit in _bits(letters):
-            n = self.counts[slots]
+            n = self.counts.take(slots, axis=0)
             if learn:  # leave out the word itself
                 n = np.maximum(n - np.stack([1 - bit, bit], axis=1)[:, None, :], 0)
             p, x, gate, mixed, nearest = self.predict(n, node)
@@ -169,7 +184,7 @@ class SpellingModel:
         def visit(slots: np.ndarray, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
             for bit in (0, 1):
                 rows = np.flatnonzero(counts[:, bit, 0])
-                n, times = self.counts[slots[rows]], counts[rows, bit, 0]
+                n, times = self.counts.take(slots.take(rows, axis=0), axis=0), counts[rows, bit, 0]
                 n[:, :, bit] = np.maximum(n[:, :, bit] - 1, 0)  # leave out the word itself
                 _, x, gate, mixed, nearest = self.predict(n, node[rows])
                 parts.append((x, gate, times * mixed * (1 - mixed), times * (bit - mixed)))
@@ -237,13 +252,27 @@ def fit_weights(x: np.ndarray, gate: np.ndarray, bit: np.ndarray, times: np.ndar
     return curvature, weighted
 
 
+def _filled(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the numbers that are not 0."""
+    at = np.flatnonzero(n)
+    row = at // n.shape[1]
+    return row, at - row * n.shape[1]
+
+
+def _of_class(counts: np.ndarray, rows: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Both bits' counts in column ``k`` of each of the ``rows``."""
+    zero = rows * (2 * counts.shape[2]) + k
+    return np.stack([counts.take(zero), counts.take(zero + counts.shape[2])], axis=1)
+
+
 def _walk(letters: np.ndarray, sums: np.ndarray, around: tuple, visit: Callable) -> np.ndarray:
     """log10 probability of each of the sorted words in each class.
 
     ``visit`` gets all different beginnings of one length, as slots, nodes and
     counts (row, bit, column), and returns log10 probabilities (row, bit, class).
     ``sums`` are running sums of the words' counts; ``around`` adds the counts of
-    other chunks to the beginnings of the first and of the last word.
+    other chunks to the beginnings of the first and of the last word.  Rows are
+    picked with ``take``, which is many times faster than an index for short rows.
     """
     low, high = np.array([0]), np.array([len(letters)])
     logs, out = np.zeros((1, sums.shape[1] - 1), np.float32), np.zeros((len(letters), sums.shape[1] - 1), np.float32)
@@ -253,7 +282,8 @@ def _walk(letters: np.ndarray, sums: np.ndarray, around: tuple, visit: Callable)
         for b in range(7, -1, -1):
             ones = np.concatenate([[0], np.cumsum(letters[:, t] >> b & 1, dtype=np.int64)])
             middle = high - (ones[high] - ones[low])
-            counts = np.stack([sums[middle] - sums[low], sums[high] - sums[middle]], axis=1)
+            until = sums.take(middle, axis=0)
+            counts = np.stack([until - sums.take(low, axis=0), sums.take(high, axis=0) - until], axis=1)
             for more, here in zip(around, (low == 0, (high == len(letters)) & (low > 0))):
                 if 8 * t + 7 - b < len(more):
                     counts[here] += more[8 * t + 7 - b]
@@ -261,15 +291,16 @@ def _walk(letters: np.ndarray, sums: np.ndarray, around: tuple, visit: Callable)
             zero, one = np.flatnonzero(middle > low), np.flatnonzero(high > middle)
             up, bit = np.concatenate([zero, one]), np.repeat([0, 1], [len(zero), len(one)])
             low, high = np.concatenate([low[zero], middle[one]]), np.concatenate([middle[zero], high[one]])
-            logs, node, context = logs[up] + found[up, bit], 2 * node[up] + bit, context[up]
+            logs = logs.take(up, axis=0) + found.reshape(-1, logs.shape[1]).take(2 * up + bit, axis=0)
+            node, context = 2 * node[up] + bit, context.take(up, axis=0)
         ended = letters[low, t] == 0
         size = (high - low)[ended]
         rows = np.repeat(low[ended] - np.cumsum(size) + size, size) + np.arange(size.sum())
         out[rows] = np.repeat(logs[ended], size, axis=0)
-        low, high, logs = low[~ended], high[~ended], logs[~ended]
+        low, high, logs, context = low[~ended], high[~ended], logs[~ended], context[~ended]
         if not len(low):
             break
-        context = _contexts(letters, low, t)
+        context = _contexts(context, letters[low, t], t)
     return out
 
 
@@ -319,7 +350,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nth, waiting = TaskContext.get().partitionId() << 32, []
 
     def chunk(rows: pa.Table) -> pa.RecordBatch:
-        words, n = rows["word"].to_pylist(), rows["n"].to_numpy()
+        words, n = _listed(rows["word"]), rows["n"].to_numpy()
         in_class = np.concatenate([c.flatten().to_numpy() for c in rows["in_class"].chunks])
         letters, sums = _first_letters(words), _sums(n, in_class)
         edges = [zlib.compress(_edge(letters, sums, row).tobytes()) for row in (0, len(words) - 1)]
@@ -352,13 +383,14 @@ class WordModel:
             n = np.einsum("ijk->ij", own)
             for bit in (0, 1):
                 rows = np.flatnonzero(n[:, bit])
-                letters = self.spelling.counts[slots[rows]]
+                letters = self.spelling.counts.take(slots.take(rows, axis=0), axis=0)
                 letters[:, :, bit] = np.maximum(letters[:, :, bit] - (once[rows, bit] / n[rows, bit])[:, None], 0)
                 p, _, orders, *_ = self.spelling.predict(letters, node[rows])
-                at, k = np.nonzero(own[rows, bit])
+                at, k = _filled(own[:, bit].take(rows, axis=0))
                 left = np.eye(2, dtype=np.int64)[bit]
-                x, gate = _evidence(p[at], orders[at], n[rows[at]] - left, own[rows[at], :, k] - left)
-                parts.append((x, gate, np.full(len(at), bit, np.float32), own[rows[at], bit, k].astype(np.float32)))
+                both = _of_class(counts, rows[at], k)
+                x, gate = _evidence(p[at], orders[at], n.take(rows[at], axis=0) - left, both - left)
+                parts.append((x, gate, np.full(len(at), bit, np.float32), both[:, bit].astype(np.float32)))
             return np.zeros(own.shape, np.float32)
 
         _walk(_first_letters(words), _sums(n, in_class), self.around[chunk], visit)
@@ -370,17 +402,19 @@ class WordModel:
         def visit(slots: np.ndarray, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
             own = counts[:, :, :-1]
             n = np.einsum("ijk->ij", own)
-            p, _, orders, *_ = self.spelling.predict(self.spelling.counts[slots], node)
+            p, _, orders, *_ = self.spelling.predict(self.spelling.counts.take(slots, axis=0), node)
 
-            def bits(rows: np.ndarray | slice, in_class: np.ndarray) -> np.ndarray:
-                x, gate = _evidence(p[rows], orders[rows], n[rows], in_class)
-                logit = np.clip(np.einsum("ij,ij->i", self.weights[gate], x), -16, 16)
+            def bits(p: np.ndarray, orders: np.ndarray, n: np.ndarray, in_class: np.ndarray) -> np.ndarray:
+                x, gate = _evidence(p, orders, n, in_class)
+                logit = np.clip(np.einsum("ij,ij->i", self.weights.take(gate, axis=0), x), -16, 16)
                 return -np.log1p(np.exp(np.stack([logit, -logit], axis=1))) / np.float32(np.log(10))
 
             # All classes without the beginning share one prediction.
-            out = np.repeat(bits(slice(None), np.zeros_like(n))[:, :, None], own.shape[2], axis=2)
-            rows, k = np.nonzero(own[:, 0] + own[:, 1])
-            out[rows, :, k] = bits(rows, own[rows, :, k])
+            out = np.repeat(bits(p, orders, n, np.zeros_like(n))[:, :, None], own.shape[2], axis=2)
+            rows, k = _filled(own[:, 0] + own[:, 1])
+            found = bits(p[rows], orders[rows], n.take(rows, axis=0), _of_class(counts, rows, k))
+            for bit in (0, 1):
+                out[rows, bit, k] = found[:, bit]
             return out
 
         out = _walk(_first_letters(words), _sums(n, in_class), self.around[chunk], visit)
@@ -404,31 +438,28 @@ def _from_planes(data: bytes, width: int = 4) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
-class _Numbered(dict):
-    """Numbers new keys in the order in which they are first asked for."""
-
-    def __missing__(self, key: bytes) -> int:
-        self[key] = n = len(self)
-        return n
-
-
 def _profile(n: np.ndarray) -> np.ndarray:
     """How often texts have words of each group, as vectors of length 1."""
     return np.sqrt(n / np.maximum(1, n.sum(axis=-1, keepdims=True)))
 
 
-def _groups(words: Iterable[bytes]) -> np.ndarray:
-    return np.fromiter((zlib.crc32(w) % HASHED for w in words), np.int64)
+def _groups(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % HASHED
+
+
+def _in_groups(words: pa.Array, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many words of each group every text has, from what ``numbered_words`` returns."""
+    place = np.repeat(np.arange(len(sizes)) * HASHED, sizes) + _groups(_listed(words))[numbers]
+    return np.bincount(place, minlength=len(sizes) * HASHED).reshape(-1, HASHED)
 
 
 def _group_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words of each group every text has."""
     for batch in batches:
-        number = _Numbered()
-        texts = [np.fromiter(map(number.__getitem__, words_of(t.as_py())), np.int64) for t in batch.column(1)]
-        groups = _groups(number)
-        rows = [np.bincount(groups[t], minlength=HASHED) for t in texts]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], ["id", "n"])
+        for i in range(0, len(batch), BLOCK_DOCS):
+            part = batch.slice(i, BLOCK_DOCS)
+            n = _in_groups(*numbered_words(part.column(1))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * HASHED), pa.array(n.ravel()))
+            yield pa.RecordBatch.from_arrays([part.column(0), lists], ["id", "n"])
 
 
 def _class_sums(centres: np.ndarray):
@@ -457,8 +488,8 @@ def _added(parts: DataFrame, size: int) -> np.ndarray:
 def text_classes(training: DataFrame) -> np.ndarray:
     """Centres of the classes of ``training`` (id, text): k-means over all texts, begun with some."""
     n = stored(training.mapInArrow(_group_counts, "id bigint, n array<int>"), "word-groups")
-    some = n.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n.count()))) < CLASS_DOCS).select("n").toArrow()["n"].to_pylist()
-    centres = find_classes(_profile(np.array(some).reshape(-1, HASHED)))
+    some = n.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n.count()))) < CLASS_DOCS).select("n").toArrow()["n"]
+    centres = find_classes(_profile(pc.list_flatten(some).to_numpy().reshape(-1, HASHED)))
     for _ in range(CLASS_ROUNDS):
         sums = _added(n.select("n").mapInArrow(_class_sums(centres), "total array<bigint>"), centres.size).reshape(centres.shape)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -485,6 +516,14 @@ _BLOCK = pa.schema([("block", pa.int64()), ("class", pa.int32()), ("doc_ids", pa
 _BLOCK_DDL = "block bigint, class int, doc_ids array<bigint>, held_out array<boolean>, n_tokens array<int>, tokens binary, words array<binary>, trained array<int>"
 
 
+def _one(value: object, kind: pa.DataType) -> pa.Array:
+    """A column with one row."""
+    if not pa.types.is_list(kind):
+        return pa.array([value], kind)
+    values = value if isinstance(value, pa.Array) else pa.array(value)
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values.cast(kind.value_type))
+
+
 def _blocks(centres: np.ndarray):
     """Documents of one class as numbers of their block's distinct words, with training counts."""
 
@@ -493,24 +532,20 @@ def _blocks(centres: np.ndarray):
         for batch in batches:
             for i in range(0, len(batch), BLOCK_DOCS):
                 part = batch.slice(i, BLOCK_DOCS)
-                ids, held_out = np.array(part.column(0).to_pylist(), object), np.array(part.column(2).to_pylist(), bool)
-                number, tokens = _Numbered(), []
-                for text in part.column(1):
-                    own = [*words_of(text.as_py()), END]
-                    tokens.append(np.fromiter(map(number.__getitem__, own), np.uint32, len(own)))
-                words = np.array([*number, None], object)[:-1]
-                groups = _groups(words)
-                kinds = (_profile(np.array([np.bincount(groups[t[:-1]], minlength=HASHED) for t in tokens])) @ centres.T).argmax(axis=1)
+                held_out = part.column(2).to_numpy(zero_copy_only=False)
+                words, numbers, sizes = numbered_words(part.column(1))
+                kinds = (_profile(_in_groups(words, numbers, sizes)) @ centres.T).argmax(axis=1)
+                tokens = np.insert(numbers, np.cumsum(sizes), len(words))
+                words, sizes = pa.concat_arrays([words, pa.array([END], pa.binary())]), sizes + 1
+                kind, trained = np.repeat(kinds, sizes), np.repeat(~held_out, sizes)
                 for k in np.unique(kinds):
-                    own = np.flatnonzero(kinds == k)
-                    together = np.concatenate([tokens[j] for j in own])
+                    own, together = np.flatnonzero(kinds == k), tokens[kind == k]
                     present = np.flatnonzero(np.bincount(together, minlength=len(words)))
                     place = np.zeros(len(words), np.uint32)
                     place[present] = np.arange(len(present))
-                    training = [tokens[j] for j in own if not held_out[j]]
-                    counts = np.bincount(np.concatenate(training), minlength=len(words))[present] if training else np.zeros(len(present), np.int64)
-                    row = (nth, int(k), list(ids[own]), held_out[own], [len(tokens[j]) for j in own], _planes(place[together]), list(words[present]), counts)
-                    yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _BLOCK)], schema=_BLOCK)
+                    counts = np.bincount(tokens[(kind == k) & trained], minlength=len(words))[present]
+                    row = (nth, int(k), part.column(0).take(pa.array(own)), held_out[own], sizes[own], _planes(place[together]), words.take(pa.array(present)), counts.astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([_one(x, f.type) for x, f in zip(row, _BLOCK)], schema=_BLOCK)
                     nth += 1
 
     return run
@@ -520,23 +555,36 @@ _CELLS_DDL = "first bigint, counts binary"
 
 
 def _cells(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array([_planes(n, 8) for n in counts.values()], pa.binary())], ["first", "counts"])
+    """Counts in as few bytes each as the largest needs."""
+    data = [n.astype(np.min_scalar_type(n.max())).tobytes() for n in counts.values()]
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(data, pa.binary())], ["first", "counts"])
+
+
+def _from_cells(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // CELLS}").astype(np.int64)
+
+
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The words seen once of each chunk (words, n)."""
+    for batch in batches:
+        for words, n in zip(*batch.columns):
+            yield _listed(words.values.filter(pa.array(n.values.to_numpy() == 1)))
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = spelling_counts([])
-    for batch in batches:
-        spelling_counts(batch.column(0).to_pylist(), total)
+    for words in _once(batches):
+        spelling_counts(words, total)
     for i in range(0, len(total), CELLS):
         if total[i : i + CELLS].any():
             yield _cells({i: total[i : i + CELLS]})
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict = defaultdict(int)
+    total: dict = {}
     for batch in batches:
         for first, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            total[first] = total[first] + _from_planes(counts.as_py(), 8)
+            total.setdefault(first, np.zeros(CELLS, np.int64))[:] += _from_cells(counts.as_py())
     yield _cells(total)
 
 
@@ -564,9 +612,10 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     totals = chunks.agg(F.sum(F.aggregate("n", F.lit(0).cast("bigint"), lambda a, x: a + x)), count(lambda x: x > 0), count(lambda x: x == 1)).first()
     n, different, once = [int(x or 0) for x in totals]
 
-    counts = spelling_counts([])
-    for first, cells in single.mapInArrow(_counted, _CELLS_DDL).repartition("first").mapInArrow(_summed, _CELLS_DDL).collect():
-        counts[first : first + CELLS] = _from_planes(cells, 8)
+    counts = np.zeros(2 * ORDERS * SLOTS, np.float32)
+    spellings = chunks.select("words", "n")
+    for first, cells in spellings.mapInArrow(_counted, _CELLS_DDL).repartition("first").mapInArrow(_summed, _CELLS_DDL).collect():
+        counts[first : first + CELLS] = _from_cells(cells)
     chosen = F.pmod(F.xxhash64("word"), F.lit(max(1, once))) < START_WORDS
     some = sorted(bytes(r[0]) for r in single.where(chosen).collect())
     np.random.default_rng(0).shuffle(some)
@@ -574,11 +623,11 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
 
     def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOPES)
-        for _, words, n, _ in _of_chunks(batches):
-            total += model.slopes(words.filter(pa.array(n == 1)).to_pylist())
+        for words in _once(batches):
+            total += model.slopes(words)
         yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
 
-    model = model.corrected(_added(chunks.mapInArrow(slopes, "total array<double>"), SLOPES))
+    model = model.corrected(_added(spellings.mapInArrow(slopes, "total array<double>"), SLOPES))
     edges = {}
     # Two words of each CHUNK.
     for chunk, first, last, both in chunks.select("chunk", F.get("words", F.lit(0)), F.element_at("words", -1), "edges").collect():
@@ -589,7 +638,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         total = np.zeros((GATES, 12))
         for chunk, words, *counts in _of_chunks(batches):
             if counts[0].any():
-                curvature, weighted = speller.learn(chunk, words.to_pylist(), *counts)
+                curvature, weighted = speller.learn(chunk, _listed(words), *counts)
                 total += np.hstack([curvature.reshape(GATES, 9), weighted])
         yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["total"])
 
@@ -599,7 +648,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, words, *counts in _of_chunks(batches):
-            logs = speller.logs(chunk, words.to_pylist(), *counts)
+            logs = speller.logs(chunk, _listed(words), *counts)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(logs) + 1, dtype=np.int32) * logs.shape[1]), pa.array(logs.ravel()))
             yield pa.RecordBatch.from_arrays([words, pa.array(counts[0]), lists], ["word", "n", "logs"])
 

@@ -7,6 +7,8 @@ control characters tab to carriage return, after lower-casing A-Z.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -18,6 +20,14 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_LOWER).split() if text else []
 
 
+def numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of many texts, the number of each text's words among them, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    coded = split.values.filter(pc.not_equal(pc.binary_length(split.values), 0)).dictionary_encode()
+    before = np.concatenate([[0], np.cumsum(pc.binary_length(split.values).to_numpy() > 0)])[split.offsets.to_numpy()]
+    return coded.dictionary.cast(pa.binary()), coded.indices.to_numpy(), np.diff(before)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 

@@ -9,11 +9,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabmeter.llm import context_mixing, huffman, mixing, near_duplicates, packing, personal_data, quality
 from cabmeter.llm.tokens import TokenEncoder, tokenizer_data
-from cabmeter.llm.words import words_of
+from cabmeter.llm.words import numbered_words, words_of
 
 SCHEMA = "doc_id bigint, text string, source string, sketch string, component string, task int"
 
@@ -311,6 +312,24 @@ def test_spelling_learns_letters():
     assert len(long) == 2 and long[0] < long[1]
 
 
+def test_partial_spelling_counts_travel_small_and_add_up():
+    """Every task sends counts for all slots, so most must take few bytes."""
+    few, many = np.arange(context_mixing.CELLS) % 200, np.full(context_mixing.CELLS, 1 << 33)
+    parts = [context_mixing._cells({0: few}), context_mixing._cells({0: many, context_mixing.CELLS: few})]
+    assert len(parts[0].column(1)[0].as_py()) == context_mixing.CELLS
+    (total,) = context_mixing._summed(iter(parts))
+    got = {first: context_mixing._from_cells(c) for first, c in zip(*[x.to_pylist() for x in total.columns])}
+    assert (got[0] == few + many).all() and (got[context_mixing.CELLS] == few).all()
+
+
+def test_numbered_words_are_those_of_each_text():
+    texts = ["  A b\x0b\x0cB \n", None, "", " \t", "\x1c\u00c4\x85a\xa0b\x00c \u00c9", "b a"]
+    words, numbers, sizes = numbered_words(pa.array(texts))
+    found = [words[int(i)].as_py() for i in numbers]
+    assert found == [w for t in texts for w in words_of(t)]
+    assert list(sizes) == [len(words_of(t)) for t in texts] and len(set(words.to_pylist())) == len(words)
+
+
 def test_every_word_seen_once_corrects_the_spelling_model():
     rng = random.Random(5)
     known = sorted({"".join(rng.choice(["tion", "re", "an", "the", "ou"]) for _ in range(rng.randint(1, 4))).encode() for _ in range(500)})
